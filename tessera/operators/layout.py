@@ -95,3 +95,41 @@ def partition_profile(df: DataFrame, n: int, key: str) -> DataFrame:
         "min_id",
         "max_id",
     )
+
+
+def running_sum_before(
+    df: DataFrame,
+    by: str,
+    order: list[str],
+    value: Column,
+    out: str,
+    num_partitions: int | None = None,
+) -> DataFrame:
+    """Add ``out``: the sum of ``value`` over the rows of the same ``by`` before this one.
+
+    A prefix sum that no large group can funnel into one task: rows are
+    range-partitioned on (by, order) and checkpointed, summed within each
+    (partition, group) slice, and shifted by the totals of the same group
+    in earlier partitions.  The shift table has at most one row per
+    (partition, group) slice.
+    """
+    spark: SparkSession = df.sparkSession
+    n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    from tessera.session import shared_root
+
+    shared_root(spark)
+    keys = [F.col(by), *[F.col(c) for c in order]]
+    placed = (
+        df.withColumn("__val", value)
+        .repartitionByRange(n, *keys)
+        .withColumn("__pid", F.spark_partition_id())
+        .checkpoint(eager=True)
+    )
+    local_w = Window.partitionBy("__pid", by).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+    local = placed.withColumn("__local", F.coalesce(F.sum("__val").over(local_w), F.lit(0)))
+    slices = placed.groupBy("__pid", by).agg(F.sum("__val").alias("__t"))
+    shift_w = Window.partitionBy(by).orderBy("__pid").rowsBetween(Window.unboundedPreceding, -1)
+    shifts = slices.select("__pid", by, F.coalesce(F.sum("__t").over(shift_w), F.lit(0)).alias("__shift"))
+    return join_null_safe(local, shifts, ["__pid", by]).withColumn(
+        out, F.col("__shift") + F.col("__local")
+    ).drop("__val", "__pid", "__local", "__shift")
