@@ -315,3 +315,41 @@ SELECT 'tb_date' AS table_name, CAST(COUNT(*) AS BIGINT) AS num_rows FROM calend
 UNION ALL SELECT 'tb_stock', CAST(COUNT(*) AS BIGINT) FROM stock_orders
 UNION ALL SELECT 'tb_stock_detail', CAST(COUNT(*) AS BIGINT) FROM stock_lines
 """
+
+
+# Field layouts of the sales program's three comma-separated files.
+CALENDAR_FIELDS = [(c, "string") for c in
+                   ["dateid", "years", "theyear", "month", "day", "weekday", "week", "quarter", "period", "halfmonth"]]
+ORDER_FIELDS = [("ordernumber", "string"), ("locationid", "string"), ("dateid", "string")]
+LINE_FIELDS = [("ordernumber", "string"), ("rownum", "string"), ("itemid", "string"),
+               ("number", "string"), ("price", "string"), ("amount", "double")]
+
+
+def sales_summary_from_text(
+    spark: SparkSession, calendar_dir: str, orders_dir: str, lines_dir: str, quarantine_dir: str
+) -> DataFrame:
+    """The whole sales program from three headerless comma-separated text folders.
+
+    Lines are split JVM-style and typed by position (every field a string
+    except the line amount); lines that do not parse go to
+    ``quarantine_dir/<name>``.  The typed records are registered as the
+    views tb_date, tb_stock and tb_stock_detail, and the yearly summary is
+    computed from those views.
+    """
+    from tessera.operators.records import parse_delimited
+
+    parsed = {}
+    for name, path, fields in (
+        (CATALOG_NAMES["calendar_days"], calendar_dir, CALENDAR_FIELDS),
+        (CATALOG_NAMES["stock_orders"], orders_dir, ORDER_FIELDS),
+        (CATALOG_NAMES["stock_lines"], lines_dir, LINE_FIELDS),
+    ):
+        valid, bad = parse_delimited(spark.read.text(path), "value", fields, ",")
+        bad.write.mode("overwrite").parquet(f"{quarantine_dir}/{name}")
+        valid.createOrReplaceTempView(name)
+        parsed[name] = valid
+    return sales.yearly_sales_summary(
+        spark.table(CATALOG_NAMES["stock_lines"]),
+        spark.table(CATALOG_NAMES["stock_orders"]),
+        spark.table(CATALOG_NAMES["calendar_days"]),
+    )
