@@ -8,7 +8,7 @@ import pytest
 from tessera.operators import graph as ops
 from tessera.plans import graph as plans
 
-from conftest import assert_same, duck, rows_of
+from compare import assert_same, duck, rows_of
 
 EXACT = [
     ("graph_build", ["id", "name", "age"]),

@@ -4,7 +4,7 @@ import pytest
 
 from tessera.plans import sales as plans
 
-from conftest import assert_same, rows_of, sql_rows
+from compare import assert_same, rows_of, sql_rows
 
 EXACT = [
     ("yearly_sales", ["theyear", "num_orders", "total_amount"]),

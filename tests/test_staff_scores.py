@@ -7,7 +7,7 @@ import pytest
 from tessera.operators import records, udx
 from tessera.plans import scores, staff
 
-from conftest import assert_same, duck, rows_of
+from compare import assert_same, duck, rows_of
 
 STAFF = [
     ("pack_records", ["staff_id", "record"]),

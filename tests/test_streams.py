@@ -6,7 +6,7 @@ import pytest
 
 from tessera.plans import streams
 
-from conftest import assert_same, rows_of
+from compare import assert_same, rows_of
 
 EXACT = [
     ("stream_batch_word_count", ["batch_start", "word", "count"]),

@@ -5,7 +5,7 @@ import pytest
 from tessera.functions.text import jvm_split
 from tessera.plans import logs, text
 
-from conftest import assert_same, duck, rows_of
+from compare import assert_same, duck, rows_of
 
 EXACT = [
     (text, "word_count", ["word", "count"]),
