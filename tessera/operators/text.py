@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from tessera.functions.text import explode_tokens
 from tessera.operators.layout import running_sum_before
+from tessera.session import ship_package
 
 
 def word_count(lines: DataFrame, value: str = "value", sep: str = "\t") -> DataFrame:
@@ -78,6 +79,7 @@ def frequent_tokens(
     (support - error) * N returns every frequent token and nothing rarer
     than (support - error) * N.
     """
+    ship_package(lines.sparkSession)
     capacity = int(1.0 / error) + 1
     tokens = explode_tokens(lines.select(value), value, sep).select("word")
 

@@ -18,6 +18,8 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tessera.session import ship_package
+
 
 def register_prefix_function(spark: SparkSession, name: str = "prefix_a", prefix: str = "A:") -> str:
     """Register SQL function ``name(s)`` = prefix + s, a null s reading 'null'."""
@@ -71,6 +73,7 @@ def register_mean_merge(spark: SparkSession, name: str = "mean_merge") -> str:
 
 def partial_means(df: DataFrame, value: str, keys: list[str]) -> DataFrame:
     """Reduce step: one (keys, psum, pcount) buffer per group per partition."""
+    ship_package(df.sparkSession)
     key_schema = ", ".join(f"{k} {df.schema[k].dataType.simpleString()}" for k in keys)
     schema = f"{key_schema + ', ' if keys else ''}{BUFFER_SCHEMA}"
 

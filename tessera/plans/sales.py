@@ -301,8 +301,12 @@ CATALOG_NAMES = {
 def sales_tables_to_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     """Persist the three sales inputs as catalog tables; row counts read back by name."""
     counts = None
+    base = work_dir(spark, "sales_tables_to_catalog")
     for source, name in CATALOG_NAMES.items():
-        read_table(spark, data_dir, source).write.mode("overwrite").saveAsTable(name)
+        # Each table's files go to a fresh folder under the shared root.
+        read_table(spark, data_dir, source).write.mode("overwrite").option(
+            "path", f"{base}/{name}"
+        ).saveAsTable(name)
         c = spark.read.table(name).agg(F.count(F.lit(1)).alias("num_rows")).select(
             F.lit(name).alias("table_name"), "num_rows"
         )

@@ -70,3 +70,32 @@ def work_dir(spark: SparkSession, name: str) -> str:
     if "://" not in path:
         os.makedirs(path, exist_ok=True)
     return path
+
+
+_SHIPPED: set[str] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable by the Python workers of ``spark``.
+
+    Python UDFs, ``mapInPandas`` functions and the replay source refer to
+    functions of this package by module name, so the workers must be able
+    to import it.  The package is zipped once per process and added with
+    ``addPyFile``, which also copies it to every executor of a cluster.
+    """
+    key = spark.sparkContext.applicationId
+    if key in _SHIPPED:
+        return
+    import zipfile
+
+    pkg_dir = os.path.dirname(os.path.abspath(__file__))
+    parent = os.path.dirname(pkg_dir)
+    archive = os.path.join(tempfile.mkdtemp(prefix="tessera-pkg-"), "tessera.zip")
+    with zipfile.ZipFile(archive, "w", zipfile.ZIP_DEFLATED) as zf:
+        for root, _, names in os.walk(pkg_dir):
+            for n in names:
+                if n.endswith(".py"):
+                    full = os.path.join(root, n)
+                    zf.write(full, os.path.relpath(full, parent))
+    spark.sparkContext.addPyFile(archive)
+    _SHIPPED.add(key)

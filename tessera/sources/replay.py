@@ -134,6 +134,16 @@ class TableReplaySource(DataSource):
 def replay_stream(spark: SparkSession, path: str, schema: str, time_col: str, tie_col: str | None = None,
                   slot_seconds: int = 5, partitions_per_batch: int = 8):
     """Register the source and open a replay stream of ``path``."""
+    import sys
+
+    from pyspark import cloudpickle
+
+    from tessera.session import ship_package
+
+    ship_package(spark)
+    # The planner process that instantiates the source may not see the
+    # package's files, so the source's code travels by value.
+    cloudpickle.register_pickle_by_value(sys.modules[__name__])
     spark.dataSource.register(TableReplaySource)
     r = (
         spark.readStream.format(SOURCE_NAME).schema(schema)

@@ -82,3 +82,11 @@ def latest_per_key(batches: DataFrame, keys: list[str], values: list[str]) -> Da
     """For update-mode output: each key's values from the last micro-batch that emitted it."""
     last = F.max_by(F.struct(*values), "batch_id").alias("__last")
     return batches.groupBy(*keys).agg(last).select(*keys, *[F.col(f"__last.{v}").alias(v) for v in values])
+
+
+def console_sink(stream: DataFrame, num_rows: int = 10, output_mode: str = "append") -> StreamingQuery:
+    """Print the first ``num_rows`` rows of every micro-batch (for inspection)."""
+    return (
+        stream.writeStream.format("console").outputMode(output_mode)
+        .option("numRows", str(num_rows)).option("truncate", "false").start()
+    )

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from tessera.functions.text import explode_tokens
+from tessera.session import ship_package
 from tessera.streaming.runner import read_batches, run_stateful
 
 
@@ -62,6 +63,7 @@ def running_per_occurrence(lines: DataFrame, out: str, checkpoint: str, sep: str
     commits every micro-batch exactly once.
     """
     spark = lines.sparkSession
+    ship_package(spark)
     rows = lines.where(F.col("value").isNotNull()).select("arrived_at", "seq", "value")
     tokens = explode_tokens(rows, "value", sep, pos="pos").select("word", "arrived_at", "seq", "pos")
     counted = tokens.groupBy("word").applyInPandasWithState(
