@@ -22,7 +22,7 @@ def top_k_ranked(
     value: str,
     k: int,
     rank_col: str = "rank",
-    buckets: int = DEFAULT_SALT_BUCKETS,
+    buckets: int | None = None,
 ) -> DataFrame:
     """Rows whose rank within ``by`` is at most ``k``, with that rank.
 
@@ -37,6 +37,10 @@ def top_k_ranked(
        rows keeps all), and their rank counts strictly larger values among
        rows at or above the cut, which are at most k distinct values.
     """
+    if buckets is None:
+        # At least one bucket per shuffle task, so a hot group spreads over all tasks.
+        shuffle = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        buckets = max(DEFAULT_SALT_BUCKETS, shuffle)
     rows = df.where(F.col(value).isNotNull())
     salt = F.pmod(F.xxhash64(*[F.col(c) for c in rows.columns]), F.lit(buckets))
     salted = rows.withColumn("__salt", salt)

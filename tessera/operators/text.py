@@ -84,17 +84,16 @@ def frequent_tokens(
     tokens = explode_tokens(lines.select(value), value, sep).select("word")
 
     def summarise(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        counters: dict[str, int] = {}
+        counters = pd.Series(dtype="int64")
         total = 0
         for pdf in batches:
             total += len(pdf)
-            for w, c in pdf["word"].value_counts(sort=False).items():
-                counters[w] = counters.get(w, 0) + int(c)
+            counters = counters.add(pdf["word"].value_counts(sort=False), fill_value=0).astype("int64")
             if len(counters) > capacity:
-                cut = sorted(counters.values(), reverse=True)[capacity]
-                counters = {w: c - cut for w, c in counters.items() if c > cut}
-        out = pd.DataFrame({"word": list(counters), "est": list(counters.values()), "n": 0})
-        yield pd.concat([out, pd.DataFrame({"word": [None], "est": [0], "n": [total]})])
+                cut = counters.nlargest(capacity + 1).iloc[-1]
+                counters = counters[counters > cut] - cut
+        out = pd.DataFrame({"word": counters.index.astype(object), "est": counters.to_numpy(), "n": 0})
+        yield pd.concat([out, pd.DataFrame({"word": [None], "est": [0], "n": [total]})], ignore_index=True)
 
     summaries = tokens.mapInPandas(summarise, "word string, est bigint, n bigint")
     merged = summaries.groupBy("word").agg(F.sum("est").alias("est_count"), F.sum("n").alias("n"))
