@@ -46,30 +46,34 @@ class ReplayReader(DataSourceStreamReader):
         self.slot_us = int(float(options.get("slotSeconds", "5")) * 1_000_000)
         self.partitions_per_batch = int(options.get("partitionsPerBatch", "8"))
         self.columns = [f.name for f in schema.fields]
-        self._bounds = None
+        self.hint = (
+            (int(options["firstSlot"]), int(options["endSlot"])) if "firstSlot" in options else None
+        )
 
     def _slot_bounds(self) -> tuple[int, int]:
-        """First slot and one past the last, from Parquet row-group statistics."""
-        if self._bounds is None:
-            import pyarrow.parquet as pq
-
-            lo, hi = None, None
-            for f in _files(self.path):
-                meta = pq.ParquetFile(f).metadata
-                idx = meta.schema.to_arrow_schema().get_field_index(self.time_col)
-                for g in range(meta.num_row_groups):
-                    st = meta.row_group(g).column(idx).statistics
-                    if st is None or not st.has_min_max:
-                        continue
-                    mn = _micros(st.min)
-                    mx = _micros(st.max)
-                    lo = mn if lo is None else min(lo, mn)
-                    hi = mx if hi is None else max(hi, mx)
-            if lo is None:
-                self._bounds = (0, 0)
-            else:
-                self._bounds = (lo // self.slot_us, hi // self.slot_us + 1)
-        return self._bounds
+        """First slot and one past the last.
+
+        Read from Parquet row-group statistics where the files carry them
+        (metadata only, so new files are seen on every call); files without
+        statistics rely on the bounds computed when the stream was opened.
+        """
+        import pyarrow.parquet as pq
+
+        lo, hi = None, None
+        for f in _files(self.path):
+            meta = pq.ParquetFile(f).metadata
+            idx = meta.schema.to_arrow_schema().get_field_index(self.time_col)
+            for g in range(meta.num_row_groups):
+                st = meta.row_group(g).column(idx).statistics
+                if st is None or not st.has_min_max:
+                    continue
+                mn, mx = _micros(st.min), _micros(st.max)
+                lo = mn if lo is None else min(lo, mn)
+                hi = mx if hi is None else max(hi, mx)
+        bounds = None if lo is None else (lo // self.slot_us, hi // self.slot_us + 1)
+        if self.hint is not None:
+            bounds = self.hint if bounds is None else (min(bounds[0], self.hint[0]), max(bounds[1], self.hint[1]))
+        return bounds or (0, 0)
 
     def initialOffset(self) -> dict:
         return {"slot": self._slot_bounds()[0]}
@@ -87,15 +91,24 @@ class ReplayReader(DataSourceStreamReader):
     def read(self, partition: SlotRange):
         import datetime
 
+        import pyarrow as pa
         import pyarrow.compute as pc
         import pyarrow.dataset as ds
 
+        utc_us = pa.timestamp("us", tz="UTC")
         epoch = datetime.datetime(1970, 1, 1, tzinfo=datetime.timezone.utc)
         lo = epoch + datetime.timedelta(microseconds=partition.first * self.slot_us)
         hi = epoch + datetime.timedelta(microseconds=partition.last * self.slot_us)
         data = ds.dataset(_files(self.path), format="parquet")
-        t = ds.field(self.time_col)
-        table = data.to_table(columns=self.columns, filter=(t >= pc.scalar(lo)) & (t < pc.scalar(hi)))
+        # Timestamps without a zone (older Parquet encodings) hold UTC wall time.
+        t = ds.field(self.time_col).cast(utc_us)
+        table = data.to_table(
+            columns=self.columns, filter=(t >= pc.scalar(lo).cast(utc_us)) & (t < pc.scalar(hi).cast(utc_us))
+        )
+        fields = [
+            pa.field(f.name, utc_us) if pa.types.is_timestamp(f.type) else f for f in table.schema
+        ]
+        table = table.cast(pa.schema(fields))
         keys = [(self.time_col, "ascending")] + ([(self.tie_col, "ascending")] if self.tie_col else [])
         table = table.sort_by(keys)
         for batch in table.to_batches():
@@ -145,11 +158,20 @@ def replay_stream(spark: SparkSession, path: str, schema: str, time_col: str, ti
     # package's files, so the source's code travels by value.
     cloudpickle.register_pickle_by_value(sys.modules[__name__])
     spark.dataSource.register(TableReplaySource)
+    from pyspark.sql import functions as F
+
+    # Slot bounds of the data present now, for files without statistics.
+    slot_us = int(slot_seconds * 1_000_000)
+    b = spark.read.schema(schema).parquet(path).agg(
+        F.min(F.unix_micros(time_col)).alias("lo"), F.max(F.unix_micros(time_col)).alias("hi")
+    ).first()
     r = (
         spark.readStream.format(SOURCE_NAME).schema(schema)
         .option("path", path).option("timeColumn", time_col)
         .option("slotSeconds", str(slot_seconds)).option("partitionsPerBatch", str(partitions_per_batch))
     )
+    if b["lo"] is not None:
+        r = r.option("firstSlot", str(b["lo"] // slot_us)).option("endSlot", str(b["hi"] // slot_us + 1))
     if tie_col:
         r = r.option("tieColumn", tie_col)
     return r.load()

@@ -120,3 +120,41 @@ def test_relay_restart_neither_loses_nor_repeats(spark):
     committed = {(r["partition"], r["offset"]) for r in relay.committed_offsets(spark, out).collect()}
     assert committed == {(0, 30), (1, 30)}
     assert os.path.isdir(f"{out}/ledger")
+
+
+def test_replay_source_resumes_after_its_last_slot(spark):
+    from tessera.sources.replay import replay_stream
+
+    rows = _feed_rows()
+    base = tempfile.mkdtemp(prefix="replay-")
+    src, out, ck = f"{base}/feed", f"{base}/out", f"{base}/ck"
+    ordered = sorted(rows, key=lambda r: (r[2], r[0]))
+    half = len(ordered) // 2
+    spark.createDataFrame(ordered[:half], FEED).coalesce(1).write.mode("append").parquet(src)
+    wordcount.batch_word_counts(replay_stream(spark, src, FEED, "arrived_at", "seq", 5, 3), out, ck)
+    spark.createDataFrame(ordered[half:], FEED).coalesce(1).write.mode("append").parquet(src)
+    got = wordcount.batch_word_counts(replay_stream(spark, src, FEED, "arrived_at", "seq", 5, 3), out, ck)
+    want = Counter()
+    for r in rows:
+        slot = int(r[2].replace(tzinfo=dt.timezone.utc).timestamp()) // 5 * 5
+        for t in _tokens(r[3]):
+            want[(slot, t)] += 1
+    got_map = {(int(b.replace(tzinfo=dt.timezone.utc).timestamp()), w): c for b, w, c in rows_of(got)}
+    assert got_map == dict(want)
+
+
+def test_watched_text_folder_reads_each_file_once(spark):
+    base = tempfile.mkdtemp(prefix="watched-")
+    folder, out, ck = f"{base}/in", f"{base}/out", f"{base}/ck"
+
+    def drop(batch, lines):
+        os.makedirs(f"{folder}/batch_start={batch}", exist_ok=True)
+        with open(f"{folder}/batch_start={batch}/lines.txt", "w", encoding="utf-8") as fh:
+            fh.write("\n".join(lines) + "\n")
+
+    drop(1000, ["a b a", "", "é  é"])
+    wordcount.file_batch_word_counts(spark, folder, out, ck)
+    drop(2000, ["a", "b b "])
+    got = wordcount.file_batch_word_counts(spark, folder, out, ck)
+    assert rows_of(got) == sorted([("1000", "a", 2), ("1000", "b", 1), ("1000", "", 2), ("1000", "é", 2),
+                                   ("2000", "a", 1), ("2000", "b", 2)], key=repr)
