@@ -9,10 +9,8 @@ from __future__ import annotations
 
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tessera.operators.graph import in_degrees, out_degrees, valid_edges
@@ -50,6 +48,30 @@ def edge_features(vertices: DataFrame, edges: DataFrame) -> DataFrame:
     )
 
 
+def binary_auc(scored: DataFrame, score: str, label: str, digits: int = 6) -> float:
+    """Area under the ROC curve (Mann-Whitney form, ties counted half).
+
+    Scores are grouped to ``digits`` decimals, so the final cumulative pass
+    runs over at most 10**digits distinct values whatever the row count.
+    """
+    per = scored.groupBy(F.round(score, digits).alias("s")).agg(
+        F.sum(F.when(F.col(label) == 1, 1).otherwise(0)).alias("pos"),
+        F.sum(F.when(F.col(label) == 0, 1).otherwise(0)).alias("neg"),
+    )
+    # Window over distinct rounded scores, bounded by 10**digits rows.
+    below = Window.orderBy("s").rowsBetween(Window.unboundedPreceding, -1)
+    parts = per.select(
+        "pos", "neg", F.coalesce(F.sum("neg").over(below), F.lit(0)).alias("neg_below")
+    ).agg(
+        F.sum(F.col("pos") * F.col("neg_below") + 0.5 * F.col("pos") * F.col("neg")).alias("u"),
+        F.sum("pos").alias("p"),
+        F.sum("neg").alias("n"),
+    ).first()
+    if not parts["p"] or not parts["n"]:
+        return float("nan")
+    return float(parts["u"]) / (float(parts["p"]) * float(parts["n"]))
+
+
 def split_flag(train_share: int = 80):
     """Fixed split: a row trains when hash(src, dst, created_at) mod 100 < share."""
     return F.pmod(F.xxhash64("src", "dst", "created_at"), F.lit(100)) < train_share
@@ -58,7 +80,10 @@ def split_flag(train_share: int = 80):
 def fit_and_score(vertices: DataFrame, edges: DataFrame) -> tuple[DataFrame, float]:
     """Train on 80% of labelled edges, report test AUC, score unlabelled edges.
 
-    Returns (scores of unlabelled edges: src, dst, created_at, p_hate; AUC).
+    The logistic model is fitted with Spark ML; scoring is the fitted linear
+    form written as a column expression, so it runs in generated code like
+    any projection.  Returns (scores of unlabelled edges: src, dst,
+    created_at, p_hate; AUC on the held-out 20%).
     """
     feats = edge_features(vertices, edges)
     labelled = feats.where(F.col("label").isNotNull())
@@ -68,12 +93,11 @@ def fit_and_score(vertices: DataFrame, edges: DataFrame) -> tuple[DataFrame, flo
         VectorAssembler(inputCols=FEATURES, outputCol="features"),
         LogisticRegression(featuresCol="features", labelCol="label", maxIter=100, regParam=0.0),
     ])
-    model = pipe.fit(train)
-    auc = BinaryClassificationEvaluator(labelCol="label", metricName="areaUnderROC").evaluate(
-        model.transform(test)
-    )
-    scored = model.transform(feats.where(F.col("label").isNull()))
-    out = scored.select(
-        "src", "dst", "created_at", vector_to_array("probability")[1].alias("p_hate")
-    )
-    return out, float(auc)
+    lr = pipe.fit(train).stages[-1]
+    margin = F.lit(float(lr.intercept))
+    for name, w in zip(FEATURES, lr.coefficients.toArray()):
+        margin = margin + F.lit(float(w)) * F.col(name)
+    p_hate = (F.lit(1.0) / (F.lit(1.0) + F.exp(-margin))).alias("p_hate")
+    auc = binary_auc(test.select("label", p_hate), "p_hate", "label")
+    scored = feats.where(F.col("label").isNull()).select("src", "dst", "created_at", p_hate)
+    return scored, float(auc)

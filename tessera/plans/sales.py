@@ -302,12 +302,15 @@ def sales_tables_to_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     """Persist the three sales inputs as catalog tables; row counts read back by name."""
     counts = None
     base = work_dir(spark, "sales_tables_to_catalog")
+    database = spark.catalog.currentDatabase()
     for source, name in CATALOG_NAMES.items():
+        # Qualified names: a temporary view of the same name must not shadow the table.
+        qualified = f"spark_catalog.{database}.{name}"
         # Each table's files go to a fresh folder under the shared root.
         read_table(spark, data_dir, source).write.mode("overwrite").option(
             "path", f"{base}/{name}"
-        ).saveAsTable(name)
-        c = spark.read.table(name).agg(F.count(F.lit(1)).alias("num_rows")).select(
+        ).saveAsTable(qualified)
+        c = spark.read.table(qualified).agg(F.count(F.lit(1)).alias("num_rows")).select(
             F.lit(name).alias("table_name"), "num_rows"
         )
         counts = c if counts is None else counts.unionByName(c)
