@@ -53,22 +53,31 @@ def orders_and_amount(sales: DataFrame, keys: list[str]) -> DataFrame:
     )
 
 
+def by_year(report: DataFrame) -> DataFrame:
+    """Sort a per-year report by year in one task.
+
+    A report has one row per calendar year, so it fits one partition; the
+    sort then needs no range-partitioning pass over the data.
+    """
+    return report.coalesce(1).orderBy("theyear")
+
+
 def yearly_sales(lines: DataFrame, orders: DataFrame, calendar: DataFrame) -> DataFrame:
     """Per year: distinct orders with sales and the total amount, by year."""
     sales = joined_sales(lines, orders, calendar)
-    return orders_and_amount(sales, ["theyear"]).orderBy("theyear")
+    return by_year(orders_and_amount(sales, ["theyear"]))
 
 
 def quarterly_sales(lines: DataFrame, orders: DataFrame, calendar: DataFrame) -> DataFrame:
     """Per (year, calendar quarter): distinct orders and total amount."""
     sales = joined_sales(lines, orders, calendar, "quarter")
-    return orders_and_amount(sales, ["theyear", "quarter"]).orderBy("theyear", "quarter")
+    return orders_and_amount(sales, ["theyear", "quarter"])
 
 
 def location_yearly_sales(lines: DataFrame, orders: DataFrame, calendar: DataFrame) -> DataFrame:
     """Per (store location, year): distinct orders and total amount."""
     sales = joined_sales(lines, orders, calendar, "locationid")
-    return orders_and_amount(sales, ["locationid", "theyear"]).orderBy("locationid", "theyear")
+    return orders_and_amount(sales, ["locationid", "theyear"])
 
 
 def _max_order_from(per_year_order: DataFrame) -> DataFrame:
@@ -88,7 +97,7 @@ def _max_order_from(per_year_order: DataFrame) -> DataFrame:
 def yearly_max_order(lines: DataFrame, orders: DataFrame, calendar: DataFrame) -> DataFrame:
     """Per year, the largest order total, totals taken over all years."""
     per_year_order = order_year_totals(joined_sales(lines, orders, calendar), "theyear")
-    return _max_order_from(per_year_order).orderBy("theyear")
+    return by_year(_max_order_from(per_year_order))
 
 
 def item_year_revenue(sales: DataFrame) -> DataFrame:
@@ -99,7 +108,7 @@ def item_year_revenue(sales: DataFrame) -> DataFrame:
 def yearly_max_item_amount(lines: DataFrame, orders: DataFrame, calendar: DataFrame) -> DataFrame:
     """Per year, the largest revenue of a single item, the item not named."""
     rev = item_year_revenue(joined_sales(lines, orders, calendar))
-    return rev.groupBy("theyear").agg(as_money(F.max("revenue")).alias("max_amount")).orderBy("theyear")
+    return by_year(rev.groupBy("theyear").agg(as_money(F.max("revenue")).alias("max_amount")))
 
 
 def yearly_best_item(lines: DataFrame, orders: DataFrame, calendar: DataFrame) -> DataFrame:
@@ -115,7 +124,6 @@ def yearly_best_item(lines: DataFrame, orders: DataFrame, calendar: DataFrame) -
     return (
         rev.join(best, ["theyear", "revenue"])
         .select("theyear", "itemid", as_money("revenue").alias("amount"))
-        .orderBy("theyear", "itemid")
     )
 
 
@@ -125,9 +133,7 @@ def top_items_per_year(
     """The k highest-revenue items of each year, ranked with gaps."""
     rev = item_year_revenue(joined_sales(lines, orders, calendar)).where(F.col("itemid").isNotNull())
     ranked = top_k_ranked(rev, ["theyear"], "revenue", k)
-    return ranked.select(
-        "theyear", "itemid", as_money("revenue").alias("revenue"), "rank"
-    ).orderBy("theyear", "rank", "itemid")
+    return ranked.select("theyear", "itemid", as_money("revenue").alias("revenue"), "rank")
 
 
 def yearly_sales_summary(lines: DataFrame, orders: DataFrame, calendar: DataFrame) -> DataFrame:
@@ -153,7 +159,6 @@ def yearly_sales_summary(lines: DataFrame, orders: DataFrame, calendar: DataFram
         base.join(max_order, "theyear", "left")
         .join(max_item, "theyear", "left")
         .select("theyear", "num_orders", "total_amount", "max_order_amount", "max_item_amount")
-        .orderBy("theyear")
     )
 
 
@@ -203,9 +208,9 @@ def approx_yearly_distinct_orders(
 ) -> DataFrame:
     """Per year, a HyperLogLog++ estimate of distinct orders with sales."""
     sales = joined_sales(lines, orders, calendar)
-    return sales.groupBy("theyear").agg(
+    return by_year(sales.groupBy("theyear").agg(
         F.approx_count_distinct("ordernumber", rsd).alias("approx_orders")
-    ).orderBy("theyear")
+    ))
 
 
 def approx_order_total_quantiles(
@@ -225,7 +230,6 @@ def approx_order_total_quantiles(
         per_order.groupBy("theyear")
         .agg(q.alias("q"))
         .select("theyear", F.col("q")[0].alias("p50"), F.col("q")[1].alias("p90"))
-        .orderBy("theyear")
     )
 
 

@@ -94,7 +94,7 @@ ORDER BY theyear, itemid
 def yearly_sales_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """All three yearly reports in one table, written and read back."""
     out = sales.yearly_sales_summary(*_inputs(spark, data_dir))
-    return write_and_read(out, work_dir(spark, "yearly_sales_summary")).orderBy("theyear")
+    return sales.by_year(write_and_read(out, work_dir(spark, "yearly_sales_summary")))
 
 
 YEARLY_SALES_SUMMARY_SQL = f"""

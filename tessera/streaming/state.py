@@ -33,41 +33,53 @@ def running_totals(lines: DataFrame, out: str, checkpoint: str, sep: str = " ",
 
 
 OCCURRENCE_SCHEMA = "word string, seq bigint, pos int, running_total bigint"
+COUNTS_STATE = "counts map<string, bigint>"
 
 
 def _count_occurrences(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Number one word's occurrences in arrival order, continuing the stored count."""
-    (word,) = key
-    seen = state.get[0] if state.exists else 0
-    pdf = pd.concat(list(batches), ignore_index=True)
+    """Number the occurrences of one bucket of words in arrival order.
+
+    The state holds each word's count so far; occurrences continue from it.
+    """
+    seen: dict = dict(state.get[0]) if state.exists and state.get[0] is not None else {}
+    frames = list(batches)
+    pdf = frames[0] if len(frames) == 1 else pd.concat(frames, ignore_index=True)
     # Identical repeated lines share (arrived_at, seq); number the copies so
     # that each copy's tokens stay together, the first copy first.
-    pdf["copy"] = pdf.groupby(["arrived_at", "seq", "pos"], sort=False).cumcount()
-    pdf = pdf.sort_values(["arrived_at", "seq", "copy", "pos"], kind="stable")
-    n = len(pdf)
+    pdf = pdf.assign(copy=pdf.groupby(["word", "arrived_at", "seq", "pos"], sort=False).cumcount())
+    pdf = pdf.sort_values(["word", "arrived_at", "seq", "copy", "pos"], kind="stable")
+    base = pdf["word"].map(seen).fillna(0).astype("int64")
+    running = base + pdf.groupby("word", sort=False).cumcount().astype("int64") + 1
     out = pd.DataFrame({
-        "word": word,
+        "word": pdf["word"].to_numpy(),
         "seq": pdf["seq"].to_numpy(),
         "pos": pdf["pos"].to_numpy().astype("int32"),
-        "running_total": seen + pd.RangeIndex(1, n + 1).to_numpy(),
+        "running_total": running.to_numpy(),
     })
-    state.update((seen + n,))
+    last = out.groupby("word", sort=False)["running_total"].max()
+    seen.update({w: int(c) for w, c in last.items()})
+    state.update((seen,))
     yield out
 
 
-def running_per_occurrence(lines: DataFrame, out: str, checkpoint: str, sep: str = " ") -> DataFrame:
+def running_per_occurrence(
+    lines: DataFrame, out: str, checkpoint: str, sep: str = " ", buckets: int = 256
+) -> DataFrame:
     """For every token occurrence: the word's count up to and including it.
 
     Lines are taken by (arrived_at, seq), tokens by position.  State is one
-    count per word and never expires.  Output goes to a file sink, which
-    commits every micro-batch exactly once.
+    count per word, kept in a map per hash bucket of words so that one
+    Python call numbers a whole bucket's occurrences of a micro-batch; it
+    never expires.  Output goes to a file sink, which commits every
+    micro-batch exactly once.
     """
     spark = lines.sparkSession
     ship_package(spark)
     rows = lines.where(F.col("value").isNotNull()).select("arrived_at", "seq", "value")
     tokens = explode_tokens(rows, "value", sep, pos="pos").select("word", "arrived_at", "seq", "pos")
-    counted = tokens.groupBy("word").applyInPandasWithState(
-        _count_occurrences, OCCURRENCE_SCHEMA, "seen long", "append", GroupStateTimeout.NoTimeout
+    bucket = F.pmod(F.xxhash64("word"), F.lit(buckets))
+    counted = tokens.withColumn("bucket", bucket).groupBy("bucket").applyInPandasWithState(
+        _count_occurrences, OCCURRENCE_SCHEMA, COUNTS_STATE, "append", GroupStateTimeout.NoTimeout
     )
     q = (
         counted.writeStream.format("parquet").outputMode("append")
