@@ -10,6 +10,8 @@ cutting lineage every few rounds.
 
 from __future__ import annotations
 
+from contextlib import contextmanager
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
@@ -197,6 +199,23 @@ def most_followed(vertices: DataFrame, edges: DataFrame, n: int = 10) -> DataFra
     return named.select(F.row_number().over(w).cast("int").alias("position"), "id", "name", "degree")
 
 
+@contextmanager
+def fixed_plans(spark):
+    """Run an iterative loop with adaptive execution off, restoring the setting after.
+
+    The loops below partition their state explicitly and run many small
+    rounds; re-planning every query stage of every round costs more than
+    adaptive execution can save there.
+    """
+    key = "spark.sql.adaptive.enabled"
+    before = spark.conf.get(key)
+    spark.conf.set(key, "false")
+    try:
+        yield
+    finally:
+        spark.conf.set(key, before)
+
+
 def _materialise(df: DataFrame, step: int) -> DataFrame:
     """Persist an iteration's state; every few steps also checkpoint it reliably."""
     if step % CHECKPOINT_EVERY == 0:
@@ -209,48 +228,71 @@ def pagerank(
     edges: DataFrame,
     reset: float = 0.15,
     tol: float = 1e-6,
-    max_iter: int = 500,
+    max_iter: int = 1000,
+    steps_per_round: int = 10,
 ) -> DataFrame:
     """Unnormalised PageRank: rank(v) = reset + (1 - reset) * sum of rank(u) / out(u).
 
     Parallel edges and repeats each count; vertices without outgoing edges
-    pass nothing on.  Iterates until no rank moves by more than ``tol``.
-    Edges are pre-merged to (src, dst, weight / out-degree) once, so each
-    round is one join of ranks to that table and one partial aggregate.
+    pass nothing on.  Iterates until no rank moves by more than ``tol`` in
+    one step.
+
+    Edges are merged once into (src, dst, share = weight / out-degree) and
+    hash-partitioned by ``src``, like the ranks, so each step shuffles only
+    the per-destination contributions.  Steps are chained ``steps_per_round``
+    at a time into one job; each round ends with a reliable checkpoint of
+    the ranks (cutting lineage) and a check of the last step's largest
+    change, so the result is at least as converged as asked.
     """
+    spark = vertices.sparkSession
     from tessera.session import shared_root
 
-    shared_root(vertices.sparkSession)
+    shared_root(spark)
+    n = int(spark.conf.get("spark.sql.shuffle.partitions"))
     e = valid_edges(edges).groupBy("src", "dst").agg(F.count(F.lit(1)).alias("w"))
     out = e.groupBy("src").agg(F.sum("w").alias("out"))
-    weights = e.join(out, "src").select("src", "dst", (F.col("w") / F.col("out")).alias("share")).persist()
-    ids = vertices.select("id").persist()
-    ranks = ids.select("id", F.lit(1.0).alias("rank")).persist()
-    previous = []
-    for step in range(1, max_iter + 1):
+    weights = (
+        e.join(out, "src")
+        .select("src", "dst", (F.col("w") / F.col("out")).alias("share"))
+        .repartition(n, "src")
+        .persist()
+    )
+    ids = vertices.select("id").repartition(n, "id").persist()
+    ranks = ids.select("id", F.lit(1.0).alias("rank"), F.lit(None).cast("double").alias("old"))
+
+    def step(r: DataFrame, keep_old: bool) -> DataFrame:
         contrib = (
-            weights.join(ranks.withColumnRenamed("id", "src"), "src")
-            .groupBy("dst")
+            weights.join(r.select(F.col("id").alias("src"), "rank"), "src")
+            .groupBy(F.col("dst").alias("id"))
             .agg(F.sum(F.col("rank") * F.col("share")).alias("s"))
         )
-        new = (
-            ids.join(contrib.withColumnRenamed("dst", "id"), "id", "left")
-            .select("id", (F.lit(reset) + F.lit(1 - reset) * F.coalesce("s", F.lit(0.0))).alias("rank"))
-        )
-        new = _materialise(new, step)
-        delta = (
-            new.join(ranks.withColumnRenamed("rank", "old"), "id")
-            .agg(F.max(F.abs(F.col("rank") - F.col("old"))).alias("d"))
-            .first()["d"]
+        new = ids.join(contrib, "id", "left")
+        if keep_old:
+            # Only the last step of a round reads its input twice, so the
+            # plan of a round grows linearly with its steps.
+            new = new.join(r.select("id", F.col("rank").alias("old")), "id")
+        else:
+            new = new.withColumn("old", F.lit(None).cast("double"))
+        return new.select(
+            "id",
+            (F.lit(reset) + F.lit(1 - reset) * F.coalesce("s", F.lit(0.0))).alias("rank"),
+            "old",
         )
-        previous.append(ranks)
-        ranks = new
-        for old in previous[:-1]:
-            old.unpersist()
-        previous = previous[-1:]
-        if delta is None or delta <= tol:
-            break
-    return ranks
+
+    done = 0
+    with fixed_plans(spark):
+        while done < max_iter:
+            todo = min(steps_per_round, max_iter - done)
+            for i in range(todo):
+                ranks = step(ranks, keep_old=(i == todo - 1))
+                done += 1
+            ranks = ranks.repartition(n, "id").checkpoint(eager=True)
+            delta = ranks.agg(F.max(F.abs(F.col("rank") - F.col("old")))).first()[0]
+            if delta is None or delta <= tol:
+                break
+    weights.unpersist()
+    ids.unpersist()
+    return ranks.select("id", "rank")
 
 
 def connected_components(vertices: DataFrame, edges: DataFrame, max_iter: int = 1000) -> DataFrame:
@@ -267,27 +309,34 @@ def connected_components(vertices: DataFrame, edges: DataFrame, max_iter: int =
     und = (
         e.select(F.least("src", "dst").alias("a"), F.greatest("src", "dst").alias("b")).distinct()
     )
-    adj = und.select(F.col("a").alias("u"), F.col("b").alias("v")).unionByName(
-        und.select(F.col("b").alias("u"), F.col("a").alias("v"))
-    ).persist()
-    labels = vertices.select("id", F.col("id").alias("component")).persist()
-    for step in range(1, max_iter + 1):
-        best = (
-            adj.join(labels.withColumnRenamed("id", "u"), "u")
-            .groupBy("v")
-            .agg(F.min("component").alias("m"))
-        )
-        new = labels.join(best.withColumnRenamed("v", "id"), "id", "left").select(
-            "id",
-            F.least("component", F.coalesce("m", "component")).alias("component"),
-            (F.coalesce("m", "component") < F.col("component")).alias("changed"),
-        )
-        new = _materialise(new, step)
-        changed = new.where("changed").limit(1).count()
-        labels.unpersist()
-        labels = new.drop("changed")
-        if changed == 0:
-            break
+    spark = vertices.sparkSession
+    n = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    adj = (
+        und.select(F.col("a").alias("u"), F.col("b").alias("v"))
+        .unionByName(und.select(F.col("b").alias("u"), F.col("a").alias("v")))
+        .repartition(n, "u")
+        .persist()
+    )
+    labels = vertices.select("id", F.col("id").alias("component")).repartition(n, "id").persist()
+    with fixed_plans(spark):
+        for step in range(1, max_iter + 1):
+            best = (
+                adj.join(labels.withColumnRenamed("id", "u"), "u")
+                .groupBy(F.col("v").alias("id"))
+                .agg(F.min("component").alias("m"))
+            )
+            new = labels.join(best, "id", "left").select(
+                "id",
+                F.least("component", F.coalesce("m", "component")).alias("component"),
+                (F.coalesce("m", "component") < F.col("component")).alias("changed"),
+            )
+            new = _materialise(new, step)
+            changed = new.where("changed").limit(1).count()
+            labels.unpersist()
+            labels = new.drop("changed")
+            if changed == 0:
+                break
+    adj.unpersist()
     return labels
 
 

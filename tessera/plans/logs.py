@@ -79,19 +79,22 @@ FROM r LEFT JOIN s ON r.topic = s.topic AND r."partition" = s."partition"
 def offsets_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
     """Offset range consumed per 5-second batch and log partition, written as a table.
 
-    The table is partitioned by batch start and written with dynamic
-    partition overwrite, so re-running a batch replaces only that batch.
+    The table is partitioned by the day of the batch and written with
+    dynamic partition overwrite: re-running the job for some batches
+    replaces only their days and leaves every other day as it was, and a
+    re-run over the same input writes the same rows.
     """
-    led = offsets.ledger(_log(spark, data_dir), 5)
+    led = offsets.ledger(_log(spark, data_dir), 5).withColumn("batch_day", F.to_date("batch_start"))
     path = work_dir(spark, "offsets_ledger")
     (
-        led.write.mode("overwrite")
+        led.repartition("batch_day").write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("batch_start")
+        .partitionBy("batch_day")
         .parquet(path)
     )
     back = spark.read.schema(
-        "topic string, partition int, from_offset bigint, until_offset bigint, batch_start timestamp"
+        "batch_start timestamp, topic string, partition int, from_offset bigint, until_offset bigint, "
+        "batch_day date"
     ).parquet(path)
     return back.select("batch_start", "topic", "partition", "from_offset", "until_offset")
 

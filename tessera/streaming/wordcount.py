@@ -144,27 +144,27 @@ def file_batch_word_counts(
     folder: str,
     out: str,
     checkpoint: str,
-    batch_col: str = "batch_start",
     max_files_per_trigger: int = 1000,
     sep: str = " ",
 ) -> DataFrame:
-    """Word counts per batch over text files appearing in a watched folder.
+    """Word counts per file over text files appearing in a watched folder.
 
-    The folder is laid out as ``<batch_col>=<value>/`` sub-folders; each
-    file is read exactly once (the checkpoint remembers seen files), and all
-    lines of one file belong to its folder's batch.
+    Each file is one batch, keyed by its file name (``batch`` column); the
+    checkpoint remembers which files were read, so every file is counted
+    exactly once, also across restarts.  All lines of a file are read in the
+    same micro-batch, so per-file counts need no state.
     """
     lines = (
-        spark.readStream.schema(f"value string, {batch_col} string")
+        spark.readStream.schema("value string")
         .option("maxFilesPerTrigger", str(max_files_per_trigger))
-        .option("basePath", folder)
         .text(folder)
+        .select("value", F.col("_metadata.file_name").alias("batch"))
     )
-    tokens = explode_tokens(lines.where(F.col("value").isNotNull()), "value", sep).select(batch_col, "word")
+    tokens = explode_tokens(lines.where(F.col("value").isNotNull()), "value", sep).select("batch", "word")
 
     def per_batch(b: DataFrame) -> DataFrame:
-        return b.groupBy(batch_col, "word").agg(F.count(F.lit(1)).alias("count"))
+        return b.groupBy("batch", "word").agg(F.count(F.lit(1)).alias("count"))
 
     run_foreach_batch(tokens, per_batch, out, checkpoint)
-    stored = read_batches(spark, out, f"{batch_col} string, word string, count bigint")
-    return stored.groupBy(batch_col, "word").agg(F.sum("count").alias("count"))
+    stored = read_batches(spark, out, "batch string, word string, count bigint")
+    return stored.groupBy("batch", "word").agg(F.sum("count").alias("count"))

@@ -146,15 +146,15 @@ def test_replay_source_resumes_after_its_last_slot(spark):
 def test_watched_text_folder_reads_each_file_once(spark):
     base = tempfile.mkdtemp(prefix="watched-")
     folder, out, ck = f"{base}/in", f"{base}/out", f"{base}/ck"
+    os.makedirs(folder)
 
-    def drop(batch, lines):
-        os.makedirs(f"{folder}/batch_start={batch}", exist_ok=True)
-        with open(f"{folder}/batch_start={batch}/lines.txt", "w", encoding="utf-8") as fh:
+    def drop(name, lines):
+        with open(f"{folder}/{name}", "w", encoding="utf-8") as fh:
             fh.write("\n".join(lines) + "\n")
 
-    drop(1000, ["a b a", "", "é  é"])
+    drop("1000.txt", ["a b a", "", "é  é"])
     wordcount.file_batch_word_counts(spark, folder, out, ck)
-    drop(2000, ["a", "b b "])
+    drop("2000.txt", ["a", "b b "])
     got = wordcount.file_batch_word_counts(spark, folder, out, ck)
-    assert rows_of(got) == sorted([("1000", "a", 2), ("1000", "b", 1), ("1000", "", 2), ("1000", "é", 2),
-                                   ("2000", "a", 1), ("2000", "b", 2)], key=repr)
+    assert rows_of(got) == sorted([("1000.txt", "a", 2), ("1000.txt", "b", 1), ("1000.txt", "", 2),
+                                   ("1000.txt", "é", 2), ("2000.txt", "a", 1), ("2000.txt", "b", 2)], key=repr)
