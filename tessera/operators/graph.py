@@ -382,3 +382,22 @@ def triangle_count(vertices: DataFrame, edges: DataFrame) -> DataFrame:
     return vertices.select("id").join(per_vertex, "id", "left").select(
         "id", F.coalesce("triangles", F.lit(0).cast("bigint")).alias("triangles")
     )
+
+
+def mutual_follows(edges: DataFrame) -> DataFrame:
+    """Unordered pairs {a, b}, a < b, with edges both ways, and the edge count each way.
+
+    Edges are merged per ordered pair first, so the join of the pair table
+    with its mirror matches at most one row per pair, whatever the number of
+    parallel edges.
+    """
+    pairs = valid_edges(edges).where(F.col("src") != F.col("dst")).groupBy("src", "dst").agg(
+        F.count(F.lit(1)).alias("n")
+    )
+    forward = pairs.where(F.col("src") < F.col("dst")).select(
+        F.col("src").alias("a"), F.col("dst").alias("b"), F.col("n").alias("a_to_b")
+    )
+    backward = pairs.where(F.col("src") > F.col("dst")).select(
+        F.col("dst").alias("a"), F.col("src").alias("b"), F.col("n").alias("b_to_a")
+    )
+    return forward.join(backward, ["a", "b"])

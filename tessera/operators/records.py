@@ -196,3 +196,40 @@ def table_profile(df: DataFrame) -> DataFrame:
         ).alias("s")
     ).select("s.*")
     return meta.join(stacked, "position").orderBy("position")
+
+
+_PY_TYPES = {
+    str: T.StringType(),
+    int: T.LongType(),
+    float: T.DoubleType(),
+    bool: T.BooleanType(),
+    bytes: T.BinaryType(),
+}
+
+
+def record_schema(record_class) -> T.StructType:
+    """A Spark schema from a dataclass's annotated fields, in declaration order.
+
+    ``int`` maps to bigint, ``float`` to double; every field is nullable,
+    as fields read from text may be missing.
+    """
+    import dataclasses
+    import typing
+
+    hints = typing.get_type_hints(record_class)
+    fields = []
+    for f in dataclasses.fields(record_class):
+        t = hints[f.name]
+        args = [a for a in typing.get_args(t) if a is not type(None)]
+        base = args[0] if args else t
+        if base not in _PY_TYPES:
+            raise TypeError(f"field {f.name}: unsupported type {t!r}")
+        fields.append(T.StructField(f.name, _PY_TYPES[base], True))
+    return T.StructType(fields)
+
+
+def parse_records(lines: DataFrame, value: str, record_class, sep: str = ",", keep: list[str] | None = None):
+    """:func:`parse_delimited` with the field layout taken from a dataclass."""
+    schema = record_schema(record_class)
+    fields = [(f.name, f.dataType.simpleString()) for f in schema.fields]
+    return parse_delimited(lines, value, fields, sep, keep)

@@ -267,3 +267,9 @@ def largest_orders(lines: DataFrame, n: int = 20) -> DataFrame:
         "ordernumber",
         as_money("total").alias("total_amount"),
     )
+
+
+def weekday_sales(lines: DataFrame, orders: DataFrame, calendar: DataFrame) -> DataFrame:
+    """Per calendar weekday (1 = Monday): distinct orders with sales and total amount."""
+    sales = joined_sales(lines, orders, calendar, "weekday")
+    return orders_and_amount(sales, ["weekday"])

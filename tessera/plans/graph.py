@@ -235,3 +235,16 @@ def edge_sentiment_model(spark: SparkSession, data_dir: str) -> DataFrame:
     spark.createDataFrame([(auc,)], "test_auc double").write.mode("overwrite").json(f"{base}/metrics")
     scores.write.mode("overwrite").parquet(f"{base}/scores")
     return spark.read.parquet(f"{base}/scores")
+
+
+def mutual_follows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Member pairs following each other, with the number of follow edges each way."""
+    return graph.mutual_follows(_edges(spark, data_dir))
+
+
+MUTUAL_FOLLOWS_SQL = f"""
+WITH p AS (SELECT src, dst, COUNT(*) AS n FROM ({_EDGES}) e WHERE src <> dst GROUP BY src, dst)
+SELECT f.src AS a, f.dst AS b, CAST(f.n AS BIGINT) AS a_to_b, CAST(r.n AS BIGINT) AS b_to_a
+FROM p f JOIN p r ON f.src = r.dst AND f.dst = r.src
+WHERE f.src < f.dst
+"""

@@ -360,3 +360,17 @@ def sales_summary_from_text(
         spark.table(CATALOG_NAMES["stock_orders"]),
         spark.table(CATALOG_NAMES["calendar_days"]),
     )
+
+
+def weekday_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct orders and amount per calendar weekday."""
+    return sales.weekday_sales(*_inputs(spark, data_dir))
+
+
+WEEKDAY_SALES_SQL = f"""
+WITH j AS (SELECT s.*, c2.weekday FROM ({_JOINED}) s
+           JOIN (SELECT DISTINCT dateid, weekday FROM calendar_days) c2 ON s.dateid = c2.dateid)
+SELECT weekday, CAST(COUNT(DISTINCT ordernumber) AS BIGINT) AS num_orders,
+       CAST(SUM(amount) AS DOUBLE) AS total_amount
+FROM j GROUP BY weekday
+"""

@@ -27,6 +27,7 @@ EXACT = [
     ("graph_neighbors_either", ["id", "neighbors"]),
     ("graph_aggregate_messages", ["id", "msg"]),
     ("most_followed_members", ["position", "id", "name", "degree"]),
+    ("mutual_follows", ["a", "b", "a_to_b", "b_to_a"]),
 ]
 
 

@@ -23,6 +23,7 @@ EXACT = [
     ("location_running_revenue", ["locationid", "dateid", "day_amount", "running_amount"]),
     ("order_header_conflicts", ["ordernumber", "num_headers", "num_dates", "num_locations"]),
     ("sales_tables_to_catalog", ["table_name", "num_rows"]),
+    ("weekday_sales", ["weekday", "num_orders", "total_amount"]),
 ]
 
 

@@ -96,3 +96,18 @@ def test_three_best_paid_keep_boundary_ties(spark):
     df = spark.createDataFrame(rows, "dept string, staff_id bigint, salary bigint")
     got = rows_of(top_k_ranked(df, ["dept"], "salary", 3, buckets=4).select("dept", "staff_id", "rank"))
     assert got == sorted([("d", 0, 1), ("d", 1, 1), ("d", 2, 3), ("d", 3, 3), (None, 50, 1)], key=repr)
+
+
+def test_parse_records_from_dataclass(spark):
+    import dataclasses
+
+    @dataclasses.dataclass
+    class Person:
+        name: str
+        age: int
+
+    lines = spark.createDataFrame([("Ada, 31",), ("Bo",), ("Cy,x",), (" Di ,4,extra",)], "value string")
+    valid, bad = records.parse_records(lines, "value", Person)
+    assert valid.schema.simpleString() == "struct<name:string,age:bigint>"
+    assert rows_of(valid) == [(" Di ", 4), ("Ada", 31)]
+    assert bad.count() == 2
