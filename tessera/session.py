@@ -80,11 +80,13 @@ def ship_package(spark: SparkSession) -> None:
 
     Python UDFs, ``mapInPandas`` functions and the replay source refer to
     functions of this package by module name, so the workers must be able
-    to import it.  The package is zipped once per process and added with
-    ``addPyFile``, which also copies it to every executor of a cluster.
+    to import it.  A local session gets the package zipped once per process
+    and added with ``addPyFile``; on a cluster the package is expected to be
+    installed on the executors (or passed with ``--py-files``), so nothing
+    is staged in a machine-local folder there.
     """
     key = spark.sparkContext.applicationId
-    if key in _SHIPPED:
+    if key in _SHIPPED or not spark.sparkContext.master.startswith("local"):
         return
     import zipfile
 

@@ -1,4 +1,4 @@
-"""Graph jobs against SQL statements and brute-force references."""
+"""Graph jobs against SQL statements and brute-force recomputation."""
 
 import math
 from collections import defaultdict
@@ -107,6 +107,7 @@ def test_triangles_match_brute_force(spark, request, which):
 
 
 def test_nine_vertex_example(spark):
+    # A small made-up social graph with known degrees, messages and subgraph.
     people = [(1, "Tony", 18), (2, "Alice", 22), (3, "Sara", 20), (4, "Paul", 20), (5, "Tess", 19),
               (6, "Neal", 21), (7, "Hans", 19), (8, "Wendy", 21), (9, "Garry", 20)]
     likes = [(1, 2), (1, 8), (2, 7), (4, 8), (5, 4), (6, 7), (7, 3), (8, 4), (9, 2)]

@@ -1,4 +1,4 @@
-"""Text and message-log jobs against SQL statements and exact references."""
+"""Text and message-log jobs against SQL statements and exact recounts."""
 
 import pytest
 
