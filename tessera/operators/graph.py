@@ -199,6 +199,16 @@ def most_followed(vertices: DataFrame, edges: DataFrame, n: int = 10) -> DataFra
     return named.select(F.row_number().over(w).cast("int").alias("position"), "id", "name", "degree")
 
 
+def loop_partitions(spark) -> int:
+    """Partition count for iterative state: the shuffle width, at most four per core.
+
+    Without adaptive coalescing inside the loops, a default shuffle width far
+    above the cluster's cores would only add empty tasks to every round.
+    """
+    shuffle = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return max(1, min(shuffle, 4 * spark.sparkContext.defaultParallelism))
+
+
 @contextmanager
 def fixed_plans(spark):
     """Run an iterative loop with adaptive execution off, restoring the setting after.
@@ -248,7 +258,7 @@ def pagerank(
     from tessera.session import shared_root
 
     shared_root(spark)
-    n = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    n = loop_partitions(spark)
     e = valid_edges(edges).groupBy("src", "dst").agg(F.count(F.lit(1)).alias("w"))
     out = e.groupBy("src").agg(F.sum("w").alias("out"))
     weights = (
@@ -310,7 +320,7 @@ def connected_components(vertices: DataFrame, edges: DataFrame, max_iter: int =
         e.select(F.least("src", "dst").alias("a"), F.greatest("src", "dst").alias("b")).distinct()
     )
     spark = vertices.sparkSession
-    n = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    n = loop_partitions(spark)
     adj = (
         und.select(F.col("a").alias("u"), F.col("b").alias("v"))
         .unionByName(und.select(F.col("b").alias("u"), F.col("a").alias("v")))

@@ -12,7 +12,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tessera.functions.text import jvm_split, parse_decimal_text, parse_int_strict
+from tessera.functions.text import (
+    INTEGER_PATTERN,
+    jvm_split,
+    jvm_trim,
+    parse_decimal_text,
+    parse_int_strict,
+)
 
 
 class InvalidRecords(ValueError):
@@ -87,15 +93,11 @@ def parse_delimited(
             exprs.append(v.alias(name))
             checks.append(v.isNull())
         elif typ in ("bigint", "long"):
-            from tessera.functions.text import INTEGER_PATTERN, jvm_trim
-
             t = jvm_trim(raw)
             v = F.when(t.rlike(INTEGER_PATTERN), t.try_cast("bigint"))
             exprs.append(v.alias(name))
             checks.append(v.isNull())
         elif typ == "double":
-            from tessera.functions.text import jvm_trim
-
             v = jvm_trim(raw).try_cast("double")
             exprs.append(v.alias(name))
             checks.append(v.isNull())
