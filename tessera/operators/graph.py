@@ -199,31 +199,37 @@ def most_followed(vertices: DataFrame, edges: DataFrame, n: int = 10) -> DataFra
     return named.select(F.row_number().over(w).cast("int").alias("position"), "id", "name", "degree")
 
 
-def loop_partitions(spark) -> int:
-    """Partition count for iterative state: the shuffle width, at most four per core.
+def loop_partitions(spark, edges: DataFrame) -> int:
+    """Partition count for iterative state, sized to the edge input.
 
-    Without adaptive coalescing inside the loops, a default shuffle width far
-    above the cluster's cores would only add empty tasks to every round.
+    Two state partitions per input split of the edges, capped by the
+    shuffle width and by four per core: a small graph then runs each round
+    in a few tasks, a large one over the whole cluster.
     """
     shuffle = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return max(1, min(shuffle, 4 * spark.sparkContext.defaultParallelism))
+    splits = edges.rdd.getNumPartitions()
+    return max(1, min(shuffle, 4 * spark.sparkContext.defaultParallelism, 2 * splits))
 
 
 @contextmanager
-def fixed_plans(spark):
-    """Run an iterative loop with adaptive execution off, restoring the setting after.
-
-    The loops below partition their state explicitly and run many small
-    rounds; re-planning every query stage of every round costs more than
-    adaptive execution can save there.
+def fixed_plans(spark, partitions: int):
+    """Run an iterative loop with fixed plans, restoring the settings after.
+
+    The loops below partition their state explicitly into ``partitions``
+    parts and run many small rounds: adaptive re-planning of every query
+    stage of every round costs more than it can save there, and every
+    shuffle inside the loop uses the same partition count as the state, so
+    joins with the state need no further exchange.
     """
-    key = "spark.sql.adaptive.enabled"
-    before = spark.conf.get(key)
-    spark.conf.set(key, "false")
+    settings = {"spark.sql.adaptive.enabled": "false", "spark.sql.shuffle.partitions": str(partitions)}
+    before = {k: spark.conf.get(k) for k in settings}
+    for k, v in settings.items():
+        spark.conf.set(k, v)
     try:
         yield
     finally:
-        spark.conf.set(key, before)
+        for k, v in before.items():
+            spark.conf.set(k, v)
 
 
 def _materialise(df: DataFrame, step: int) -> DataFrame:
@@ -258,7 +264,7 @@ def pagerank(
     from tessera.session import shared_root
 
     shared_root(spark)
-    n = loop_partitions(spark)
+    n = loop_partitions(spark, edges)
     e = valid_edges(edges).groupBy("src", "dst").agg(F.count(F.lit(1)).alias("w"))
     out = e.groupBy("src").agg(F.sum("w").alias("out"))
     weights = (
@@ -290,7 +296,7 @@ def pagerank(
         )
 
     done = 0
-    with fixed_plans(spark):
+    with fixed_plans(spark, n):
         while done < max_iter:
             todo = min(steps_per_round, max_iter - done)
             for i in range(todo):
@@ -320,7 +326,7 @@ def connected_components(vertices: DataFrame, edges: DataFrame, max_iter: int =
         e.select(F.least("src", "dst").alias("a"), F.greatest("src", "dst").alias("b")).distinct()
     )
     spark = vertices.sparkSession
-    n = loop_partitions(spark)
+    n = loop_partitions(spark, edges)
     adj = (
         und.select(F.col("a").alias("u"), F.col("b").alias("v"))
         .unionByName(und.select(F.col("b").alias("u"), F.col("a").alias("v")))
@@ -328,7 +334,7 @@ def connected_components(vertices: DataFrame, edges: DataFrame, max_iter: int =
         .persist()
     )
     labels = vertices.select("id", F.col("id").alias("component")).repartition(n, "id").persist()
-    with fixed_plans(spark):
+    with fixed_plans(spark, n):
         for step in range(1, max_iter + 1):
             best = (
                 adj.join(labels.withColumnRenamed("id", "u"), "u")

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -74,7 +75,8 @@ def read_batches(spark: SparkSession, out: str, schema: str) -> DataFrame:
     reader = spark.read.schema(f"{schema}, batch_id bigint")
     try:
         return reader.parquet(out)
-    except Exception:
+    except AnalysisException:
+        # No micro-batch had rows, so the folder was never created.
         return spark.createDataFrame([], f"{schema}, batch_id bigint")
 
 

@@ -62,8 +62,8 @@ def modulo_histogram(
 
 
 def _window_tokens(lines: DataFrame, ts: str, sep: str, delay: str) -> DataFrame:
-    rows = lines.where(F.col(value_col := "value").isNotNull()).withWatermark(ts, delay)
-    return explode_tokens(rows.select(ts, value_col), value_col, sep).select(ts, "word")
+    rows = lines.where(F.col("value").isNotNull()).withWatermark(ts, delay)
+    return explode_tokens(rows.select(ts, "value"), "value", sep).select(ts, "word")
 
 
 def window_word_counts(
