@@ -139,12 +139,20 @@ def top_items_per_year(
 def yearly_sales_summary(lines: DataFrame, orders: DataFrame, calendar: DataFrame) -> DataFrame:
     """The three yearly reports side by side, from one pass over the inputs.
 
-    Everything derives from one aggregate at the (year, order, item) grain;
-    both report branches read the same shuffle output, which Spark reuses
-    rather than recomputing.
+    Everything derives from one aggregate at the (year, order, item) grain,
+    which is checkpointed to the shared checkpoint folder: the inputs are
+    scanned and joined once, and the three report branches read the
+    (much smaller) checkpointed grain.
     """
+    from tessera.session import shared_root
+
+    shared_root(lines.sparkSession)
     sales = joined_sales(lines, orders, calendar)
-    grain = sales.groupBy("theyear", "ordernumber", "itemid").agg(F.sum("amount").alias("amount"))
+    grain = (
+        sales.groupBy("theyear", "ordernumber", "itemid")
+        .agg(F.sum("amount").alias("amount"))
+        .checkpoint(eager=True)
+    )
     per_year_order = grain.groupBy("theyear", "ordernumber").agg(F.sum("amount").alias("amount"))
     per_year_item = grain.groupBy("theyear", "itemid").agg(F.sum("amount").alias("revenue"))
     base = per_year_order.groupBy("theyear").agg(
