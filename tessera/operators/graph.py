@@ -302,7 +302,9 @@ def pagerank(
             for i in range(todo):
                 ranks = step(ranks, keep_old=(i == todo - 1))
                 done += 1
-            ranks = ranks.repartition(n, "id").checkpoint(eager=True)
+            # A step's output is already hash-partitioned by id (it ends in
+            # joins with ``ids``), and the checkpoint keeps that partitioning.
+            ranks = ranks.checkpoint(eager=True)
             delta = ranks.agg(F.max(F.abs(F.col("rank") - F.col("old")))).first()[0]
             if delta is None or delta <= tol:
                 break
