@@ -128,8 +128,10 @@ def batch_folders(lines: DataFrame, out: str, checkpoint: str, prefix: str, suff
         ).alias("folder"),
         "value",
     )
+    # One writer per folder: shuffle each slot's lines to one task, so a
+    # folder gets one file per micro-batch rather than one per task.
     q = (
-        named.writeStream.format("text").outputMode("append").partitionBy("folder")
+        named.repartition("folder").writeStream.format("text").outputMode("append").partitionBy("folder")
         .option("checkpointLocation", checkpoint).option("path", out)
         .trigger(availableNow=True).start()
     )
