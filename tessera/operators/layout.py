@@ -97,21 +97,21 @@ def partition_profile(df: DataFrame, n: int, key: str) -> DataFrame:
     )
 
 
-def running_sum_before(
+def running_sums_before(
     df: DataFrame,
     by: str,
     order: list[str],
-    value: Column,
-    out: str,
+    values: dict[str, Column],
     num_partitions: int | None = None,
 ) -> DataFrame:
-    """Add ``out``: the sum of ``value`` over the rows of the same ``by`` before this one.
+    """Add, for each ``values`` entry, the sum over the rows of the same ``by`` before this one.
 
-    A prefix sum that no large group can funnel into one task: rows are
+    Prefix sums that no large group can funnel into one task: rows are
     range-partitioned on (by, order) and checkpointed, summed within each
     (partition, group) slice, and shifted by the totals of the same group
     in earlier partitions.  The shift table has at most one row per
-    (partition, group) slice.
+    (partition, group) slice.  ``order`` columns sort ascending, nulls
+    first; rows equal in (by, order) may come in any order.
     """
     spark: SparkSession = df.sparkSession
     n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
@@ -119,17 +119,36 @@ def running_sum_before(
 
     shared_root(spark)
     keys = [F.col(by), *[F.col(c) for c in order]]
+    tmp = {name: f"__v_{name}" for name in values}
     placed = (
-        df.withColumn("__val", value)
+        df.select("*", *[F.coalesce(v, F.lit(0)).alias(tmp[k]) for k, v in values.items()])
         .repartitionByRange(n, *keys)
         .withColumn("__pid", F.spark_partition_id())
         .checkpoint(eager=True)
     )
     local_w = Window.partitionBy("__pid", by).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
-    local = placed.withColumn("__local", F.coalesce(F.sum("__val").over(local_w), F.lit(0)))
-    slices = placed.groupBy("__pid", by).agg(F.sum("__val").alias("__t"))
+    local = placed.select(
+        "*", *[F.coalesce(F.sum(t).over(local_w), F.lit(0)).alias(f"__l_{k}") for k, t in tmp.items()]
+    )
+    slices = placed.groupBy("__pid", by).agg(*[F.sum(t).alias(f"__t_{k}") for k, t in tmp.items()])
     shift_w = Window.partitionBy(by).orderBy("__pid").rowsBetween(Window.unboundedPreceding, -1)
-    shifts = slices.select("__pid", by, F.coalesce(F.sum("__t").over(shift_w), F.lit(0)).alias("__shift"))
-    return join_null_safe(local, shifts, ["__pid", by]).withColumn(
-        out, F.col("__shift") + F.col("__local")
-    ).drop("__val", "__pid", "__local", "__shift")
+    shifts = slices.select(
+        "__pid", by, *[F.coalesce(F.sum(f"__t_{k}").over(shift_w), F.lit(0)).alias(f"__s_{k}") for k in tmp]
+    )
+    out = join_null_safe(local, shifts, ["__pid", by])
+    for k in tmp:
+        out = out.withColumn(k, F.col(f"__s_{k}") + F.col(f"__l_{k}"))
+    drop = ["__pid", *tmp.values(), *[f"__l_{k}" for k in tmp], *[f"__s_{k}" for k in tmp]]
+    return out.drop(*drop)
+
+
+def running_sum_before(
+    df: DataFrame,
+    by: str,
+    order: list[str],
+    value: Column,
+    out: str,
+    num_partitions: int | None = None,
+) -> DataFrame:
+    """Add ``out``: the sum of ``value`` over the rows of the same ``by`` before this one."""
+    return running_sums_before(df, by, order, {out: value}, num_partitions)

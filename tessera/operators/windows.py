@@ -1,49 +1,64 @@
 """Ranking and running aggregates within groups, without a hot window.
 
 Scores are first aggregated to one row per (group, distinct score); rank,
-dense rank and running aggregates with ties are windows over those distinct
-scores, whose number per group is bounded by the score scale, not by the
-group's size.  Results are joined back to the rows.  Orders that must tell
-every row apart (row numbers, previous and next rows) use a global dense
-index instead, which range-partitions the rows so that a large group is
-spread over many tasks.
+dense rank and running aggregates with ties are prefix sums over those
+distinct scores, computed with range partitioning, and joined back to the
+rows.  Orders that must tell every row apart (row numbers, previous and
+next rows) use a global dense index, which range-partitions the rows as
+well.  Either way a large group is spread over many tasks.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tessera.operators.layout import dense_index, join_null_safe
+from tessera.operators.layout import dense_index, join_null_safe, running_sums_before
 
 
 def score_steps(df: DataFrame, by: str, score: str) -> DataFrame:
     """Per (group, distinct score, null included): rank, dense rank and running stats.
 
     Order is score descending with nulls last; every statistic covers the
-    rows sorting before or tied with the score.
+    rows sorting before or tied with the score.  The distinct scores are
+    prefix-summed with range partitioning, so neither a large group nor a
+    group with very many distinct scores lands in one task.
     """
     per = df.groupBy(by, score).agg(
         F.count(F.lit(1)).alias("__rows"),
         F.count(score).alias("__nn"),
         F.sum(score).alias("__sum"),
+    ).select(
+        "*",
+        F.col(score).isNull().alias("__is_null"),
+        (-F.col(score)).alias("__neg"),
     )
-    order = F.col(score).desc_nulls_last()
-    before = Window.partitionBy(by).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
-    upto = Window.partitionBy(by).orderBy(order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    run_count = F.sum("__nn").over(upto)
-    run_sum = F.sum("__sum").over(upto)
-    return per.select(
+    sums = running_sums_before(
+        per,
+        by,
+        ["__is_null", "__neg"],
+        {
+            "__rows_before": F.col("__rows"),
+            "__distinct_before": F.when(F.col(score).isNotNull(), F.lit(1)).otherwise(F.lit(0)),
+            "__nn_before": F.col("__nn"),
+            "__sum_before": F.col("__sum"),
+        },
+    )
+    # Per group: the extremes of the non-null scores, one row per group.
+    extremes = df.groupBy(by).agg(F.max(score).alias("__max"), F.min(score).alias("__min"))
+    steps = join_null_safe(sums, extremes, [by])
+    run_count = F.col("__nn_before") + F.col("__nn")
+    run_sum = F.col("__sum_before") + F.coalesce(F.col("__sum"), F.lit(0.0))
+    return steps.select(
         by,
         score,
-        (F.coalesce(F.sum("__rows").over(before), F.lit(0)) + 1).cast("int").alias("rank"),
-        (F.coalesce(F.sum(F.when(F.col(score).isNotNull(), 1).otherwise(0)).over(before), F.lit(0)) + 1)
-        .cast("int").alias("dense_rank"),
+        (F.col("__rows_before") + 1).cast("int").alias("rank"),
+        (F.col("__distinct_before") + 1).cast("int").alias("dense_rank"),
         run_count.cast("bigint").alias("run_count"),
-        F.when(run_count > 0, run_sum).alias("run_sum"),
-        F.when(run_count > 0, run_sum / run_count).alias("run_avg"),
-        F.max(score).over(upto).alias("run_max"),
-        F.min(score).over(upto).alias("run_min"),
+        F.when(run_count > 0, run_sum.cast("double")).alias("run_sum"),
+        F.when(run_count > 0, run_sum.cast("double") / run_count).alias("run_avg"),
+        F.when(run_count > 0, F.col("__max")).alias("run_max"),
+        F.when(run_count > 0, F.coalesce(F.col(score), F.col("__min"))).alias("run_min"),
     )
 
 

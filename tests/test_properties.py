@@ -76,3 +76,24 @@ def test_dense_index_is_a_permutation_in_order(spark, rows, parts):
     ordered = [(r["a"], r["b"]) for r in sorted(out, key=lambda r: r["idx"])]
     assert ordered == sorted(rows, key=lambda t: (t[0] is not None, t[0] or "", t[1]))
     assert Counter(ordered) == Counter(rows)
+
+
+@FAST
+@given(st.lists(st.tuples(st.sampled_from([1, 2, None]), st.one_of(st.none(), st.floats(0, 10, width=16))),
+                min_size=1, max_size=30))
+def test_score_steps_match_brute_force(spark, rows):
+    from tessera.operators.windows import with_score_steps
+
+    data = [(i, c, s) for i, (c, s) in enumerate(rows)]
+    df = spark.createDataFrame(data, "id bigint, c int, s double").repartition(3)
+    got = {r["id"]: (r["rank"], r["dense_rank"], r["run_count"]) for r in
+           with_score_steps(df, "c", "s", ["rank", "dense_rank", "run_count"]).collect()}
+    for i, c, s in data:
+        group = [x for _, cc, x in data if cc == c]
+        nonnull = [x for x in group if x is not None]
+        if s is None:
+            want = (1 + len(nonnull), 1 + len(set(nonnull)), len(nonnull))
+        else:
+            want = (1 + sum(1 for x in nonnull if x > s), 1 + len({x for x in nonnull if x > s}),
+                    sum(1 for x in nonnull if x >= s))
+        assert got[i] == want, (i, c, s)
