@@ -1,6 +1,7 @@
 """Text and message-log jobs against SQL statements and exact recounts."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from tessera.functions.text import jvm_split
 from tessera.plans import logs, text
@@ -78,3 +79,34 @@ def test_byte_offsets_example(spark):
 
     df = spark.createDataFrame([("f", 0, "é a"), ("f", 1, "bb"), ("g", 0, "")], "path string, line_no bigint, value string")
     assert rows_of(line_byte_offsets(df)) == [("f", 0, 0, "é a"), ("f", 1, 5, "bb"), ("g", 0, 0, "")]
+
+
+def test_reconcile_and_commit_rules(spark):
+    import datetime as dt
+
+    from tessera.operators import offsets
+
+    t = dt.datetime(2026, 5, 3, 12, 0, 0)
+    log = spark.createDataFrame(
+        [("t", p, o) for p in range(4) for o in range(10, 20)], "topic string, partition int, offset bigint"
+    )
+    marks = spark.createDataFrame(
+        [
+            ("g", "t", 0, 5, t),            # below the earliest retained offset
+            ("g", "t", 1, 15, t),           # inside the retained range
+            ("g", "t", 1, 12, t - dt.timedelta(hours=1)),  # older save
+            ("g", "t", 2, 13, t),           # tie on saved_at: the larger offset wins
+            ("g", "t", 2, 17, t),
+            ("g", "gone", 0, 99, t),        # topic absent from the log
+            ("h", "t", 3, 11, t),           # another group
+        ],
+        "group_id string, topic string, partition int, offset bigint, saved_at timestamp",
+    )
+    got = rows_of(offsets.reconcile(log, marks, "g"))
+    assert got == [("t", 0, 10), ("t", 1, 15), ("t", 2, 17), ("t", 3, 20)]
+    ends = offsets.log_ranges(log).select("topic", "partition", F.col("latest").alias("offset"))
+    once = offsets.commit(marks, ends, "g")
+    twice = offsets.commit(once.withColumn("saved_at", F.current_timestamp()), ends, "g")
+    assert rows_of(once) == rows_of(twice)
+    assert ("g", "gone", 0, 99) in rows_of(once) and ("h", "t", 3, 11) in rows_of(once)
+
