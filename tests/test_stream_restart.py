@@ -158,3 +158,12 @@ def test_watched_text_folder_reads_each_file_once(spark):
     got = wordcount.file_batch_word_counts(spark, folder, out, ck)
     assert rows_of(got) == sorted([("1000.txt", "a", 2), ("1000.txt", "b", 1), ("1000.txt", "", 2),
                                    ("1000.txt", "é", 2), ("2000.txt", "a", 1), ("2000.txt", "b", 2)], key=repr)
+
+
+def test_starting_offsets_json_names_every_partition(spark):
+    import json
+
+    resume = spark.createDataFrame([("orders.in", 0, 15), ("orders.in", 2, 7), ("other", 1, 3)],
+                                   "topic string, partition int, offset bigint")
+    spec = json.loads(relay.starting_offsets_json(resume))
+    assert spec == {"orders.in": {"0": 15, "2": 7}, "other": {"1": 3}}
