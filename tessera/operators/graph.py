@@ -17,8 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from tessera.functions.text import affix
-
-CHECKPOINT_EVERY = 8
+from tessera.session import stored
 
 
 def valid_edges(edges: DataFrame) -> DataFrame:
@@ -232,13 +231,6 @@ def fixed_plans(spark, partitions: int):
             spark.conf.set(k, v)
 
 
-def _materialise(df: DataFrame, step: int) -> DataFrame:
-    """Persist an iteration's state; every few steps also checkpoint it reliably."""
-    if step % CHECKPOINT_EVERY == 0:
-        return df.checkpoint(eager=True)
-    return df.persist()
-
-
 def pagerank(
     vertices: DataFrame,
     edges: DataFrame,
@@ -313,49 +305,56 @@ def pagerank(
     return ranks.select("id", "rank")
 
 
-def connected_components(vertices: DataFrame, edges: DataFrame, max_iter: int = 1000) -> DataFrame:
-    """Weakly connected components, labelled by their smallest vertex id.
+def connected_components(vertices: DataFrame, edges: DataFrame) -> DataFrame:
+    """Weakly connected components, labelled by their smallest vertex id."""
+    found = component_labels(valid_edges(edges).select("src", "dst"))
+    return vertices.select("id").join(found, "id", "left").select(
+        "id", F.coalesce("component", "id").alias("component")
+    )
 
-    Min-label propagation over the undirected edge set: each round every
-    vertex takes the smallest label among itself and its neighbours; it
-    stops when a round changes nothing (rounds = component diameter).
-    """
-    from tessera.session import shared_root
 
-    shared_root(vertices.sparkSession)
-    e = valid_edges(edges).where(F.col("src") != F.col("dst"))
-    und = (
-        e.select(F.least("src", "dst").alias("a"), F.greatest("src", "dst").alias("b")).distinct()
-    )
-    spark = vertices.sparkSession
-    n = loop_partitions(spark, edges)
-    adj = (
-        und.select(F.col("a").alias("u"), F.col("b").alias("v"))
-        .unionByName(und.select(F.col("b").alias("u"), F.col("a").alias("v")))
-        .repartition(n, "u")
-        .persist()
+def component_labels(pairs: DataFrame) -> DataFrame:
+    """The smallest id reachable from every id that occurs in ``pairs`` (two columns of ids).
+
+    Returns (id, component) for ids with a partner other than themselves.
+    Every pass points each vertex's larger neighbours, then its smaller
+    ones, at the smallest vertex around it.  The links turn into stars
+    around the smallest ids after about as many passes as the logarithm of
+    the longest path, and the loop ends only when a pass changes nothing.
+    Minima are taken before the shuffle and no neighbour list is built, so a
+    hub's links stay spread over tasks.
+    """
+    a, b = pairs.columns
+    spark = pairs.sparkSession
+    links = stored(
+        pairs.where(F.col(a) != F.col(b))
+        .select(F.greatest(a, b).alias("v"), F.least(a, b).alias("low"))
+        .distinct(),
+        "links",
     )
-    labels = vertices.select("id", F.col("id").alias("component")).repartition(n, "id").persist()
-    with fixed_plans(spark, n):
-        for step in range(1, max_iter + 1):
-            best = (
-                adj.join(labels.withColumnRenamed("id", "u"), "u")
-                .groupBy(F.col("v").alias("id"))
-                .agg(F.min("component").alias("m"))
+    before = None
+    while True:
+        state = links.agg(F.count("v"), F.bit_xor(F.xxhash64("v", "low"))).first()
+        if state == before:
+            return links.select(F.col("v").alias("id"), F.col("low").alias("component")).unionByName(
+                links.select(F.col("low").alias("id"), F.col("low").alias("component")).distinct()
             )
-            new = labels.join(best, "id", "left").select(
-                "id",
-                F.least("component", F.coalesce("m", "component")).alias("component"),
-                (F.coalesce("m", "component") < F.col("component")).alias("changed"),
-            )
-            new = _materialise(new, step)
-            changed = new.where("changed").limit(1).count()
-            labels.unpersist()
-            labels = new.drop("changed")
-            if changed == 0:
-                break
-    adj.unpersist()
-    return labels
+        before = state
+        both = links.unionByName(links.select(F.col("low").alias("v"), F.col("v").alias("low")))
+        least = both.groupBy("v").agg(F.min(F.least("v", "low")).alias("m"))
+        upper = stored(
+            both.join(least, "v").where("low > v").select(F.col("low").alias("v"), F.col("m").alias("low")).distinct(),
+            "links",
+        )
+        least = upper.groupBy("v").agg(F.min("low").alias("m"))
+        links = stored(
+            upper.join(least, "v")
+            .where("low > m")
+            .select(F.col("low").alias("v"), F.col("m").alias("low"))
+            .unionByName(least.select("v", F.col("m").alias("low")))
+            .distinct(),
+            "links",
+        )
 
 
 def triangle_count(vertices: DataFrame, edges: DataFrame) -> DataFrame:

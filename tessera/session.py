@@ -12,7 +12,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def build_session(
@@ -72,6 +72,32 @@ def work_dir(spark: SparkSession, name: str) -> str:
     return path
 
 
+#: Tables written by :func:`stored` in this process.
+_STORED: list[str] = []
+
+
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` as a new Parquet table under :func:`shared_root` and read it back.
+
+    Its rows are then computed once, however often they are used; the plan
+    starts anew from the files, and a lost executor costs only the running
+    stage.  :func:`drop_stored` removes the tables when their readers are done.
+    """
+    spark = df.sparkSession
+    path = f"{shared_root(spark).rstrip('/')}/{name}-{uuid.uuid4().hex[:12]}"
+    df.write.parquet(path)
+    _STORED.append(path)
+    return spark.read.schema(df.schema).parquet(path)
+
+
+def drop_stored(spark: SparkSession, since: int = 0) -> None:
+    """Delete the tables that :func:`stored` wrote in this process, but for the first ``since``."""
+    jvm, conf = spark.sparkContext._jvm, spark.sparkContext._jsc.hadoopConfiguration()
+    while len(_STORED) > since:
+        path = jvm.org.apache.hadoop.fs.Path(_STORED.pop())
+        path.getFileSystem(conf).delete(path, True)
+
+
 _SHIPPED: set[str] = set()
 
 
