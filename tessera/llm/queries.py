@@ -7,7 +7,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.llm import near_dedup, packing, token_files, token_rollup
+from tessera.llm import decontaminate, near_dedup, packing, quality_rules, token_files, token_rollup
 from tessera.llm.tokens import VOCABULARY, default_tokenizer
 from tessera.session import shared_root
 
@@ -20,6 +20,21 @@ def _new_folder(spark: SparkSession, name: str) -> str:
     return f"{shared_root(spark).rstrip('/')}/{name}-{uuid.uuid4().hex[:12]}"
 
 
+def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Text counts of every document and whether the quality rules keep it."""
+    docs = _table(spark, data_dir, "documents").select("doc_id", "text")
+    judged, report = quality_rules.judge(docs, quality_rules.rules_from_labels(docs, _table(spark, data_dir, "labels")))
+    columns = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept", "rule"]
+    return judged.select("doc_id", *(F.col(report)[c].alias(c) for c in columns))
+
+
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Benchmark passages that occur in documents, also with some words replaced."""
+    return decontaminate.benchmark_overlaps(
+        _table(spark, data_dir, "documents"), _table(spark, data_dir, "benchmark")
+    )
+
+
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which documents are near copies of each other, and which one of each group stays."""
     return near_dedup.near_duplicates(_table(spark, data_dir, "documents"))
