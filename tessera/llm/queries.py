@@ -7,7 +7,16 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.llm import decontaminate, near_dedup, packing, quality_rules, token_files, token_rollup
+from tessera.llm import (
+    decontaminate,
+    license_scan,
+    near_dedup,
+    packing,
+    quality_rules,
+    repeated_passages,
+    token_files,
+    token_rollup,
+)
 from tessera.llm.tokens import VOCABULARY, default_tokenizer
 from tessera.session import shared_root
 
@@ -65,3 +74,13 @@ def token_totals(spark: SparkSession, data_dir: str) -> DataFrame:
         totals = token_rollup.signed_totals(changes, tokenizer, VOCABULARY.removesuffix(".json"))
         token_rollup.commit_batch(store, batch, totals)
     return token_rollup.current_totals(spark, store)
+
+
+def license_findings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """License phrases and statements in every document."""
+    return license_scan.scan_licenses(_table(spark, data_dir, "documents"))
+
+
+def shared_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Passages that several documents have in common, and where each stands first."""
+    return repeated_passages.repeated_passages(_table(spark, data_dir, "documents"))
