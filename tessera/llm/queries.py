@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,11 +10,13 @@ from pyspark.sql import functions as F
 
 from tessera.llm import (
     decontaminate,
+    lattice_score,
     license_scan,
     near_dedup,
     packing,
     quality_rules,
     repeated_passages,
+    secret_scan,
     token_files,
     token_rollup,
 )
@@ -84,3 +87,17 @@ def license_findings(spark: SparkSession, data_dir: str) -> DataFrame:
 def shared_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Passages that several documents have in common, and where each stands first."""
     return repeated_passages.repeated_passages(_table(spark, data_dir, "documents"))
+
+
+def text_likelihoods(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Log probability of every document; a seventh of them, by a checksum of their ids, is held out from training."""
+    docs = _table(spark, data_dir, "documents")
+    vocabulary = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    return lattice_score.score_texts(docs, "crc32(cast(doc_id AS string)) % 7 = 2", vocabulary)
+
+
+def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Credentials in documents, by a forest trained on the findings whose form settles what they are."""
+    docs, tokenizer = _table(spark, data_dir, "documents"), default_tokenizer()
+    forest = secret_scan.train_forest(secret_scan.findings_by_form(docs, tokenizer))
+    return secret_scan.find_secrets(docs, forest, tokenizer)
