@@ -4,7 +4,9 @@ A text is a sequence of pieces and one end.  Pieces never span white space, so
 the sum over all its segmentations is a product over its words, and each
 distinct word of the corpus is summed once, by a forward recursion in log space.
 The pieces come from an existing vocabulary; their probabilities are fitted to
-the corpus's word counts by expectation maximisation.
+the corpus's distinct words by expectation maximisation.  A word that training
+texts have is also a piece of its own, by its discounted count; what the
+discounts leave over is what the other segmentations share.
 
 Texts are gathered in blocks.  A block sends one row per distinct word, with the
 documents that have it; the rows meet the word's corpus count and score, and
@@ -32,6 +34,9 @@ GATHERED_BYTES = 16 << 20
 ROUNDS = 2
 PRIOR = 0.01
 
+#: Taken off the count of every word of the training texts.
+DISCOUNT = 0.75
+
 _POSTING = np.dtype([("doc", "<u2"), ("n", "<u4")])
 
 #: The end of a text, among words.
@@ -193,20 +198,19 @@ def word_postings(docs: DataFrame) -> DataFrame:
 
 
 def fit_vocabulary(words: DataFrame, pieces: list[bytes], log_p: np.ndarray, rounds: int = ROUNDS) -> np.ndarray:
-    """Fit the pieces' log probabilities to word counts (columns word and n_training)."""
+    """Fit the pieces' log probabilities to the words with a training count, each taken once."""
     schema = "piece int, uses double"
     for _ in range(rounds):
 
         def run(batches, log_p=log_p):
             vocabulary, uses = Vocabulary(pieces, log_p), np.zeros(len(log_p))
             for batch in batches:
-                counts = batch.column(1).to_numpy().astype(float)
-                vocabulary.score([w.encode() for w in batch.column(0).to_pylist()], uses, counts)
+                vocabulary.score([w.encode() for w in batch.column(0).to_pylist()], uses, np.ones(batch.num_rows))
             used = np.flatnonzero(uses)
             yield pa.RecordBatch.from_arrays([pa.array(used, pa.int32()), pa.array(uses[used])], ["piece", "uses"])
 
         found = (
-            words.where("n_training > 0").select("word", "n_training").mapInArrow(run, schema)
+            words.where("n_training > 0").select("word").mapInArrow(run, schema)
             .groupBy("piece").agg(F.sum("uses").alias("uses")).collect()  # one row per piece at most
         )
         uses = np.full(len(log_p), PRIOR)
@@ -233,12 +237,16 @@ def score_texts(docs: DataFrame, held_out: str, vocabulary: str, id: str = "doc_
     total, distinct = words.agg(F.coalesce(F.sum("n_training"), F.lit(0)), F.count_if(F.col("n_training") > 0)).first()
     pieces, start = read_vocabulary(vocabulary)
     log_p = fit_vocabulary(words, pieces, start)
+    left_over = DISCOUNT * distinct / total if total else 1.0
 
     def add_scores(batches):
         fitted = Vocabulary(pieces, log_p)
         for batch in batches:
-            scores = fitted.score([w.encode() for w in batch.column(0).to_pylist()]) / np.log(10)
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(scores)], ["word", "n_training", "score"])
+            in_pieces = fitted.score([w.encode() for w in batch.column(0).to_pylist()]) + np.log(left_over)
+            with np.errstate(divide="ignore"):
+                whole = np.log(np.maximum(batch.column(1).to_numpy() - DISCOUNT, 0) / max(total, 1))
+            scores = pa.array(np.logaddexp(whole, in_pieces) / np.log(10))
+            yield pa.RecordBatch.from_arrays([*batch.columns, scores], ["word", "n_training", "score"])
 
     scored = words.mapInArrow(add_scores, "word string, n_training long, score double")
     rows = postings.select("block", "word", "postings", "docs").join(scored, "word").drop("word")
