@@ -192,8 +192,8 @@ def most_followed(vertices: DataFrame, edges: DataFrame, n: int = 10) -> DataFra
     from pyspark.sql import Window
 
     top = in_degrees(edges).orderBy(F.col("degree").desc(), F.col("id").asc()).limit(n)
-    # The n-row side is broadcast: its size is bounded by n.
-    named = vertices.select("id", "name").join(F.broadcast(top), "id", "right")
+    # The n-row side is broadcast: its size is bounded by n, and every endpoint has a vertex.
+    named = vertices.select("id", "name").join(F.broadcast(top), "id")
     w = Window.orderBy(F.col("degree").desc(), F.col("id").asc())
     return named.select(F.row_number().over(w).cast("int").alias("position"), "id", "name", "degree")
 
@@ -300,6 +300,8 @@ def pagerank(
             delta = ranks.agg(F.max(F.abs(F.col("rank") - F.col("old")))).first()[0]
             if delta is None or delta <= tol:
                 break
+        else:
+            raise RuntimeError(f"ranks still move by more than {tol} after {max_iter} steps")
     weights.unpersist()
     ids.unpersist()
     return ranks.select("id", "rank")

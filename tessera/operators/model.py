@@ -10,7 +10,8 @@ from __future__ import annotations
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import VectorAssembler
-from pyspark.sql import DataFrame, Window
+from pyspark.ml.evaluation import BinaryClassificationEvaluator
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tessera.operators.graph import in_degrees, out_degrees, valid_edges
@@ -48,28 +49,12 @@ def edge_features(vertices: DataFrame, edges: DataFrame) -> DataFrame:
     )
 
 
-def binary_auc(scored: DataFrame, score: str, label: str, digits: int = 6) -> float:
-    """Area under the ROC curve (Mann-Whitney form, ties counted half).
-
-    Scores are grouped to ``digits`` decimals, so the final cumulative pass
-    runs over at most 10**digits distinct values whatever the row count.
-    """
-    per = scored.groupBy(F.round(score, digits).alias("s")).agg(
-        F.sum(F.when(F.col(label) == 1, 1).otherwise(0)).alias("pos"),
-        F.sum(F.when(F.col(label) == 0, 1).otherwise(0)).alias("neg"),
-    )
-    # Window over distinct rounded scores, bounded by 10**digits rows.
-    below = Window.orderBy("s").rowsBetween(Window.unboundedPreceding, -1)
-    parts = per.select(
-        "pos", "neg", F.coalesce(F.sum("neg").over(below), F.lit(0)).alias("neg_below")
-    ).agg(
-        F.sum(F.col("pos") * F.col("neg_below") + 0.5 * F.col("pos") * F.col("neg")).alias("u"),
-        F.sum("pos").alias("p"),
-        F.sum("neg").alias("n"),
-    ).first()
-    if not parts["p"] or not parts["n"]:
+def binary_auc(scored: DataFrame, score: str, label: str) -> float:
+    """Area under the ROC curve over all distinct scores; not a number if a label is missing altogether."""
+    labelled = scored.where(F.col(label).isNotNull())
+    if labelled.select(label).distinct().count() < 2:
         return float("nan")
-    return float(parts["u"]) / (float(parts["p"]) * float(parts["n"]))
+    return BinaryClassificationEvaluator(rawPredictionCol=score, labelCol=label, numBins=0).evaluate(labelled)
 
 
 def split_flag(train_share: int = 80):

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from tessera.functions.text import explode_tokens
 from tessera.operators.layout import running_sum_before
-from tessera.session import ship_package
+from tessera.session import ship_package, stored
 
 
 def word_count(lines: DataFrame, value: str = "value", sep: str = "\t") -> DataFrame:
@@ -95,7 +95,8 @@ def frequent_tokens(
         out = pd.DataFrame({"word": counters.index.astype(object), "est": counters.to_numpy(), "n": 0})
         yield pd.concat([out, pd.DataFrame({"word": [None], "est": [0], "n": [total]})], ignore_index=True)
 
-    summaries = tokens.mapInPandas(summarise, "word string, est bigint, n bigint")
+    # Stored, as the total and the candidates both come from the small summaries.
+    summaries = stored(tokens.mapInPandas(summarise, "word string, est bigint, n bigint"), "token-summaries")
     merged = summaries.groupBy("word").agg(F.sum("est").alias("est_count"), F.sum("n").alias("n"))
     total = merged.where(F.col("word").isNull()).select(F.col("n").alias("__total"), F.lit(1).alias("__one"))
     cands = merged.where(F.col("word").isNotNull()).withColumn("__one", F.lit(1))

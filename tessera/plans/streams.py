@@ -65,7 +65,7 @@ CUSTOM_SOURCE_WORD_COUNT_SQL = STREAM_BATCH_WORD_COUNT_SQL
 def stream_tumbling_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """Word counts in 5-second windows of arrival time."""
     out, ck = _dirs(spark, "stream_tumbling_count")
-    return wordcount.window_word_counts(_feed(spark, data_dir), out, ck, "arrived_at", "5 seconds")
+    return wordcount.window_word_counts(_feed(spark, data_dir), out, ck, "arrived_at", 5)
 
 
 STREAM_TUMBLING_COUNT_SQL = f"""
@@ -78,9 +78,7 @@ FROM ({_FEED_TOKENS}) t GROUP BY 1, 2, 3
 def stream_sliding_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """Word counts in 15-second windows sliding every 5 seconds."""
     out, ck = _dirs(spark, "stream_sliding_count")
-    return wordcount.window_word_counts(
-        _feed(spark, data_dir), out, ck, "arrived_at", "15 seconds", "5 seconds"
-    )
+    return wordcount.window_word_counts(_feed(spark, data_dir), out, ck, "arrived_at", 15, 5)
 
 
 STREAM_SLIDING_COUNT_SQL = f"""
@@ -95,7 +93,7 @@ FROM w GROUP BY 1, 2, 3
 def stream_sliding_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sliding 15-second word counts maintained from 5-second panes."""
     out, ck = _dirs(spark, "stream_sliding_incremental")
-    return wordcount.sliding_from_panes(_feed(spark, data_dir), out, ck, "arrived_at", 15, 5)
+    return wordcount.window_word_counts(_feed(spark, data_dir), out, ck, "arrived_at", 15, 5)
 
 
 STREAM_SLIDING_INCREMENTAL_SQL = STREAM_SLIDING_COUNT_SQL
@@ -149,8 +147,8 @@ def stream_event_time_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     and windows older than the watermark leave the state store.
     """
     out, ck = _dirs(spark, "stream_event_time_counts")
-    return wordcount.window_word_counts(
-        _feed(spark, data_dir), out, ck, "sent_at", "15 seconds", None, "2 minutes"
+    return wordcount.punctual_word_counts(
+        _feed(spark, data_dir), out, ck, "sent_at", "15 seconds", "2 minutes"
     )
 
 
@@ -158,7 +156,7 @@ def stream_dedup_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
     """The message log with each (topic, partition, offset) passed once."""
     out, ck = _dirs(spark, "stream_dedup_deliveries")
     log = read_table_stream(spark, data_dir, "message_log")
-    return state.dedup_positions(log, out, ck, ["topic", "partition", "offset"], "ts", "1 hour")
+    return state.dedup_positions(log, out, ck, ["topic", "partition", "offset"])
 
 
 STREAM_DEDUP_DELIVERIES_SQL = "SELECT DISTINCT * FROM message_log"

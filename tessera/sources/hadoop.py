@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 
 def sink_key_value_text(df: DataFrame, path: str, key: str, value: str, partition_by: list[str] | None = None) -> None:
@@ -21,14 +22,20 @@ def sink_key_value_text(df: DataFrame, path: str, key: str, value: str, partitio
 
 
 def sink_sequence(df: DataFrame, path: str, key: str, value: str) -> None:
-    """Save (key, value) as a SequenceFile (keys and values as Hadoop writables)."""
-    df.select(key, value).rdd.map(tuple).saveAsSequenceFile(path)
+    """Save (key, value) as a SequenceFile of texts.
+
+    The writer takes each file's types from its first record, which fails
+    once small and large whole numbers meet; text holds any key.
+    """
+    df.select(F.col(key).cast("string"), F.col(value).cast("string")).rdd.map(tuple).saveAsSequenceFile(path)
 
 
 def scan_sequence(spark: SparkSession, path: str, schema: str = "key bigint, value string") -> DataFrame:
     """Load a SequenceFile folder as a typed (key, value) DataFrame."""
-    rdd = spark.sparkContext.sequenceFile(path)
-    return spark.createDataFrame(rdd, schema)
+    texts = spark.createDataFrame(spark.sparkContext.sequenceFile(path), "key string, value string")
+    return texts.select(
+        *(F.col(old).cast(f.dataType).alias(f.name) for old, f in zip(texts.columns, StructType.fromDDL(schema)))
+    )
 
 
 def scan_hadoop_text(spark: SparkSession, path: str) -> DataFrame:

@@ -16,6 +16,7 @@ from __future__ import annotations
 
 import json
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -116,11 +117,25 @@ def resumable_relay(
     group's exclusive end offsets merged in.  All three are folders named by
     batch id and written with overwrite, so a retried micro-batch replaces
     its own output; the checkpoint decides where a restart resumes.
+
+    The start positions of the first run are kept under ``out`` and hold for
+    all later runs, as "latest" would otherwise move past records that came
+    while the relay was down.  A partition that is new to the log later on
+    is relayed from its first record.
     """
     spark = log.sparkSession
-    starts = resume.select("topic", "partition", F.col("offset").alias("__start"))
+    try:
+        starts = spark.read.parquet(f"{out}/starts")
+    except AnalysisException:
+        resume.select("topic", "partition", F.col("offset").alias("__start")).write.parquet(f"{out}/starts")
+        starts = spark.read.parquet(f"{out}/starts")
+    topics = starts.select("topic").distinct()
     # Bounded side: one row per log partition.
-    kept = log.join(F.broadcast(starts), ["topic", "partition"]).where(F.col("offset") >= F.col("__start"))
+    kept = (
+        log.join(F.broadcast(topics), "topic")
+        .join(F.broadcast(starts), ["topic", "partition"], "left")
+        .where(F.col("offset") >= F.coalesce("__start", F.lit(0)))
+    )
     kept = kept.select("key", "value", "topic", "partition", "offset")
 
     def each(batch: DataFrame, batch_id: int) -> None:

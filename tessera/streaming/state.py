@@ -90,23 +90,28 @@ def running_per_occurrence(
     return spark.read.schema(OCCURRENCE_SCHEMA).parquet(out)
 
 
-def dedup_positions(
-    log: DataFrame, out: str, checkpoint: str, keys: list[str], ts: str = "ts", delay: str = "1 hour"
-) -> DataFrame:
+STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+DISK_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
+def dedup_positions(log: DataFrame, out: str, checkpoint: str, keys: list[str]) -> DataFrame:
     """Pass each log position once: later deliveries of a seen position are dropped.
 
-    Seen positions stay in the state store until the event-time watermark
-    (``delay`` behind the newest ``ts``) passes them, which bounds the state;
-    redeliveries repeat the whole record, ``ts`` included.
+    Every position stays known, so a first delivery passes however late it
+    comes.  The positions are kept on disk, in the checkpoint's state store.
     """
     spark = log.sparkSession
-    deduped = log.withWatermark(ts, delay).dropDuplicates([*keys, ts])
-    q = (
-        deduped.writeStream.format("parquet").outputMode("append")
-        .option("checkpointLocation", checkpoint).option("path", out)
-        .trigger(availableNow=True).start()
-    )
-    q.awaitTermination()
+    before = spark.conf.get(STATE_STORE)
+    spark.conf.set(STATE_STORE, DISK_STORE)
+    try:
+        q = (
+            log.dropDuplicates(keys).writeStream.format("parquet").outputMode("append")
+            .option("checkpointLocation", checkpoint).option("path", out)
+            .trigger(availableNow=True).start()
+        )
+        q.awaitTermination()
+    finally:
+        spark.conf.set(STATE_STORE, before)
     return spark.read.schema(log.schema).parquet(out)
 
 

@@ -3,11 +3,8 @@
 A line's arrival batch is the 5-second slot of its arrival time.  Per-batch
 counts are stateless: every micro-batch counts its own (slot, word) pairs,
 and partial counts of a slot that spans two micro-batches are added on
-read.  Window counts over an explicit time column are stateful aggregates
-bounded by a watermark, emitted in update mode; the stored result keeps
-each window's last emitted count.  The incremental sliding count keeps only
-5-second pane counts in state and derives every 15-second window from its
-three panes.
+read.  Window counts are sums of such slots, so no line is ever too late.  Only
+the punctual counts keep state, bounded by a watermark that drops late lines.
 """
 
 from __future__ import annotations
@@ -61,30 +58,56 @@ def modulo_histogram(
     return stored.groupBy("batch_start", "remainder").agg(F.sum("count").alias("count"))
 
 
-def _window_tokens(lines: DataFrame, ts: str, sep: str, delay: str) -> DataFrame:
-    rows = lines.where(F.col("value").isNotNull()).withWatermark(ts, delay)
-    return explode_tokens(rows.select(ts, "value"), "value", sep).select(ts, "word")
-
-
 def window_word_counts(
     lines: DataFrame,
     out: str,
     checkpoint: str,
     ts: str = "arrived_at",
-    size: str = "5 seconds",
-    slide: str | None = None,
-    delay: str = "1 minute",
+    size_s: int = 5,
+    slide_s: int | None = None,
     sep: str = " ",
 ) -> DataFrame:
-    """Word counts per time window of ``ts`` (tumbling, or sliding with ``slide``).
+    """Word counts per time window of ``ts``: tumbling, or sliding every ``slide_s`` seconds.
+
+    Each micro-batch counts its own words per pane (a window as long as the
+    slide), and a window's count is the sum of its panes over all
+    micro-batches.  There is no state and no watermark, so a line counts
+    however late it comes, and a token is counted once, not once per window.
+    """
+    slide_s = slide_s or size_s
+    if size_s % slide_s:
+        raise ValueError("window size must be a multiple of the slide")
+    panes = batch_word_counts(lines, out, checkpoint, ts, sep, slide_s)
+    start = F.explode(F.array(*[F.lit(k * slide_s) for k in range(size_s // slide_s)]))
+    return (
+        panes.select("word", "count", "batch_start", start.alias("back"))
+        .select(
+            F.timestamp_seconds(F.unix_seconds("batch_start") - F.col("back")).alias("window_start"), "word", "count"
+        )
+        .groupBy("window_start", "word")
+        .agg(F.sum("count").alias("count"))
+        .select(
+            "window_start",
+            F.timestamp_seconds(F.unix_seconds("window_start") + size_s).alias("window_end"),
+            "word",
+            "count",
+        )
+    )
+
+
+def punctual_word_counts(
+    lines: DataFrame, out: str, checkpoint: str, ts: str, size: str, delay: str, sep: str = " "
+) -> DataFrame:
+    """Word counts per window of ``ts`` over lines that come in time.
 
-    State is bounded by the watermark ``delay``; lines later than that are
-    dropped by Spark.  Returns each (window, word)'s final count.
+    The watermark trails the newest ``ts`` seen by ``delay``.  Lines of
+    windows that it has passed are dropped, and the windows leave the state.
+    Returns each (window, word)'s final count.
     """
     spark = lines.sparkSession
-    tokens = _window_tokens(lines, ts, sep, delay)
-    win = F.window(ts, size, slide) if slide else F.window(ts, size)
-    counts = tokens.groupBy(win.alias("w"), "word").agg(F.count(F.lit(1)).alias("count")).select(
+    rows = lines.where(F.col("value").isNotNull()).withWatermark(ts, delay)
+    tokens = explode_tokens(rows.select(ts, "value"), "value", sep).select(ts, "word")
+    counts = tokens.groupBy(F.window(ts, size).alias("w"), "word").agg(F.count(F.lit(1)).alias("count")).select(
         F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "word", "count"
     )
     run_stateful(counts, out, checkpoint, "update")
@@ -96,49 +119,6 @@ def window_word_counts(
     )
 
 
-def sliding_from_panes(
-    lines: DataFrame,
-    out: str,
-    checkpoint: str,
-    ts: str = "arrived_at",
-    size_s: int = 15,
-    slide_s: int = 5,
-    delay: str = "1 minute",
-    sep: str = " ",
-) -> DataFrame:
-    """Sliding window counts maintained from slide-sized pane counts.
-
-    State holds one count per (pane, word).  Each pane then contributes to
-    the size/slide windows that contain it; a window's count is the sum of
-    its panes, so overlapping windows are never re-reduced from raw lines.
-    """
-    if size_s % slide_s:
-        raise ValueError("window size must be a multiple of the slide")
-    spark = lines.sparkSession
-    tokens = _window_tokens(lines, ts, sep, delay)
-    panes = tokens.groupBy(F.window(ts, f"{slide_s} seconds").alias("p"), "word").agg(
-        F.count(F.lit(1)).alias("count")
-    ).select(F.col("p.start").alias("pane_start"), "word", "count")
-    run_stateful(panes, out, checkpoint, "update")
-    stored = read_batches(spark, out, "pane_start timestamp, word string, count bigint")
-    final = latest_per_key(stored, ["pane_start", "word"], ["count"])
-    k = size_s // slide_s
-    shifts = F.array(*[F.lit(i * slide_s) for i in range(k)])
-    spread = final.select(
-        "word", "count", F.explode(shifts).alias("back"), "pane_start"
-    ).select(
-        F.timestamp_seconds(F.unix_seconds("pane_start") - F.col("back")).alias("window_start"), "word", "count"
-    )
-    return spread.groupBy("window_start", "word").agg(F.sum("count").alias("count")).where(
-        F.col("count") > 0
-    ).select(
-        "window_start",
-        F.timestamp_seconds(F.unix_seconds("window_start") + size_s).alias("window_end"),
-        "word",
-        "count",
-    )
-
-
 def file_batch_word_counts(
     spark: SparkSession,
     folder: str,

@@ -106,27 +106,31 @@ def test_triangles_match_brute_force(spark, request, which):
     assert got == want
 
 
-def test_nine_vertex_example(spark):
-    # A small made-up social graph with known degrees, messages and subgraph.
-    people = [(1, "Tony", 18), (2, "Alice", 22), (3, "Sara", 20), (4, "Paul", 20), (5, "Tess", 19),
-              (6, "Neal", 21), (7, "Hans", 19), (8, "Wendy", 21), (9, "Garry", 20)]
-    likes = [(1, 2), (1, 8), (2, 7), (4, 8), (5, 4), (6, 7), (7, 3), (8, 4), (9, 2)]
-    hates = [(3, 1), (8, 1), (9, 5)]
-    v = spark.createDataFrame(people, "id bigint, name string, age int")
-    e = spark.createDataFrame([(s, d, "like") for s, d in likes] + [(s, d, "hate") for s, d in hates],
-                              "src bigint, dst bigint, attr string")
+def test_small_harbour_graph(spark):
+    # Made up for this test: 7 boats, a self-loop at 40, a parallel edge 10 -> 20, and no vertex row for 70.
+    boats = [(10, "Ada", 31), (20, "Brik", 8), (30, "Coot", 15), (40, "Dory", 27), (50, "Eel", None), (60, "Finn", 44)]
+    signals = [(10, 20, "like"), (10, 20, "like"), (40, 40, "hate"), (50, 10, "like"), (60, 70, "hate"), (30, 60, "like")]
+    v = spark.createDataFrame(boats, "id bigint, name string, age int")
+    e = spark.createDataFrame(signals, "src bigint, dst bigint, attr string")
     vs = ops.graph_build(v, e, "id", ["name", "age"])
-    assert dict(rows_of(ops.in_degrees(e))) == {1: 2, 2: 2, 3: 1, 4: 2, 5: 1, 7: 2, 8: 2}
-    msgs = dict(rows_of(ops.aggregate_messages(vs, e)))
-    assert msgs == {1: "SaraWendy", 2: "TonyGarry", 3: "Hans", 4: "TessWendy", 5: "Garry",
-                    7: "AliceNeal", 8: "TonyPaul"}
-    sv, se = ops.subgraph(vs, e, e["src"] > 3, vs["age"] > 19)
-    assert sorted(r[0] for r in sv.select("id").collect()) == [2, 3, 4, 6, 8, 9]
-    assert sorted((r[0], r[1]) for r in se.select("src", "dst").collect()) == [(4, 8), (8, 4), (9, 2)]
-    rev = ops.reverse(ops.reverse(e))
-    assert rows_of(rev) == rows_of(e)
-    nb = {r[0]: [x[0] for x in r[1]] for r in ops.neighbors(vs, e, ["name", "age"], "in").collect()}
-    assert nb == {1: [3, 8], 2: [1, 9], 3: [7], 4: [5, 8], 5: [9], 6: [], 7: [2, 6], 8: [1, 4], 9: []}
+    assert sorted(r["id"] for r in vs.collect()) == [10, 20, 30, 40, 50, 60, 70]
+    assert dict(rows_of(ops.in_degrees(e))) == {10: 1, 20: 2, 40: 1, 60: 1, 70: 1}
+    assert dict(rows_of(ops.aggregate_messages(vs, e))) == {10: "Eel", 20: "AdaAda", 40: "Dory", 60: "Coot", 70: "Finn"}
+    _, kept = ops.subgraph(vs, e, e["src"] > 20, vs["age"] > 20)
+    assert [(r["src"], r["dst"]) for r in kept.collect()] == [(40, 40)]
+    near = {r[0]: [x[0] for x in r[1]] for r in ops.neighbors(vs, e, ["name", "age"], "in").collect()}
+    assert near[70] == [60] and near[30] == [] and near[40] == [40] and set(near[20]) == {10}
+    parts = dict(rows_of(ops.connected_components(vs, e)))
+    assert parts == {10: 10, 20: 10, 50: 10, 40: 40, 30: 30, 60: 30, 70: 30}
+
+
+def test_components_of_a_long_chain(spark):
+    # Ids along the chain jump up and down, so a label has no straight way through.
+    n = 700
+    chain = [i * 37 % 701 for i in range(n)]
+    edges = spark.createDataFrame(list(zip(chain, chain[1:])) + [(1000, 1001)], "src bigint, dst bigint")
+    got = dict(rows_of(ops.component_labels(edges)))
+    assert got == {**{i: min(chain) for i in chain}, 1000: 1000, 1001: 1000}
 
 
 def test_edge_model_reaches_auc(spark, small_dir):

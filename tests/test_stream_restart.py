@@ -95,6 +95,37 @@ def test_dedup_survives_restart(spark):
     assert rows_of(got) == rows_of(spark.createDataFrame(sorted(set(rows)), schema))
 
 
+def test_hours_late_records_pass_and_count(spark):
+    late = [dt.timedelta(hours=5), dt.timedelta(0)]
+    schema = "topic string, partition int, offset bigint, ts timestamp"
+    base = tempfile.mkdtemp(prefix="late-")
+    for step, ahead in enumerate(late):
+        rows = [("t", 0, 10 * step + i, T0 + ahead) for i in range(10)]
+        spark.createDataFrame(rows, schema).write.parquet(f"{base}/log/p{step}")
+        log = spark.readStream.schema(schema).parquet(f"{base}/log/*")
+        got = state.dedup_positions(log, f"{base}/passed", f"{base}/ck", ["topic", "partition", "offset"])
+        lines = spark.createDataFrame([(i, T0, T0 + ahead, "a b") for i in range(5)], FEED)
+        lines.write.parquet(f"{base}/feed/p{step}")
+        for size, slide in ((5, None), (15, 5)):
+            feed = spark.readStream.schema(FEED).parquet(f"{base}/feed/*")
+            counts = wordcount.window_word_counts(feed, f"{base}/out{size}", f"{base}/ck{size}", "arrived_at", size, slide)
+            assert counts.agg({"count": "sum"}).first()[0] == 10 * (step + 1) * size // (slide or size)
+    assert got.count() == 20
+
+
+def test_relay_restart_keeps_its_first_start_offsets(spark):
+    schema = "topic string, partition int, offset bigint, key string, value string, ts timestamp"
+    base = tempfile.mkdtemp(prefix="relay-")
+    for step in range(2):
+        rows = [("orders.in", p, 10 * step + i, "k", "v", T0) for p in range(1 + step) for i in range(10)]
+        spark.createDataFrame(rows, schema).write.parquet(f"{base}/in/p{step}")
+        # Never saved, so the group starts at the end of the log as it is at the time.
+        resume = spark.createDataFrame([("orders.in", 0, 10 * (step + 1))], "topic string, partition int, offset bigint")
+        log = spark.readStream.schema(schema).parquet(f"{base}/in/*")
+        got = relay.resumable_relay(log, resume, "g", "relay.out", f"{base}/out", f"{base}/ck")
+    assert sorted((r[0], r[1]) for r in got.collect()) == [(p, i) for p in (0, 1) for i in range(10, 20)]
+
+
 def test_relay_restart_neither_loses_nor_repeats(spark):
     schema = "topic string, partition int, offset bigint, key string, value string, ts timestamp"
     rows = [("orders.in", p, o, "k", None if o == 13 else f"v{o}", T0) for p in range(3) for o in range(10, 30)]

@@ -110,3 +110,29 @@ def test_reconcile_and_commit_rules(spark):
     assert rows_of(once) == rows_of(twice)
     assert ("g", "gone", 0, 99) in rows_of(once) and ("h", "t", 3, 11) in rows_of(once)
 
+
+
+def test_sequence_file_holds_small_and_large_keys(spark, tmp_path):
+    from tessera.sources.hadoop import scan_sequence, sink_sequence
+
+    rows = [(1, "a"), (50_000_000_000, "b")]
+    sink_sequence(spark.createDataFrame(rows, "id bigint, name string").coalesce(1), f"{tmp_path}/seq", "id", "name")
+    assert sorted(map(tuple, scan_sequence(spark, f"{tmp_path}/seq").collect())) == rows
+
+
+def test_count_maps_merge_key_by_key(spark):
+    from tessera.operators.text import merge_count_maps
+
+    maps = spark.sql("SELECT map('a', 1L, 'b', 2L) AS x, map('b', 3L, 'c', 1L) AS y")
+    got = maps.select(merge_count_maps("x", "y").alias("m")).first()["m"]
+    assert got == {"a": 1, "b": 5, "c": 1}
+
+
+def test_tab_separated_lines_and_unknown_save_modes(spark, tmp_path):
+    from tessera.sources.files import scan_csv, sink_format
+
+    lines = spark.createDataFrame([("1\tAda, Ltd",), ("2\t",)], "value string")
+    sink_format(lines, f"{tmp_path}/t", "text")
+    assert sorted(map(tuple, scan_csv(spark, f"{tmp_path}/t", sep="\t").collect())) == [("1", "Ada, Ltd"), ("2", None)]
+    with pytest.raises(ValueError):
+        sink_format(lines, f"{tmp_path}/u", "text", "sometimes")
