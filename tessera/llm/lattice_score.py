@@ -59,20 +59,22 @@ class Vocabulary:
         self.hashes = hashes[self.order]
         self.longest = max(map(len, pieces))
 
-    def edges(self, words: np.ndarray) -> dict[tuple[int, int], np.ndarray]:
-        """Pieces between any two places of equally long words (a matrix of bytes); -1 where there is none."""
+    def edges(self, words: np.ndarray) -> list[tuple[int, int, np.ndarray]]:
+        """(end, start, pieces) for places of equally long words (a matrix of bytes), by their ends.
+
+        Only places between which some word has a piece are listed; -1 marks the words that have none there.
+        """
         n, length = words.shape
         ranges = RangeHash(words.ravel())
-        row = np.arange(n) * length
-        found = {}
-        for end in range(1, length + 1):
-            for start in range(max(0, end - self.longest), end):
-                hashes = ranges.of(row + start, row + end)
-                at = np.minimum(np.searchsorted(self.hashes, hashes), len(self.hashes) - 1)
-                piece = np.where(self.hashes[at] == hashes, self.order[at], -1)
-                if (piece >= 0).any():
-                    found[start, end] = piece
-        return found
+        row = np.arange(n)[:, None] * length
+        found = []
+        for size in range(1, min(length, self.longest) + 1):
+            starts = row + np.arange(length - size + 1)
+            hashes = ranges.of(starts, starts + size)
+            at = np.minimum(np.searchsorted(self.hashes, hashes), len(self.hashes) - 1)
+            pieces = np.where(self.hashes[at] == hashes, self.order[at], -1)
+            found += [(start + size, start, pieces[:, start]) for start in np.flatnonzero((pieces >= 0).any(0)).tolist()]
+        return sorted(found, key=lambda edge: edge[:2])
 
     def sums(self, words: np.ndarray, uses: np.ndarray | None = None, counts: np.ndarray | None = None) -> np.ndarray:
         """Log probability of equally long words over all their segmentations.
@@ -81,18 +83,19 @@ class Vocabulary:
         """
         n, length = words.shape
         log_p = np.append(self.log_p, -np.inf)
-        edges = {k: (piece, log_p[piece]) for k, piece in self.edges(words).items()}
+        edges = self.edges(words)
         forward = np.full((length + 1, n), -np.inf)
         forward[0] = 0
-        for (start, end), (_, weight) in edges.items():
-            np.logaddexp(forward[end], forward[start] + weight, out=forward[end])
+        for end, start, pieces in edges:
+            forward[end] = np.logaddexp(forward[end], forward[start] + log_p[pieces])
         if counts is not None:
             backward = np.full((length + 1, n), -np.inf)
             backward[length] = 0
-            for (start, end), (piece, weight) in sorted(edges.items(), key=lambda e: -e[0][1]):
-                share = np.exp(forward[start] + weight + backward[end] - forward[length])
-                uses += np.bincount(np.where(piece < 0, len(uses), piece), share * counts, len(uses) + 1)[:-1]
-                np.logaddexp(backward[start], weight + backward[end], out=backward[start])
+            for end, start, pieces in reversed(edges):
+                onward = log_p[pieces] + backward[end]
+                some = pieces >= 0
+                np.add.at(uses, pieces[some], (np.exp(forward[start] + onward - forward[length]) * counts)[some])
+                backward[start] = np.logaddexp(backward[start], onward)
         return forward[length]
 
     def score(self, words: list[bytes], uses: np.ndarray | None = None, counts: np.ndarray | None = None) -> np.ndarray:

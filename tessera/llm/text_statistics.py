@@ -50,12 +50,13 @@ def count(texts: pa.Array) -> dict[str, np.ndarray]:
             total = np.concatenate([[0], np.cumsum(marks)])
             return total[offsets[1:]] - total[offsets[:-1]]
 
-        newline = np.zeros(len(data) + 1, bool)
-        newline[:-1] = data == 10
-        line_starts = np.union1d(offsets[:-1], np.flatnonzero(newline[:-1]) + 1)
+        newlines = np.flatnonzero(data == 10)
+        line_starts = np.union1d(offsets[:-1], newlines + 1)
         line_starts = line_starts[line_starts < len(data)]
-        breaks = np.union1d(np.flatnonzero(newline[:-1]), offsets[1:])
-        line_ends = breaks[np.searchsorted(breaks, line_starts)]
+        line_ends = np.minimum(
+            np.append(newlines, len(data))[np.searchsorted(newlines, line_starts)],
+            offsets[np.searchsorted(offsets, line_starts, "right")],
+        )
         filled = np.searchsorted(words.starts, line_starts) < np.searchsorted(words.starts, line_ends)
         line_starts, line_ends = line_starts[filled], line_ends[filled]
         line_text = np.searchsorted(offsets, line_starts, "right") - 1

@@ -77,7 +77,11 @@ class WordEncoder:
         found = self.tokenizer.encode_batch_fast([w.decode() for w in special], add_special_tokens=False)
         self.words.update((w, np.array(e.ids, np.uint32).tobytes()) for w, e in zip(special, found))
         rest = [w for w in words if w not in self.words] if special else words
-        for some in ([w for w in rest if w.isascii()], [w for w in rest if not w.isascii()]):
+        beyond = [w for w in rest if not w.isascii()]
+        # A word with white space beyond ASCII's is split by itself, so that the others' bounds hold.
+        spaced = {w for w in beyond if len(w.decode().split()) != 1}
+        groups = [[w for w in rest if w.isascii()], [w for w in beyond if w not in spaced], *([w] for w in spaced)]
+        for some in groups:
             split = self._split([w.decode() for w in some])
             self._learn_pieces(sorted({p for found in split for p in found}.difference(self.pieces)))
             self.words.update((w, b"".join(map(self.pieces.__getitem__, found))) for w, found in zip(some, split))
@@ -88,13 +92,12 @@ class WordEncoder:
             return []
         text = " ".join(words)
         found = self.split.findall(text.lower() if text.isascii() else self.tokenizer.normalizer.normalize_str(text))
-        spaces = [i for i, piece in enumerate(found) if piece == " "]
-        if len(spaces) == len(words) - 1:
-            return [found[a + 1 : b] for a, b in zip([-1, *spaces], [*spaces, len(found)])]
-        if len(words) == 1:  # it holds white space other than ASCII's
+        if len(words) == 1:
             return [[piece for piece in found if piece != " "]]
-        half = len(words) // 2
-        return self._split(words[:half]) + self._split(words[half:])
+        spaces = [i for i, piece in enumerate(found) if piece == " "]
+        if len(spaces) != len(words) - 1:
+            raise ValueError("the vocabulary's rules add or drop white space within words")
+        return [found[a + 1 : b] for a, b in zip([-1, *spaces], [*spaces, len(found)])]
 
     def _learn_pieces(self, pieces: list[str]) -> None:
         for first in range(0, len(pieces), 2000):
