@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tessera.llm.tables import map_batches
+from tessera.llm.tables import hash_filter, map_batches, may_hold
 from tessera.llm.words import Words, blocks, mix
 from tessera.session import stored
 
@@ -26,9 +26,6 @@ MASKS = ("11011011", "110010111", "1110100011")
 MIN_WORDS = 12
 MIN_SHARE = 0.75
 
-#: Bits of the filter over benchmark hashes.  A larger benchmark lets more needless hashes pass, and loses none.
-FILTER_BITS = 1 << 24
-
 
 def seeds(words: Words, masks: tuple[str, ...]) -> tuple[np.ndarray, np.ndarray]:
     """First word and hash of every seed that fits into its text."""
@@ -63,9 +60,8 @@ def _seed_rows(texts: DataFrame, masks: tuple[str, ...], known: np.ndarray | Non
             words = Words(data, offsets, lower=True)
             at, found = seeds(words, masks)
             if shared is not None:
-                bit = found & np.uint64(FILTER_BITS - 1)
-                hit = (shared.value[(bit >> np.uint64(3)).astype(np.int64)] >> (bit & np.uint64(7)).astype(np.uint8)) & 1
-                at, found = at[hit == 1], found[hit == 1]
+                hit = may_hold(shared.value, found)
+                at, found = at[hit], found[hit]
             text = words.text[at]
             yield pa.RecordBatch.from_arrays(
                 [
@@ -79,20 +75,6 @@ def _seed_rows(texts: DataFrame, masks: tuple[str, ...], known: np.ndarray | Non
     return map_batches(texts, run, schema)
 
 
-def _filter(seed_rows: DataFrame) -> np.ndarray:
-    """A filter over the seeds: one bit per value of their lowest bits, of fixed size."""
-    low = F.col("seed").bitwiseAND(F.lit(FILTER_BITS - 1))
-    bitmaps = (
-        seed_rows.select(low.alias("bit"))
-        .groupBy(F.expr("bit div 32768").alias("page"))
-        .agg(F.expr("bitmap_construct_agg(bit % 32768)").alias("bits"))
-    )
-    known = np.zeros((FILTER_BITS // 32768, 4096), np.uint8)
-    for page, bits in bitmaps.collect():  # at most as many pages as the filter has
-        known[page] = np.frombuffer(bits, np.uint8)
-    return known.ravel()
-
-
 def word_hashes(texts: DataFrame) -> DataFrame:
     """(id, words): the hashes of each text's words as an array of longs."""
     schema = T.StructType(
@@ -142,7 +124,7 @@ def benchmark_overlaps(
     items = benchmark.select(F.col(item).alias("id"), F.col(item_text).alias("text")).where("id IS NOT NULL")
     texts = docs.select(F.col(id).alias("id"), F.col(text).alias("text")).where("id IS NOT NULL")
     item_seeds = stored(_seed_rows(items, masks), "item-seeds")
-    hits = _seed_rows(texts, masks, _filter(item_seeds))
+    hits = _seed_rows(texts, masks, hash_filter(item_seeds, "seed"))
     diagonals = stored(
         hits.withColumnRenamed("id", "doc")
         .join(item_seeds.select("seed", F.col("id").alias("item"), F.col("position").alias("item_position")), "seed")

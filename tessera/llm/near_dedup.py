@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tessera.llm.tables import map_batches, map_groups
+from tessera.llm.tables import hash_filter, map_batches, map_groups, may_hold
 from tessera.llm.words import Words, blocks, mix, run_hashes, sums_by
 from tessera.operators.graph import component_labels
 from tessera.session import stored
@@ -197,34 +197,27 @@ def confirmed_links(docs: DataFrame, id: str, text: str, clusters: DataFrame, pe
     cluster_size = clusters.groupBy("component").agg(
         F.ceil(F.sum("n_shingles") * 8 / SET_BLOCK_BYTES).alias("n_blocks")
     )
-    texts = (
-        docs.select(F.col(id).alias("id"), F.col(text).alias("text"))
-        .join(clusters.select("id", "component").join(cluster_size, "component"), "id")
-        .select("id", "component", "n_blocks", "text")
-    )
     id_type = docs.schema[id].dataType
-    schema = T.StructType(
-        [
-            T.StructField("id", id_type),
-            T.StructField("component", id_type),
-            T.StructField("n_blocks", T.LongType()),
-            T.StructField("shingles", T.BinaryType()),
-        ]
+    schema = T.StructType([T.StructField("id", id_type), T.StructField("shingles", T.BinaryType())])
+    # Most documents have no candidate; they are left out before anything is shuffled.
+    known = docs.sparkSession.sparkContext.broadcast(
+        hash_filter(clusters.select(F.xxhash64("id").alias("hash")), "hash")
     )
 
     def to_sets(batch: pa.RecordBatch):
-        for first, data, offsets in blocks(batch.column(3)):
+        batch = batch.filter(pa.array(may_hold(known.value, batch.column(2).to_numpy())))
+        for first, data, offsets in blocks(batch.column(1)):
             n = len(offsets) - 1
             text_index, shingles = shingle_sets(data, offsets)
             ends = np.concatenate([[0], np.cumsum(sums_by(text_index, n))]) * 8
             sets = pa.Array.from_buffers(
                 pa.large_binary(), n, [None, pa.py_buffer(ends.astype(np.int64)), pa.py_buffer(shingles)]
             ).cast(pa.binary())
-            yield pa.RecordBatch.from_arrays([*(c.slice(first, n) for c in batch.columns[:3]), sets], schema.names)
+            yield pa.RecordBatch.from_arrays([batch.column(0).slice(first, n), sets], schema.names)
 
-    parts = in_block_pairs(map_batches(texts, to_sets, schema), "n_blocks", "component").select(
-        "part", "id", "shingles"
-    )
+    sets = map_batches(docs.select(F.col(id).alias("id"), text, F.xxhash64(id)), to_sets, schema)
+    members = sets.join(clusters.select("id", "component").join(cluster_size, "component"), "id")
+    parts = in_block_pairs(members, "n_blocks", "component").select("part", "id", "shingles")
 
     def run(table: pa.Table) -> list[pa.RecordBatch]:
         if table.num_rows < 2:
