@@ -28,7 +28,7 @@ from tessera.llm.words import RangeHash, Words, blocks
 from tessera.session import ship_package, stored
 
 #: Bytes of text in a block.
-GATHERED_BYTES = 16 << 20
+GATHERED_BYTES = 32 << 20
 
 #: Rounds of expectation maximisation, and what every piece counts beyond its expected uses.
 ROUNDS = 2
