@@ -78,7 +78,8 @@ def scan_licenses(docs: DataFrame, id: str = "doc_id", text: str = "text") -> Da
     same = (F.col("word0") == F.col("a")) & (F.col("word1") == F.col("b")) & (F.col("word2") == F.col("c"))
     phrase = ["id", "phrase", "label", "exact", "phrase_words", "runs"]
     diagonals = (
-        runs.join(phrase_runs(docs.sparkSession), "run")
+        # The phrases above make under a hundred rows.
+        runs.join(F.broadcast(phrase_runs(docs.sparkSession)), "run")
         .where(same)
         .groupBy(*phrase, (F.col("position") - F.col("at")).alias("diagonal"))
         .agg(
