@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tessera.operators.layout import join_null_safe
+from tessera.sources.versions import current_rows, replace_groups
 
 
 def log_ranges(log: DataFrame) -> DataFrame:
@@ -69,15 +69,18 @@ def ledger(log: DataFrame, seconds: int = 5, ts: str = "ts") -> DataFrame:
     )
 
 
-def commit(marks: DataFrame, ends: DataFrame, group: str) -> DataFrame:
-    """The offset store after ``group`` finished at ``ends`` (topic, partition, offset).
+OFFSET_STORE = "group_id string, topic string, partition int, offset bigint"
 
-    Keeps the latest mark per (group, topic, partition) and replaces or adds
-    the group's rows for every partition in ``ends``.  Applying the same
-    ends again yields the same store.
+
+def commit(store: str, marks: DataFrame, ends: DataFrame, group: str) -> DataFrame:
+    """Record in the table at ``store`` that ``group`` finished at ``ends`` (topic, partition, offset).
+
+    Returns the store's rows, one per (group, topic, partition).  An empty
+    store first takes over the latest of ``marks``.  Rows of other groups and
+    partitions stay, and committing the same ends again changes nothing.
     """
-    kept = latest_marks(marks).select("group_id", "topic", "partition", "offset")
-    new = ends.select(F.lit(group).alias("group_id"), "topic", "partition", "offset")
-    untouched = join_null_safe(kept, new.select("group_id", "topic", "partition"),
-                               ["group_id", "topic", "partition"], "left_anti")
-    return untouched.unionByName(new)
+    spark, keys = marks.sparkSession, ["group_id", "topic", "partition"]
+    if current_rows(spark, store, OFFSET_STORE, keys).isEmpty():
+        replace_groups(latest_marks(marks).select(*keys, "offset"), store)
+    replace_groups(ends.select(F.lit(group).alias("group_id"), "topic", "partition", "offset"), store)
+    return current_rows(spark, store, OFFSET_STORE, keys)

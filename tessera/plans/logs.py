@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from tessera.operators import offsets
 from tessera.session import work_dir
-from tessera.sources.files import write_and_read
 from tessera.sources.tables import read_table
+from tessera.sources.versions import current_rows, replace_groups
 
 GROUP = "relay-main"
 
@@ -76,27 +76,18 @@ FROM r LEFT JOIN s ON r.topic = s.topic AND r."partition" = s."partition"
 """
 
 
-def offsets_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Offset range consumed per 5-second batch and log partition, written as a table.
+LEDGER = "batch_start timestamp, topic string, partition int, from_offset bigint, until_offset bigint"
 
-    The table is partitioned by the day of the batch and written with
-    dynamic partition overwrite: re-running the job for some batches
-    replaces only their days and leaves every other day as it was, and a
-    re-run over the same input writes the same rows.
+
+def offsets_ledger(spark: SparkSession, data_dir: str, table: str | None = None) -> DataFrame:
+    """Offset range consumed per 5-second batch and log partition, written to a lasting table.
+
+    ``table`` is the ledger's folder, a new one if not given.  Batches that it
+    holds already are replaced, and all others stay.
     """
-    led = offsets.ledger(_log(spark, data_dir), 5).withColumn("batch_day", F.to_date("batch_start"))
-    path = work_dir(spark, "offsets_ledger")
-    (
-        led.repartition("batch_day").write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("batch_day")
-        .parquet(path)
-    )
-    back = spark.read.schema(
-        "batch_start timestamp, topic string, partition int, from_offset bigint, until_offset bigint, "
-        "batch_day date"
-    ).parquet(path)
-    return back.select("batch_start", "topic", "partition", "from_offset", "until_offset")
+    table = table or work_dir(spark, "offsets_ledger")
+    replace_groups(offsets.ledger(_log(spark, data_dir), 5), table)
+    return current_rows(spark, table, LEDGER, ["batch_start"])
 
 
 OFFSETS_LEDGER_SQL = """
@@ -106,12 +97,14 @@ FROM message_log GROUP BY 1, 2, 3
 """
 
 
-def offset_commit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The offset store after group 'relay-main' consumed the whole log, as a table."""
-    log = _log(spark, data_dir)
-    ends = offsets.log_ranges(log).select("topic", "partition", F.col("latest").alias("offset"))
-    merged = offsets.commit(read_table(spark, data_dir, "offset_marks"), ends, GROUP)
-    return write_and_read(merged, work_dir(spark, "offset_commit"))
+def offset_commit(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
+    """The offset store after group 'relay-main' consumed the whole log.
+
+    ``store`` is the lasting store's folder, a new one if not given.
+    """
+    store = store or work_dir(spark, "offset_commit")
+    ends = offsets.log_ranges(_log(spark, data_dir)).withColumnRenamed("latest", "offset")
+    return offsets.commit(store, read_table(spark, data_dir, "offset_marks"), ends, GROUP)
 
 
 OFFSET_COMMIT_SQL = f"""

@@ -1,7 +1,7 @@
 """Stream jobs over ``feed_lines`` (a text line stream) and ``message_log``.
 
 The tables are replayed as streams: the file stream source watches the
-table's file, or the replay source serves it in arrival-time slots.  Every
+table's file, or the replay source serves its rows in order of arrival.  Every
 job keeps its checkpoint and output under a fresh folder of the shared
 checkpoint directory, runs until the available input is consumed, and
 returns the stored result.
@@ -54,7 +54,7 @@ def custom_source_word_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per-batch word counts over the feed served by the user-defined replay source."""
     out, ck = _dirs(spark, "custom_source_word_count")
     lines = replay_stream(
-        spark, table_path(data_dir, "feed_lines"), SCHEMAS["feed_lines"], "arrived_at", "seq", 5, 8
+        spark, table_path(data_dir, "feed_lines"), SCHEMAS["feed_lines"], ["arrived_at", "seq"]
     )
     return wordcount.batch_word_counts(lines, out, ck, "arrived_at", " ", 5)
 
@@ -144,11 +144,12 @@ def stream_event_time_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
     The watermark trails the newest send time seen by two minutes: lines that
     arrive later than that after being sent no longer change their window,
-    and windows older than the watermark leave the state store.
+    and windows older than the watermark leave the state store.  The table's
+    files are taken one by one, oldest first, so that the watermark moves on.
     """
     out, ck = _dirs(spark, "stream_event_time_counts")
     return wordcount.punctual_word_counts(
-        _feed(spark, data_dir), out, ck, "sent_at", "15 seconds", "2 minutes"
+        read_table_stream(spark, data_dir, "feed_lines", 1), out, ck, "sent_at", "15 seconds", "2 minutes"
     )
 
 

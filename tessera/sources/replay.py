@@ -1,137 +1,93 @@
-"""A user-defined stream source replaying a Parquet table in time order.
-
-The source serves rows in slots of a time column (for example 5 seconds of
-arrival time).  Offsets are slot numbers, so a query's checkpoint records
-exactly which slots were consumed and a restart neither repeats nor skips
-rows.  Each micro-batch is split into input partitions on slot
-boundaries; every partition reads only the row groups and rows of its
-time range, sorted by (time, tie column), on an executor.
+"""A user-defined stream source that serves the rows of a growing Parquet table.
+
+A stream offset names the files read so far, so a restart neither repeats nor
+skips rows, however late they come or how old their time stamps are.  Files are
+cut into splits by bytes, as Spark's own Parquet scan does it; an executor reads
+one split at a time and serves its rows by time.  Paths may lie on any storage
+that Arrow can open.
 """
 
 from __future__ import annotations
 
-import math
 import os
+import sys
 
-from pyspark.sql import SparkSession
+import pyarrow as pa
+import pyarrow.parquet as pq
+from pyarrow import fs
+from pyspark import cloudpickle
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.datasource import DataSource, DataSourceStreamReader, InputPartition
 
+from tessera.session import ship_package
+
 SOURCE_NAME = "table_replay"
+SPLIT_BYTES = 128 << 20
 
 
-class SlotRange(InputPartition):
-    """Slots [first, last) of one input partition."""
+class Split(InputPartition):
+    """The row groups of ``file`` that begin in bytes [first, last)."""
 
-    def __init__(self, first: int, last: int):
+    def __init__(self, file: str, first: int, last: int):
+        self.file = file
         self.first = first
         self.last = last
 
 
-def _files(path: str) -> list[str]:
-    if os.path.isdir(path):
-        return sorted(
-            os.path.join(root, f)
-            for root, _, names in os.walk(path)
-            for f in names
-            if f.endswith(".parquet") and not f.startswith(("_", "."))
-        )
-    return [path]
+def parquet_files(path: str) -> dict[str, int]:
+    """Name and size of every Parquet file at or below ``path``, without hidden and unfinished ones."""
+    store, root = fs.FileSystem.from_uri(path)
+    info = store.get_file_info(root)
+    if info.type == fs.FileType.File:
+        return {info.path: info.size}
+    found = store.get_file_info(fs.FileSelector(root, recursive=True, allow_not_found=True))
+    return {
+        f.path: f.size
+        for f in sorted(found, key=lambda f: f.path)
+        if f.path.endswith(".parquet")
+        and not any(part.startswith(("_", ".")) for part in f.path[len(root):].split("/"))
+    }
 
 
 class ReplayReader(DataSourceStreamReader):
     def __init__(self, options: dict, schema):
         self.path = options["path"]
-        self.time_col = options.get("timeColumn", "arrived_at")
-        self.tie_col = options.get("tieColumn")
-        self.slot_us = int(float(options.get("slotSeconds", "5")) * 1_000_000)
-        self.partitions_per_batch = int(options.get("partitionsPerBatch", "8"))
-        self.columns = [f.name for f in schema.fields]
-        self.hint = (
-            (int(options["firstSlot"]), int(options["endSlot"])) if "firstSlot" in options else None
-        )
-
-    def _slot_bounds(self) -> tuple[int, int]:
-        """First slot and one past the last.
-
-        Read from Parquet row-group statistics where the files carry them
-        (metadata only, so new files are seen on every call); files without
-        statistics rely on the bounds computed when the stream was opened.
-        """
-        import pyarrow.parquet as pq
-
-        lo, hi = None, None
-        for f in _files(self.path):
-            meta = pq.ParquetFile(f).metadata
-            idx = meta.schema.to_arrow_schema().get_field_index(self.time_col)
-            for g in range(meta.num_row_groups):
-                st = meta.row_group(g).column(idx).statistics
-                if st is None or not st.has_min_max:
-                    continue
-                mn, mx = _micros(st.min), _micros(st.max)
-                lo = mn if lo is None else min(lo, mn)
-                hi = mx if hi is None else max(hi, mx)
-        bounds = None if lo is None else (lo // self.slot_us, hi // self.slot_us + 1)
-        if self.hint is not None:
-            bounds = self.hint if bounds is None else (min(bounds[0], self.hint[0]), max(bounds[1], self.hint[1]))
-        return bounds or (0, 0)
+        self.order = [(c, "ascending") for c in options["orderBy"].split(",")]
+        self.split_bytes = int(options["splitBytes"])
+        self.columns = schema.names
 
     def initialOffset(self) -> dict:
-        return {"slot": self._slot_bounds()[0]}
+        return {"files": {}}
 
     def latestOffset(self) -> dict:
-        return {"slot": self._slot_bounds()[1]}
-
-    def partitions(self, start: dict, end: dict):
-        a, b = int(start["slot"]), int(end["slot"])
-        if b <= a:
-            return []
-        step = max(1, math.ceil((b - a) / self.partitions_per_batch))
-        return [SlotRange(s, min(s + step, b)) for s in range(a, b, step)]
-
-    def read(self, partition: SlotRange):
-        import datetime
-
-        import pyarrow as pa
-        import pyarrow.compute as pc
-        import pyarrow.dataset as ds
-
-        utc_us = pa.timestamp("us", tz="UTC")
-        epoch = datetime.datetime(1970, 1, 1, tzinfo=datetime.timezone.utc)
-        lo = epoch + datetime.timedelta(microseconds=partition.first * self.slot_us)
-        hi = epoch + datetime.timedelta(microseconds=partition.last * self.slot_us)
-        data = ds.dataset(_files(self.path), format="parquet")
-        # Timestamps without a zone (older Parquet encodings) hold UTC wall time.
-        t = ds.field(self.time_col).cast(utc_us)
-        table = data.to_table(
-            columns=self.columns, filter=(t >= pc.scalar(lo).cast(utc_us)) & (t < pc.scalar(hi).cast(utc_us))
-        )
-        fields = [
-            pa.field(f.name, utc_us) if pa.types.is_timestamp(f.type) else f for f in table.schema
+        return {"files": parquet_files(self.path)}
+
+    def partitions(self, start: dict, end: dict) -> list[Split]:
+        return [
+            Split(name, first, first + self.split_bytes)
+            for name, size in end["files"].items()
+            if name not in start["files"]
+            for first in range(0, size, self.split_bytes)
         ]
-        table = table.cast(pa.schema(fields))
-        keys = [(self.time_col, "ascending")] + ([(self.tie_col, "ascending")] if self.tie_col else [])
-        table = table.sort_by(keys)
-        for batch in table.to_batches():
-            yield batch
-
-    def commit(self, end: dict) -> None:
-        pass
-
 
-def _micros(v) -> int:
-    """Microseconds since the epoch of a statistics value (datetime or integer)."""
-    import datetime
-
-    if isinstance(v, datetime.datetime):
-        if v.tzinfo is None:
-            v = v.replace(tzinfo=datetime.timezone.utc)
-        epoch = datetime.datetime(1970, 1, 1, tzinfo=datetime.timezone.utc)
-        return (v - epoch) // datetime.timedelta(microseconds=1)
-    return int(v)
+    def read(self, partition: Split):
+        store, _ = fs.FileSystem.from_uri(self.path)
+        with store.open_input_file(partition.file) as opened:
+            file = pq.ParquetFile(opened)
+            groups = [
+                g
+                for g in range(file.num_row_groups)
+                if partition.first <= file.metadata.row_group(g).column(0).data_page_offset < partition.last
+            ]
+            table = file.read_row_groups(groups, columns=self.columns).select(self.columns)
+        # Timestamps without a zone (older Parquet encodings) hold UTC wall time.
+        utc = pa.timestamp("us", tz="UTC")
+        fields = [f.with_type(utc) if pa.types.is_timestamp(f.type) else f for f in table.schema]
+        yield from table.cast(pa.schema(fields)).sort_by(self.order).to_batches()
 
 
 class TableReplaySource(DataSource):
-    """``spark.readStream.format("table_replay").schema(...).option("path", ...)``."""
+    """``spark.readStream.format("table_replay")``; :func:`replay_stream` sets its options."""
 
     @classmethod
     def name(cls) -> str:
@@ -144,34 +100,18 @@ class TableReplaySource(DataSource):
         return ReplayReader(self.options, schema)
 
 
-def replay_stream(spark: SparkSession, path: str, schema: str, time_col: str, tie_col: str | None = None,
-                  slot_seconds: int = 5, partitions_per_batch: int = 8):
-    """Register the source and open a replay stream of ``path``."""
-    import sys
-
-    from pyspark import cloudpickle
-
-    from tessera.session import ship_package
-
+def replay_stream(
+    spark: SparkSession, path: str, schema: str, order_by: list[str], split_bytes: int = SPLIT_BYTES
+) -> DataFrame:
+    """Register the source and open a stream of the table at ``path``; each split is served in order of ``order_by``."""
     ship_package(spark)
-    # The planner process that instantiates the source may not see the
-    # package's files, so the source's code travels by value.
+    # The process that plans the stream may not see the package's files, so
+    # the source's code travels by value.
     cloudpickle.register_pickle_by_value(sys.modules[__name__])
     spark.dataSource.register(TableReplaySource)
-    from pyspark.sql import functions as F
-
-    # Slot bounds of the data present now, for files without statistics.
-    slot_us = int(slot_seconds * 1_000_000)
-    b = spark.read.schema(schema).parquet(path).agg(
-        F.min(F.unix_micros(time_col)).alias("lo"), F.max(F.unix_micros(time_col)).alias("hi")
-    ).first()
-    r = (
+    return (
         spark.readStream.format(SOURCE_NAME).schema(schema)
-        .option("path", path).option("timeColumn", time_col)
-        .option("slotSeconds", str(slot_seconds)).option("partitionsPerBatch", str(partitions_per_batch))
+        .option("path", path if "://" in path else os.path.abspath(path))
+        .option("orderBy", ",".join(order_by)).option("splitBytes", str(split_bytes))
+        .load()
     )
-    if b["lo"] is not None:
-        r = r.option("firstSlot", str(b["lo"] // slot_us)).option("endSlot", str(b["hi"] // slot_us + 1))
-    if tie_col:
-        r = r.option("tieColumn", tie_col)
-    return r.load()

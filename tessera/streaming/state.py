@@ -7,13 +7,18 @@ with the totals and seen positions it had committed.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import groupby
+from operator import itemgetter
 
 import pandas as pd
+import pyarrow as pa
+from pyarrow import fs
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from tessera.functions.text import explode_tokens
+from tessera.operators.offsets import batch_slot
 from tessera.session import ship_package
 from tessera.streaming.runner import read_batches, run_stateful
 
@@ -119,13 +124,12 @@ def batch_folders(lines: DataFrame, out: str, checkpoint: str, prefix: str, suff
                   seconds: int = 5) -> DataFrame:
     """Save each arrival slot's values in its own text folder prefix-<slot ms>.suffix.
 
-    The stream goes to a text file sink partitioned by folder name; the sink
-    commits every micro-batch exactly once, so a retried batch cannot leave
-    a second copy.  Returns (folder, value) for every line read back.
+    A folder has one file per micro-batch that brought lines of its slot,
+    named for that micro-batch; a retried one replaces its own files.
+    Returns (folder, value) for every line read back.
     """
     spark = lines.sparkSession
-    from tessera.operators.offsets import batch_slot
-
+    ship_package(spark)
     named = lines.where(F.col("value").isNotNull()).select(
         F.format_string(
             "%s-%d%s", F.lit(prefix), F.unix_millis(batch_slot(F.col(ts), seconds)),
@@ -133,12 +137,26 @@ def batch_folders(lines: DataFrame, out: str, checkpoint: str, prefix: str, suff
         ).alias("folder"),
         "value",
     )
-    # One writer per folder: shuffle each slot's lines to one task, so a
-    # folder gets one file per micro-batch rather than one per task.
+
+    def save(batch: DataFrame, batch_id: int) -> None:
+        def write(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            store, root = fs.FileSystem.from_uri(out)
+            rows = (row for part in parts for row in zip(*(c.to_pylist() for c in part.columns)))
+            for folder, lines in groupby(rows, itemgetter(0)):
+                store.create_dir(f"{root}/{folder}")
+                with store.open_output_stream(f"{root}/{folder}/lines-{batch_id}.txt") as file:
+                    for _, value in lines:
+                        file.write(f"{value}\n".encode())
+            yield from ()
+
+        # One task writes all of a folder's lines, so that they make one file.
+        dealt = batch.repartition("folder").sortWithinPartitions("folder")
+        dealt.mapInArrow(write, "folder string").write.format("noop").mode("overwrite").save()
+
     q = (
-        named.repartition("folder").writeStream.format("text").outputMode("append").partitionBy("folder")
-        .option("checkpointLocation", checkpoint).option("path", out)
+        named.writeStream.foreachBatch(save).option("checkpointLocation", checkpoint)
         .trigger(availableNow=True).start()
     )
     q.awaitTermination()
-    return spark.read.schema("value string, folder string").text(out).select("folder", "value")
+    read = spark.read.option("recursiveFileLookup", "true").schema("value string").text(out)
+    return read.select(F.element_at(F.split("_metadata.file_path", "/"), -2).alias("folder"), "value")

@@ -11,6 +11,7 @@ import os
 import tempfile
 from collections import Counter
 
+from tessera.sources.replay import replay_stream
 from tessera.streaming import relay, state, wordcount
 
 from compare import rows_of
@@ -113,6 +114,19 @@ def test_hours_late_records_pass_and_count(spark):
     assert got.count() == 20
 
 
+def test_event_time_counts_drop_only_late_lines(spark):
+    base = tempfile.mkdtemp(prefix="punctual-")
+    # Seconds after T0 at which the lines of each step were sent; the last step has one far too late.
+    for step, sent in enumerate([[0, 3], [600], [598, 10, 601]]):
+        lines = [(s, T0 + dt.timedelta(seconds=s), T0 + dt.timedelta(seconds=900), "a") for s in sent]
+        spark.createDataFrame(lines, FEED).write.parquet(f"{base}/in/p{step}")
+        feed = spark.readStream.schema(FEED).parquet(f"{base}/in/*")
+        got = wordcount.punctual_word_counts(feed, f"{base}/out", f"{base}/ck", "sent_at", "15 seconds", "2 minutes")
+    assert [(r[0] - T0, r[3]) for r in sorted(got.collect())] == [
+        (dt.timedelta(0), 2), (dt.timedelta(seconds=585), 1), (dt.timedelta(seconds=600), 2)
+    ]
+
+
 def test_relay_restart_keeps_its_first_start_offsets(spark):
     schema = "topic string, partition int, offset bigint, key string, value string, ts timestamp"
     base = tempfile.mkdtemp(prefix="relay-")
@@ -153,18 +167,14 @@ def test_relay_restart_neither_loses_nor_repeats(spark):
     assert os.path.isdir(f"{out}/ledger")
 
 
-def test_replay_source_resumes_after_its_last_slot(spark):
-    from tessera.sources.replay import replay_stream
-
+def test_replay_source_restarts_within_a_slot(spark):
     rows = _feed_rows()
     base = tempfile.mkdtemp(prefix="replay-")
-    src, out, ck = f"{base}/feed", f"{base}/out", f"{base}/ck"
-    ordered = sorted(rows, key=lambda r: (r[2], r[0]))
-    half = len(ordered) // 2
-    spark.createDataFrame(ordered[:half], FEED).coalesce(1).write.mode("append").parquet(src)
-    wordcount.batch_word_counts(replay_stream(spark, src, FEED, "arrived_at", "seq", 5, 3), out, ck)
-    spark.createDataFrame(ordered[half:], FEED).coalesce(1).write.mode("append").parquet(src)
-    got = wordcount.batch_word_counts(replay_stream(spark, src, FEED, "arrived_at", "seq", 5, 3), out, ck)
+    # Each step has lines of every slot, so the second brings lines of slots read before.
+    for step in range(2):
+        spark.createDataFrame(rows[step::2], FEED).coalesce(2).write.mode("append").parquet(f"{base}/feed")
+        lines = replay_stream(spark, f"{base}/feed", FEED, ["arrived_at", "seq"], split_bytes=500)
+        got = wordcount.batch_word_counts(lines, f"{base}/out", f"{base}/ck")
     want = Counter()
     for r in rows:
         slot = int(r[2].replace(tzinfo=dt.timezone.utc).timestamp()) // 5 * 5
@@ -174,6 +184,22 @@ def test_replay_source_resumes_after_its_last_slot(spark):
     assert got_map == dict(want)
 
 
+def test_batch_folders_have_their_names_and_replace_a_retried_batch(spark):
+    base = tempfile.mkdtemp(prefix="folders-")
+    start = int(T0.replace(tzinfo=dt.timezone.utc).timestamp()) // 5 * 5000
+    for step in range(2):
+        lines = [(step, T0, T0 + dt.timedelta(seconds=5 * i), f"{step} {i}") for i in range(3)]
+        spark.createDataFrame(lines, FEED).write.parquet(f"{base}/in/p{step}")
+    names = {f"feed-{start + 5000 * i}.txt" for i in range(3)}
+    want = sorted((f"feed-{start + 5000 * i}.txt", f"{step} {i}") for step in range(2) for i in range(3))
+    # The second pass has a new checkpoint, as if the first had failed before its commit.
+    for attempt in range(2):
+        feed = spark.readStream.schema(FEED).parquet(f"{base}/in/*")
+        got = state.batch_folders(feed, f"{base}/out", f"{base}/ck{attempt}", "feed", "txt")
+        assert rows_of(got) == want
+        assert {n for n in os.listdir(f"{base}/out") if not n.startswith("_")} == names
+
+
 def test_watched_text_folder_reads_each_file_once(spark):
     base = tempfile.mkdtemp(prefix="watched-")
     folder, out, ck = f"{base}/in", f"{base}/out", f"{base}/ck"

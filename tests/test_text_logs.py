@@ -81,7 +81,7 @@ def test_byte_offsets_example(spark):
     assert rows_of(line_byte_offsets(df)) == [("f", 0, 0, "é a"), ("f", 1, 5, "bb"), ("g", 0, 0, "")]
 
 
-def test_reconcile_and_commit_rules(spark):
+def test_reconcile_and_commit_rules(spark, tmp_path):
     import datetime as dt
 
     from tessera.operators import offsets
@@ -105,11 +105,25 @@ def test_reconcile_and_commit_rules(spark):
     got = rows_of(offsets.reconcile(log, marks, "g"))
     assert got == [("t", 0, 10), ("t", 1, 15), ("t", 2, 17), ("t", 3, 20)]
     ends = offsets.log_ranges(log).select("topic", "partition", F.col("latest").alias("offset"))
-    once = offsets.commit(marks, ends, "g")
-    twice = offsets.commit(once.withColumn("saved_at", F.current_timestamp()), ends, "g")
-    assert rows_of(once) == rows_of(twice)
-    assert ("g", "gone", 0, 99) in rows_of(once) and ("h", "t", 3, 11) in rows_of(once)
-
+    store = f"{tmp_path}/store"
+    once = rows_of(offsets.commit(store, marks, ends, "g"))
+    assert once == [("g", "gone", 0, 99), *(("g", "t", p, 20) for p in range(4)), ("h", "t", 3, 11)]
+    assert rows_of(offsets.commit(store, marks, ends, "g")) == once
+    # Another group's commit goes into the same store and leaves the first one's rows alone.
+    assert rows_of(offsets.commit(store, marks, ends.where("partition = 3"), "h")) == [*once[:-1], ("h", "t", 3, 20)]
+
+
+def test_rerun_batch_replaces_only_its_ledger_rows(spark, tmp_path):
+    from tessera.sources.versions import current_rows, replace_groups
+
+    schema = "batch int, partition int, until_offset bigint"
+    rows = [(b, p, 10 * b + p) for b in range(10) for p in range(2)]
+    assert current_rows(spark, f"{tmp_path}/ledger", schema, ["batch"]).count() == 0
+    replace_groups(spark.createDataFrame(rows, schema), f"{tmp_path}/ledger")
+    # Run again, batch 4 has records of one partition only.
+    replace_groups(spark.createDataFrame([(4, 1, 45)], schema), f"{tmp_path}/ledger")
+    want = sorted([r for r in rows if r[0] != 4] + [(4, 1, 45)])
+    assert sorted(map(tuple, current_rows(spark, f"{tmp_path}/ledger", schema, ["batch"]).collect())) == want
 
 
 def test_sequence_file_holds_small_and_large_keys(spark, tmp_path):
