@@ -1,9 +1,10 @@
-"""Passages that occur in more than one document, found by content-defined chunks.
+"""Passages of some length that occur in more than one document, wherever they stand.
 
-A gear hash rolls over each text's bytes, and a chunk ends where the hash is
-larger than at all places nearby.  So the ends depend on the bytes around them
-alone: text put in or taken out moves no other ends, and a repeated passage has
-the same chunks wherever it stands.  Chunks are compared by 128-bit digests.
+Two texts share a passage of ``n`` words exactly if they share a window of
+``n`` consecutive words.  A first pass samples every window by the largest hash
+among the short word runs in it: equal windows have equal samples, and
+neighbours mostly have the same one, so there are few.  Only windows whose
+sample occurs in several documents are then compared, by 128-bit digests.
 """
 
 from __future__ import annotations
@@ -14,17 +15,14 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tessera.llm.tables import map_batches
-from tessera.llm.words import SPACE, RangeHash, blocks, mix
+from tessera.llm.tables import hash_filter, map_batches, may_hold
+from tessera.llm.words import RangeHash, Words, blocks, mix
 
-#: A chunk ends where the hash is the largest within so many bytes on both sides: 41 bytes a chunk on average.
-NEIGHBOURHOOD = 20
+#: Words that documents must have in common, one after the other.
+MIN_WORDS = 50
 
-#: Words that a passage's whole chunks must hold.  The chunks at its ends reach
-#: into other text, so this finds passages from about twice as many words on.
-MIN_WORDS = 25
-
-_GEAR = mix(np.arange(1, 257, dtype=np.uint64)).astype(np.uint32)
+#: Bits of the filter of shared samples (32 MB).  With more samples other windows pass as well, but none is lost.
+SAMPLE_BITS = 1 << 28
 
 
 def _largest(values: np.ndarray, span: int) -> np.ndarray:
@@ -37,81 +35,112 @@ def _largest(values: np.ndarray, span: int) -> np.ndarray:
     return most
 
 
-def chunk_ends(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-    """Where the chunks of a block's texts end, including the ends of the texts that aren't empty."""
-    # Texts are set apart, so that none has an influence on the next one.
-    gap = 2 * NEIGHBOURHOOD
-    sizes = np.diff(offsets)
-    shift = np.repeat(np.arange(1, len(sizes) + 1) * gap, sizes)
-    places = np.arange(len(data)) + shift
-    rolled = np.zeros(len(data) + (len(sizes) + 1) * gap, np.uint32)
-    rolled[places] = _GEAR[data]
-    for step in (1, 2, 4, 8):  # doubles the bytes that each hash covers, up to 16
-        rolled[step:] += rolled[:-step] << np.uint32(step)
-    inside = np.zeros(len(rolled), bool)
-    inside[places] = True
-    rolled[~inside] = 0
-    most = _largest(rolled, NEIGHBOURHOOD)
-    here = rolled[places]
-    peak = (here > most[places - NEIGHBOURHOOD]) & (here >= most[places + 1])
-    return np.union1d(np.flatnonzero(peak) + 1, offsets[1:][sizes > 0])
-
-
-def text_chunks(docs: DataFrame) -> DataFrame:
-    """Chunks of every text (columns id and text): id, digest_a, digest_b, first_byte, end_byte and words."""
+def window_samples(words: Words, size: int) -> tuple[np.ndarray, np.ndarray]:
+    """First word and sample of every window of ``size`` words that stays within one text."""
+    last = len(words.hashes) - size + 1
+    if last <= 0:
+        return np.zeros(0, np.int64), np.zeros(0, np.uint64)
+    run = max(1, size // 3)
+    starts = np.arange(len(words.hashes) - run + 1)
+    samples = _largest(RangeHash(words.hashes).of(starts, starts + run), size - run + 1)
+    at = np.flatnonzero(words.text[:last] == words.text[size - 1 :])
+    return at, samples[at]
+
+
+def _sample_rows(texts: DataFrame, size: int) -> DataFrame:
+    """Rows (id, sample), one for each stretch of windows with the same sample."""
+    schema = T.StructType([T.StructField("id", texts.schema["id"].dataType), T.StructField("sample", T.LongType())])
+
+    def run(batch: pa.RecordBatch):
+        for first, data, offsets in blocks(batch.column(1)):
+            words = Words(data, offsets)
+            at, samples = window_samples(words, size)
+            text = words.text[at]
+            new = np.ones(len(at), bool)
+            new[1:] = (samples[1:] != samples[:-1]) | (text[1:] != text[:-1])
+            ids = batch.column(0).slice(first, len(offsets) - 1).take(pa.array(text[new]))
+            yield pa.RecordBatch.from_arrays([ids, pa.array(samples[new].view(np.int64))], schema.names)
+
+    return map_batches(texts, run, schema)
+
+
+def _window_rows(texts: DataFrame, size: int, known: np.ndarray) -> DataFrame:
+    """Windows whose sample may be in the filter ``known``: id, digest_a, digest_b, first_word, first_byte and end_byte."""
     schema = T.StructType(
-        [T.StructField("id", docs.schema["id"].dataType)]
-        + [T.StructField(x, T.LongType()) for x in ("digest_a", "digest_b", "first_byte", "end_byte", "words")]
+        [T.StructField("id", texts.schema["id"].dataType)]
+        + [T.StructField(x, T.LongType()) for x in ("digest_a", "digest_b", "first_word", "first_byte", "end_byte")]
     )
+    shared = texts.sparkSession.sparkContext.broadcast(known)
 
     def run(batch: pa.RecordBatch):
         for first, data, offsets in blocks(batch.column(1)):
-            ends = chunk_ends(data, offsets)
-            starts = np.concatenate([[0], ends[:-1]]).astype(np.int64)
-            text = np.searchsorted(offsets, starts, "right") - 1
-            spaces = np.concatenate([[0], np.cumsum(SPACE[data])])
-            digests = [RangeHash(x).of(starts, ends).view(np.int64) for x in (data, _GEAR[data] & np.uint32(0xFFFF))]
-            columns = [*digests, starts - offsets[text], ends - offsets[text], spaces[ends] - spaces[starts]]
+            words = Words(data, offsets)
+            at, samples = window_samples(words, size)
+            at = at[may_hold(shared.value, samples)]
+            if not len(at):
+                continue
+            text = words.text[at]
+            digests = [RangeHash(x).of(at, at + size).view(np.int64) for x in (words.hashes, mix(~words.hashes))]
+            places = [at - words.first[text], words.starts[at] - offsets[text], words.ends[at + size - 1] - offsets[text]]
             ids = batch.column(0).slice(first, len(offsets) - 1).take(pa.array(text))
-            yield pa.RecordBatch.from_arrays([ids, *map(pa.array, columns)], schema.names)
+            yield pa.RecordBatch.from_arrays([ids, *map(pa.array, [*digests, *places])], schema.names)
 
-    return map_batches(docs, run, schema)
+    return map_batches(texts, run, schema)
 
 
 def repeated_passages(docs: DataFrame, id: str = "doc_id", text: str = "text", min_words: int = MIN_WORDS) -> DataFrame:
-    """Runs of chunks that also occur in other documents, with at least ``min_words`` words.
+    """All text that lies in runs of at least ``min_words`` words which other documents have as well.
 
     Returns one row per passage and document that has it: the id,
     ``first_byte`` and ``end_byte`` in its UTF-8 text, ``n_words``,
-    ``first_id`` (the smallest id with one of its chunks) and ``kept``, which
-    is true where a passage stands first, so that all other copies can go.
-    Null and empty texts have no passages, nor have rows without an id; rows
-    that share an id are one document.
+    ``first_id`` (the smallest id with such a run) and ``kept``, which is true
+    where the text stands first.  A run is cut where ``first_id`` changes, so
+    its parts can be shorter; they don't overlap.  Whatever is not kept stands
+    whole in the document ``first_id``, where it is kept, so all of it can go.
+    White space between words makes no difference.  Null and empty texts have
+    no passages, nor have rows without an id; rows that share an id are one
+    document.
     """
     texts = docs.select(F.col(id).alias("id"), F.col(text).alias("text")).where("id IS NOT NULL")
-    chunks = text_chunks(texts)
-    digest = ["digest_a", "digest_b"]
-    shared = (
-        chunks.groupBy(*digest)
-        .agg(F.min("id").alias("first_id"), F.max("id").alias("last_id"))
+    samples = _sample_rows(texts, min_words).groupBy("sample").agg(F.min("id").alias("first_id"), F.max("id").alias("last_id"))
+    windows = _window_rows(texts, min_words, hash_filter(samples.where("first_id < last_id"), "sample", SAMPLE_BITS))
+    same = Window.partitionBy("digest_a", "digest_b")
+    along = Window.partitionBy("id").orderBy("first_word", "first_id")
+    follows = (F.col("first_word") - F.lag("first_word").over(along) <= 1) & (F.col("first_id") == F.lag("first_id").over(along))
+    runs = (
+        windows.withColumns({"first_id": F.min("id").over(same), "last_id": F.max("id").over(same)})
         .where("first_id < last_id")
-        .drop("last_id")
-    )
-    along = Window.partitionBy("id").orderBy("first_byte")
-    return (
-        chunks.join(shared, digest)
-        .dropDuplicates(["id", "first_byte"])
-        .withColumn("new", (F.coalesce(F.lag("end_byte").over(along), F.lit(-1)) != F.col("first_byte")).cast("int"))
-        .withColumn("passage", F.sum("new").over(along))
-        .groupBy("id", "passage")
+        .drop("digest_a", "digest_b", "last_id")
+        .withColumn("new", (~F.coalesce(follows, F.lit(False))).cast("int"))
+        .withColumn("run", F.sum("new").over(along))
+        .groupBy("id", "run", "first_id")
         .agg(
+            F.min("first_word").alias("first_word"),
+            (F.max("first_word") + min_words).alias("end_word"),
             F.min("first_byte").alias("first_byte"),
             F.max("end_byte").alias("end_byte"),
-            F.sum("words").alias("n_words"),
-            F.min("first_id").alias("first_id"),
         )
-        .where(F.col("n_words") >= min_words)
-        .select(
-            F.col("id").alias(id), "first_byte", "end_byte", "n_words", "first_id", (F.col("id") == F.col("first_id")).alias("kept")
+        .withColumn("kept", F.col("id") == F.col("first_id"))
+    )
+    # Windows overlap.  Words in a kept one are kept, and the others belong to the first run that has them.
+    before = Window.partitionBy("id").orderBy("run").rowsBetween(Window.unboundedPreceding, -1)
+    after = Window.partitionBy("id").orderBy("run").rowsBetween(1, Window.unboundedFollowing)
+
+    def first(unit: str):
+        taken = F.when(F.col("kept"), F.max(F.when(F.col("kept"), F.col(f"end_{unit}"))).over(before))
+        return F.greatest(f"first_{unit}", taken.otherwise(F.max(f"end_{unit}").over(before)))
+
+    def end(unit: str):
+        return F.least(f"end_{unit}", F.when(~F.col("kept"), F.min(F.when(F.col("kept"), F.col(f"first_{unit}"))).over(after)))
+
+    return (
+        runs.select(
+            F.col("id").alias(id),
+            first("byte").alias("first_byte"),
+            end("byte").alias("end_byte"),
+            (end("word") - first("word")).alias("n_words"),
+            "first_id",
+            "kept",
         )
+        .where("n_words > 0")
     )

@@ -48,18 +48,18 @@ def with_struct(
     return map_batches(df, run, T.StructType([*df.schema.fields, T.StructField(name, fields)]))
 
 
-#: Bits of a :func:`hash_filter`.  With more hashes more others pass as well, but none is lost.
+#: Usual bits of a :func:`hash_filter`, a power of two.  With more hashes more others pass as well, but none is lost.
 FILTER_BITS = 1 << 24
 
 
-def hash_filter(df: DataFrame, column: str) -> np.ndarray:
-    """A filter of fixed size over a column of 64-bit hashes: one bit for each value of their lowest bits."""
+def hash_filter(df: DataFrame, column: str, size: int = FILTER_BITS) -> np.ndarray:
+    """A filter of ``size`` bits over a column of 64-bit hashes: one bit for each value of their lowest bits."""
     bitmaps = (
-        df.select(F.col(column).bitwiseAND(F.lit(FILTER_BITS - 1)).alias("bit"))
+        df.select(F.col(column).bitwiseAND(F.lit(size - 1)).alias("bit"))
         .groupBy(F.expr("bit div 32768").alias("page"))
         .agg(F.expr("bitmap_construct_agg(bit % 32768)").alias("bits"))
     )
-    known = np.zeros((FILTER_BITS // 32768, 4096), np.uint8)
+    known = np.zeros((size // 32768, 4096), np.uint8)
     for page, bits in bitmaps.collect():  # at most as many pages as the filter has
         known[page] = np.frombuffer(bits, np.uint8)
     return known.ravel()
@@ -67,7 +67,7 @@ def hash_filter(df: DataFrame, column: str) -> np.ndarray:
 
 def may_hold(known: np.ndarray, hashes: np.ndarray) -> np.ndarray:
     """Whether each hash may be among those that the filter was made of."""
-    bit = hashes.astype(np.uint64) & np.uint64(FILTER_BITS - 1)
+    bit = hashes.astype(np.uint64) & np.uint64(8 * len(known) - 1)
     return (known[(bit >> np.uint64(3)).astype(np.int64)] >> (bit & np.uint64(7)).astype(np.uint8)) & 1 == 1
 
 

@@ -218,6 +218,16 @@ def test_repeated_passages_are_found_at_any_shift(spark, odd_docs, no_docs):
     assert repeated_passages.repeated_passages(no_docs).count() == 0
 
 
+def test_no_repeated_passage_is_lost(spark):
+    rng = random.Random(11)
+    passage = prose(rng, 1000)
+    common = " ".join(passage[400:430])  # a phrase that the first document has alone
+    texts = [" ".join([*prose(rng, 40), common, *prose(rng, 40)])]
+    texts += [" ".join(prose(rng, 20) + passage + prose(rng, 20)) for _ in range(2)]
+    found = repeated_passages.repeated_passages(docs_of(spark, texts)).collect()
+    assert sorted((r["doc_id"], r["n_words"], r["first_id"], r["kept"]) for r in found) == [(1, 1000, 1, True), (2, 1000, 1, False)]
+
+
 def test_token_files_round_trip(spark, tmp_path, odd_docs, odd_texts, no_docs):
     tokenizer = default_tokenizer()
     token_files.write_token_files(odd_docs, f"{tmp_path}/odd", tokenizer, end_id=2)
