@@ -228,6 +228,36 @@ def test_no_repeated_passage_is_lost(spark):
     assert sorted((r["doc_id"], r["n_words"], r["first_id"], r["kept"]) for r in found) == [(1, 1000, 1, True), (2, 1000, 1, False)]
 
 
+def test_repeated_passages_match_all_windows(spark):
+    rng, size = random.Random(12), 50
+    pool = [rng.choice("abc") * rng.randint(1, 3) for _ in range(900)]
+    texts = []
+    for _ in range(60):  # pieces of one text, many of them just long enough or just too short
+        cuts = [(rng.randrange(800), rng.choice([30, 49, 50, 51, 52, 90])) for _ in range(rng.randint(1, 4))]
+        texts.append(" ".join(w for a, n in cuts for w in [f"own{rng.random()}", *pool[a : a + n]]))
+    first, having = {}, collections.Counter()
+    windows = [[tuple(w[k : k + size]) for k in range(len(w) - size + 1)] for w in map(words, texts)]
+    for i, own in enumerate(windows):
+        for x in set(own):
+            first.setdefault(x, i)
+            having[x] += 1
+    want = {}
+    for i, own in enumerate(windows):
+        for k, x in enumerate(own):
+            if having[x] > 1:
+                for j in range(k, k + size):
+                    want[i, j] = want.get((i, j), False) or first[x] == i
+    got = {}
+    for r in repeated_passages.repeated_passages(docs_of(spark, texts)).collect():
+        text = texts[r["doc_id"]].encode()
+        start = len(text[: r["first_byte"]].split())
+        assert len(text[r["first_byte"] : r["end_byte"]].split()) == r["n_words"]
+        for j in range(start, start + r["n_words"]):
+            assert (r["doc_id"], j) not in got
+            got[r["doc_id"], j] = r["kept"]
+    assert got == want and {True, False} == set(want.values())
+
+
 def test_token_files_round_trip(spark, tmp_path, odd_docs, odd_texts, no_docs):
     tokenizer = default_tokenizer()
     token_files.write_token_files(odd_docs, f"{tmp_path}/odd", tokenizer, end_id=2)
