@@ -9,6 +9,8 @@ word positions), and each diagonal is then verified word by word.
 
 from __future__ import annotations
 
+from itertools import combinations
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -19,8 +21,9 @@ from tessera.llm.tables import hash_filter, map_batches, may_hold
 from tessera.llm.words import Words, blocks, mix
 from tessera.session import stored
 
-#: Six words each, within spans of 8, 9 and 10.
-MASKS = ("11011011", "110010111", "1110100011")
+#: Six words each, within spans of 8, 9 and 10.  For every distance from 4 to 12,
+#: some mask fits between words that are replaced at that distance.
+MASKS = ("11011011", "11110011", "110010111", "1110100011")
 
 #: Agreeing words that make an overlap, fewer only if the whole item is shorter, and the share of its span that agrees.
 MIN_WORDS = 12
@@ -30,11 +33,11 @@ MIN_SHARE = 0.75
 def seeds(words: Words, masks: tuple[str, ...]) -> tuple[np.ndarray, np.ndarray]:
     """First word and hash of every seed that fits into its text."""
     places, found = [np.zeros(0, np.int64)], [np.zeros(0, np.uint64)]
-    for number, mask in enumerate(masks):
+    for mask in masks:
         last = len(words.hashes) - len(mask) + 1
         if last <= 0:
             continue
-        total = np.full(last, number + 1, np.uint64)
+        total = np.full(last, int(mask, 2), np.uint64)
         for k, bit in enumerate(mask):
             if bit == "1":
                 total = total * np.uint64(0x9E3779B97F4A7C15) + words.hashes[k : k + last]
@@ -44,6 +47,15 @@ def seeds(words: Words, masks: tuple[str, ...]) -> tuple[np.ndarray, np.ndarray]
     return np.concatenate(places), np.concatenate(found)
 
 
+def short_masks(sizes: list[int], min_share: float) -> tuple[str, ...]:
+    """Masks for items of so many words: every choice of the words that may differ is left out by one of them."""
+    found = set()
+    for size in sizes:
+        for left_out in combinations(range(size), int(size * (1 - min_share) + 1e-9)):
+            found.add("".join("0" if k in left_out else "1" for k in range(size)).strip("0"))
+    return tuple(sorted(found - {""}))
+
+
 def _seed_rows(texts: DataFrame, masks: tuple[str, ...], known: np.ndarray | None = None) -> DataFrame:
     """Rows (id, position, seed) for texts with the columns id and text; ``known`` is a filter as packed bits."""
     schema = T.StructType(
@@ -118,13 +130,20 @@ def benchmark_overlaps(
     ``n_same`` (words that agree) and ``item_words``.  An overlap has at least
     ``min_words`` agreeing words, or all but a quarter of a shorter item's,
     and ``min_share`` of its span agrees.  Words are compared in small
-    letters.  Texts and items that are null, empty or shorter than every mask,
-    and rows without an id, have no overlaps.  Rows that share an id are one.
+    letters.  Items shorter than every mask get masks of their own.  Texts and
+    items that are null or empty, and rows without an id, have no overlaps.
+    Rows that share an id are one.
     """
     items = benchmark.select(F.col(item).alias("id"), F.col(item_text).alias("text")).where("id IS NOT NULL")
     texts = docs.select(F.col(id).alias("id"), F.col(text).alias("text")).where("id IS NOT NULL")
-    item_seeds = stored(_seed_rows(items, masks), "item-seeds")
-    hits = _seed_rows(texts, masks, hash_filter(item_seeds, "seed"))
+    sized = word_hashes(items).select("id", F.size("words").alias("size")).where(F.col("size").between(1, min(map(len, masks)) - 1))
+    # Fewer sizes than the shortest mask has places.
+    short = short_masks([r["size"] for r in sized.select("size").distinct().collect()], min_share)
+    seed_rows = _seed_rows(items, masks)
+    if short:
+        seed_rows = seed_rows.union(_seed_rows(items.join(sized.select("id").distinct(), "id", "left_semi"), short))
+    item_seeds = stored(seed_rows, "item-seeds")
+    hits = _seed_rows(texts, masks + short, hash_filter(item_seeds, "seed"))
     diagonals = stored(
         hits.withColumnRenamed("id", "doc")
         .join(item_seeds.select("seed", F.col("id").alias("item"), F.col("position").alias("item_position")), "seed")

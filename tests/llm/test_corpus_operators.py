@@ -136,6 +136,29 @@ def test_leaks_survive_replaced_words(spark, odd_docs, no_docs):
     assert decontaminate.benchmark_overlaps(no_docs, benchmark).count() == 0
 
 
+def test_leaks_survive_regular_replacements(spark):
+    rng = random.Random(13)
+    item = prose(rng, 60)
+    texts = [
+        " ".join(f"new{i}" if i % every == at else w for i, w in enumerate(item))
+        for every in range(4, 13)
+        for at in range(every)
+    ]
+    benchmark = spark.createDataFrame([(0, " ".join(item))], "item_id long, text string")
+    found = decontaminate.benchmark_overlaps(docs_of(spark, texts), benchmark)
+    assert {r["doc_id"] for r in found.collect()} == set(range(len(texts)))
+
+
+def test_short_items_are_found(spark):
+    rng = random.Random(14)
+    items = ["Which river is the longest", "name all seven hills of old Rome", "six times seven"]
+    texts = [" ".join([*prose(rng, 9), x, *prose(rng, 9)]) for x in [*items, "name all seven peaks of old Rome", "six times eight"]]
+    texts += ["all seven hills of old Rome", " ".join(prose(rng, 30))]
+    benchmark = spark.createDataFrame(list(enumerate(items)), "item_id long, text string")
+    found = decontaminate.benchmark_overlaps(docs_of(spark, texts), benchmark)
+    assert sorted((r["doc_id"], r["item_id"]) for r in found.collect()) == [(0, 0), (1, 1), (2, 2), (3, 1), (5, 1)]
+
+
 def test_secrets_are_told_from_other_strings(spark, odd_docs, no_docs):
     rng = random.Random(5)
     hexes = lambda n: "".join(rng.choices("0123456789abcdef", k=n))
