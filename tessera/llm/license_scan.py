@@ -10,6 +10,8 @@ the phrase that was found and by the length of its span.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -28,14 +30,51 @@ PHRASES = [
     ("cc-by-nc", "cc by nc"),
 ]
 
-#: Sentences from license notices, which may differ in a few words.
+_CC = {
+    "": [""],
+    "-nc": [" noncommercial", " non commercial"],
+    "-sa": [" sharealike", " share alike"],
+    "-nd": [" noderivatives", " noderivs", " no derivatives"],
+    "-nc-sa": [" noncommercial sharealike", " non commercial share alike"],
+    "-nc-nd": [" noncommercial noderivatives", " noncommercial noderivs", " non commercial no derivatives"],
+}
+_GNU = [
+    ("gpl-2", "general", "2"), ("gpl-3", "general", "3"), ("agpl-3", "affero general", "3"),
+    ("lgpl-2.1", "lesser general", "2 1"), ("lgpl-3", "lesser general", "3"),
+]
+
+#: Sentences from license notices, which may differ in a few words, but not in those in brackets:
+#: these tell a license from its relatives.  Brackets hold at least :data:`K` words, a sentence at most 66.
 STATEMENTS = [
     ("apache-2", "you may not use this file except in compliance with the license"),
+    ("apache-2", "licensed under the [apache license version 2 0]"),
+    ("boost-1", "distributed under the [boost software license version 1 0]"),
     ("bsd", "redistributions of source code must retain the above copyright notice"),
-    ("cc-by", "licensed under a creative commons attribution 4 0 international license"),
-    ("gpl-3", "licensed under the gnu general public license version 3"),
+    ("epl-1", "made available under the terms of the [eclipse public license v1 0]"),
+    ("epl-2", "made available under the terms of the [eclipse public license 2 0]"),
+    ("epl-2", "made available under the terms of the [eclipse public license v 2 0]"),
+    ("isc", "permission to use copy modify and or distribute this software for any purpose with or without fee is hereby granted"),
     ("mit", "permission is hereby granted free of charge to any person obtaining a copy of this software"),
-    ("mpl-2", "this source code form is subject to the terms of the mozilla public license v 2 0"),
+    ("mpl-1.1", "the contents of this file are subject to the [mozilla public license version 1 1]"),
+    ("mpl-2", "this source code form is subject to the terms of the [mozilla public license v 2 0]"),
+    ("unlicense", "this is free and unencumbered software released into the public domain"),
+    ("zlib", "this software is provided as is without any express or implied warranty in no event will the authors be held liable"),
+    *(
+        (f"cc-by{kind}", f"licensed under a creative [commons attribution{name} {version}] license")
+        for kind, names in _CC.items()
+        for name in names
+        for version in ("4 0 international", "3 0 unported")
+    ),
+    *((f"cc-by{kind}", f"[cc by{kind.replace('-', ' ')} 4 0]") for kind in _CC),
+    *(
+        (label, sentence.format(name=name, version=version))
+        for label, name, version in _GNU
+        for sentence in (
+            "licensed under the [gnu {name} public license version {version}]",
+            "licensed under the [gnu {name} public license v{version}]",
+            "under the terms of the [gnu {name} public license] as published by the free software foundation either [version {version} of the license]",
+        )
+    ),
 ]
 
 
@@ -45,21 +84,35 @@ def license_words(text: Column) -> Column:
     return F.array_remove(F.split(small, r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"), "")
 
 
-def phrase_runs(spark: SparkSession) -> DataFrame:
-    """One row per run of :data:`K` words of every phrase, with its place."""
-    phrases = [(label, phrase, True) for label, phrase in PHRASES] + [(x, phrase, False) for x, phrase in STATEMENTS]
+def phrase_runs(spark: SparkSession, phrases: list[tuple[str, str]], statements: list[tuple[str, str]]) -> DataFrame:
+    """One row per run of :data:`K` words of every phrase, with its place; ``needed`` has a bit for each run in brackets."""
     rows = []
-    for number, (label, phrase, exact) in enumerate(phrases):
-        words = phrase.split()
+    for number, (label, phrase, exact) in enumerate([(*x, True) for x in phrases] + [(*x, False) for x in statements]):
+        words, fixed = [], []
+        for part, piece in enumerate(re.split(r"[\[\]]", phrase)):
+            words += piece.split()
+            fixed += [part if part % 2 else 0] * len(piece.split())
         runs = len(words) - K + 1
-        rows += [(number, label, exact, len(words), runs, at, *words[at : at + K]) for at in range(runs)]
-    columns = "phrase int, label string, exact boolean, phrase_words int, runs int, at int, a string, b string, c string"
+        if not 0 < runs <= 64:
+            raise ValueError(f"a phrase must have {K} to {K + 63} words: {phrase}")
+        needed = sum(1 << at for at in range(runs) if fixed[at] and fixed[at] == fixed[at + K - 1])
+        needed -= (needed >> 63) << 64  # as a signed number
+        rows += [(number, label, exact, len(words), runs, needed, at, *words[at : at + K]) for at in range(runs)]
+    columns = "phrase int, label string, exact boolean, phrase_words int, runs int, needed long, at int, a string, b string, c string"
     return spark.createDataFrame(rows, columns).withColumn("run", F.xxhash64("a", "b", "c"))
 
 
-def scan_licenses(docs: DataFrame, id: str = "doc_id", text: str = "text") -> DataFrame:
+def scan_licenses(
+    docs: DataFrame, id: str = "doc_id", text: str = "text",
+    phrases: list[tuple[str, str]] = PHRASES, statements: list[tuple[str, str]] = STATEMENTS,
+) -> DataFrame:
     """License phrases and statements of every document.
 
+    ``phrases`` and ``statements`` are pairs of a label and its words, in small
+    letters and without punctuation, as in :data:`PHRASES` and
+    :data:`STATEMENTS`.  Where several cover the same words of a document, the
+    one with most word runs in common gives the label.
+
     Returns per row of ``docs``: its id, ``n_words``, ``n_base`` (places of the
     short phrases), ``first_word`` and ``last_word`` (the first and last of
     these places, else null), ``base_labels`` and ``labels`` (those of the
@@ -76,10 +129,10 @@ def scan_licenses(docs: DataFrame, id: str = "doc_id", text: str = "text") -> Da
         .withColumn("run", F.xxhash64("word0", "word1", "word2"))
     )
     same = (F.col("word0") == F.col("a")) & (F.col("word1") == F.col("b")) & (F.col("word2") == F.col("c"))
-    phrase = ["id", "phrase", "label", "exact", "phrase_words", "runs"]
+    phrase = ["id", "phrase", "label", "exact", "phrase_words", "runs", "needed"]
     diagonals = (
-        # The phrases above make under a hundred rows.
-        runs.join(F.broadcast(phrase_runs(docs.sparkSession)), "run")
+        # At most 64 rows for each phrase.
+        runs.join(F.broadcast(phrase_runs(docs.sparkSession, phrases, statements)), "run")
         .where(same)
         .groupBy(*phrase, (F.col("position") - F.col("at")).alias("diagonal"))
         .agg(
@@ -95,23 +148,37 @@ def scan_licenses(docs: DataFrame, id: str = "doc_id", text: str = "text") -> Da
         .withColumn("copy", F.sum("apart").over(along))
         .groupBy(*phrase, "copy")
         .agg(
+            F.bit_count(F.bit_or("found")).alias("same"),
             (F.bit_count(F.bit_or("found")) / F.col("runs")).alias("share"),
+            (F.bit_or("found").bitwiseAND(F.col("needed")) == F.col("needed")).alias("named"),
             F.min("first").alias("first"),
             F.max("last").alias("last"),
         )
         .where(
             F.when(F.col("exact"), F.col("share") == 1).otherwise(
-                (F.col("share") >= MIN_SHARE) & (F.col("last") - F.col("first") < 1.5 * F.col("phrase_words"))
+                F.col("named") & (F.col("share") >= MIN_SHARE) & (F.col("last") - F.col("first") < 1.5 * F.col("phrase_words"))
             )
         )
     )
+    # No copy is longer than this, so all that share words with it begin within this distance.
+    longest = int(1.5 * max(len(words.split()) for _, words in [*phrases, *statements])) + 1
+    near = Window.partitionBy("id").orderBy("first").rangeBetween(-longest, longest)
+    copies = copies.withColumn("near", F.collect_set(F.struct("first", "last", "same", "share")).over(near)).withColumn(
+        "best",
+        ~F.exists(
+            "near",
+            lambda x: (x["first"] <= F.col("last"))
+            & (x["last"] >= F.col("first"))
+            & (F.struct(x["same"], x["share"]) > F.struct("same", "share")),
+        ),
+    )
     base = F.when(F.col("exact"), F.col("first"))
-    findings = copies.groupBy("id").agg(
+    findings = copies.where("best OR exact").groupBy("id").agg(
         F.count(base).alias("n_base"),
         F.min(base).cast("long").alias("first_word"),
         F.max(base).cast("long").alias("last_word"),
         F.array_join(F.sort_array(F.collect_set(F.when(F.col("exact"), F.col("label")))), ",").alias("base_labels"),
-        F.array_join(F.sort_array(F.collect_set("label")), ",").alias("labels"),
+        F.array_join(F.sort_array(F.collect_set(F.when(F.col("best"), F.col("label")))), ",").alias("labels"),
         F.max("share").alias("score"),
     )
     found = findings.withColumnRenamed("id", "found_id")

@@ -227,6 +227,30 @@ def test_licenses_match_a_plain_search(odd_docs, no_docs, spark):
     assert license_scan.scan_licenses(no_docs).count() == 0
 
 
+def test_related_licenses_get_their_own_labels(spark):
+    commons = "Licensed under a Creative Commons Attribution{} 4.0 International License."
+    want = {
+        commons.format(""): "cc-by",
+        commons.format("-NonCommercial"): "cc-by-nc",
+        commons.format("-ShareAlike"): "cc-by-sa",
+        commons.format("-NoDerivatives"): "cc-by-nd",
+        commons.format("-NonCommercial-ShareAlike"): "cc-by-nc-sa",
+        "Shared as CC BY-NC-SA 4.0 by us": "cc-by-nc-sa",
+        "Licensed under the GNU General Public License, version 2": "gpl-2",
+        "Licensed under the GNU General Public License version 3": "gpl-3",
+        "Licensed under the GNU General Public License version 1": "",
+        "Released under the GNU Lesser General Public License version 3": "lgpl-3",
+        "Released under the GNU Affero General Public License v3": "agpl-3",
+        "under the terms of the GNU General Public License as published by the Free Software Foundation; "
+        "either version 2 of the License, or (at your option) any later version": "gpl-2",
+    }
+    got = {r["doc_id"]: r["labels"] for r in license_scan.scan_licenses(docs_of(spark, want)).collect()}
+    assert [got[i] for i in range(len(want))] == list(want.values())
+    own = [("house", "for use within our own house only"), ("garden", "for use within our own garden only")]
+    found = license_scan.scan_licenses(docs_of(spark, ["For use within our own garden only!"]), statements=own)
+    assert found.first()["labels"] == "garden"
+
+
 def test_repeated_passages_are_found_at_any_shift(spark, odd_docs, no_docs):
     rng = random.Random(7)
     passage = prose(rng, 55)
