@@ -23,10 +23,10 @@ from pyspark.sql import types as T
 
 from tessera.llm.tables import map_batches
 from tessera.llm.tokens import word_encoder
-from tessera.session import shared_root
+from tessera.session import shared_root, stored
 
-#: Labelled findings that the forest is trained on, at most: those with the smallest hashes.
-MAX_FINDINGS = 20_000
+#: Labelled findings of each kind that the forest is trained on, at most: those with the smallest hashes.
+MAX_FINDINGS = 10_000
 
 REDACTED = "[secret]"
 
@@ -132,14 +132,17 @@ class Forest:
 
 
 def train_forest(findings: DataFrame, trees: int = 20, depth: int = 6, max_findings: int = MAX_FINDINGS) -> Forest | None:
-    """Train on at most ``max_findings`` labelled findings (columns features and is_secret).
+    """Train on labelled findings (columns features and is_secret), at most ``max_findings`` of each kind.
 
-    Returns None if there are none of one kind.
+    Findings with the same features count once, so neither many copies of one
+    nor a great majority of one kind keep others out.  Returns None if there
+    are none of one kind.
     """
+    known = stored(findings.where("is_secret IS NOT NULL").select("features", "is_secret").distinct(), "findings")
+    some = [known.where(F.col("is_secret") == x).orderBy(F.xxhash64("features"), "features").limit(max_findings) for x in (0, 1)]
     rows = (
-        findings.where("is_secret IS NOT NULL")
-        .orderBy(F.xxhash64("features"), "features", "is_secret")
-        .limit(max_findings)
+        some[0]
+        .union(some[1])
         .select(array_to_vector("features").alias("features"), F.col("is_secret").cast("double").alias("label"))
         .persist()
     )

@@ -178,6 +178,15 @@ def test_secrets_are_told_from_other_strings(spark, odd_docs, no_docs):
     assert secret_scan.find_secrets(docs, None, tokenizer).count() == 120
 
 
+def test_rare_credentials_reach_the_forest(spark):
+    n = len(secret_scan.FEATURES)
+    rows = [([float(i)] * n, 0) for i in range(300)] + [([7.5] * n, 0)] * 300 + [([1000.0 + i] * n, 1) for i in range(3)]
+    forest = secret_scan.train_forest(spark.createDataFrame(rows, "features array<double>, is_secret int"), max_findings=20)
+    assert forest is not None
+    low, high = forest.probability(np.array([[5.0] * n, [1001.0] * n]))
+    assert low < 0.5 < high
+
+
 def test_rollup_adds_signed_changes_once(spark, tmp_path, odd_docs):
     store, tokenizer = f"{tmp_path}/totals", default_tokenizer()
     schema = "text string, source string, lang string, sign int"
