@@ -1,7 +1,7 @@
 """Credentials in documents, told from other odd strings by a random forest.
 
 Every long run of letters, digits and ``+/_-`` that isn't a plain word is a
-candidate.  A forest trained on labelled findings looks at its length, the
+candidate, and so is every value that is assigned to a secret's name.  A forest trained on labelled findings looks at its length, the
 changes between kinds of characters, how much of it a dictionary covers, paths
 and addresses around it, and the words before it.
 """
@@ -10,7 +10,6 @@ from __future__ import annotations
 
 import re
 import uuid
-from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -33,7 +32,13 @@ REDACTED = "[secret]"
 CANDIDATE = re.compile(r"[A-Za-z0-9+/_-]{16,}={0,2}")
 PLAIN_WORD = re.compile(r"[A-Z]?[a-z]+|[a-z]+(?:-[a-z]+)+")
 SECRET_NAME = re.compile(r"(?i)(?:secret|token|passw(?:or)?d|pwd|credential|bearer|auth|(?:api|access|private)[_-]?key)")
-ASSIGNED = re.compile(r"""[=:]\s*["']?$""")
+ASSIGNED = re.compile(r"""(?i)[=:]\s*["']?(?:(?:bearer|basic)\s+)?$""")
+#: A value assigned to a secret's name: all between quotes, or else up to the next white space, without closing marks.
+VALUE = re.compile(
+    SECRET_NAME.pattern
+    + r"""[\w-]{0,30}["']?\s{0,9}[=:]\s{0,9}(?:"(?:(?:bearer|basic)\s+)?((?:[^"\\\n]|\\.)+)"|'(?:(?:bearer|basic)\s+)?((?:[^'\\\n]|\\.)+)'"""
+    + r"""|(?:(?:bearer|basic)\s+)?([^\s"'=:]\S*?)(?=[,;.)\]}"']*(?:\s|$)))"""
+)
 ACCESS_KEY = re.compile(r"A[KS]IA[A-Z0-9]{16}|gh[pousr]_[A-Za-z0-9]{36}|xox[abprs]-[A-Za-z0-9-]+")
 
 FEATURES = [
@@ -46,44 +51,57 @@ def _kind(c: str) -> int:
     return 0 if c.isdigit() else 1 if c.isupper() else 2 if c.islower() else 3
 
 
+def dictionary_share(found: str, tokenizer: str) -> float:
+    """How much of a string is vocabulary pieces of four characters or more; 1 for a whole word of the vocabulary."""
+    pieces = word_encoder(tokenizer).tokenizer.encode(found, add_special_tokens=False).offsets
+    return 1.0 if len(pieces) == 1 else sum(b - a for a, b in pieces if b - a >= 4) / len(found)
+
+
 def features(text: str, first: int, end: int, tokenizer: str) -> list[float]:
     """The values of :data:`FEATURES` for a candidate within its text."""
     found, before = text[first:end], text[max(0, first - 40) : first]
     n = len(found)
     kinds = [_kind(c) for c in found]
-    pieces = word_encoder(tokenizer).tokenizer.encode(found, add_special_tokens=False).offsets
     return [
         float(n),
         kinds.count(0) / n,
         kinds.count(1) / n,
         sum(a != b for a, b in zip(kinds, kinds[1:])) / n,
         len(set(zip(found, found[1:]))) / max(n - 1, 1),
-        sum(b - a for a, b in pieces if b - a >= 4) / n,
+        dictionary_share(found, tokenizer),
         float("/" in found or before[-1:] in ("/", "@", ".", "\\") or text[end : end + 1] in ("@", "/", "\\")),
         float(ASSIGNED.search(before) is not None),
         float(SECRET_NAME.search(before) is not None),
     ]
 
 
-def candidates(text: str) -> Iterator[tuple[int, int]]:
-    """Start and end of every candidate in a text."""
-    for m in CANDIDATE.finditer(text):
-        if not PLAIN_WORD.fullmatch(m[0]):
-            yield m.start(), m.end()
+def candidates(text: str) -> list[tuple[int, int]]:
+    """Start and end of every candidate in a text, in order; a long run within an assigned value is one of its own."""
+    found = {m.span() for m in CANDIDATE.finditer(text) if not PLAIN_WORD.fullmatch(m[0])}
+    found |= {m.span(m.lastindex) for m in VALUE.finditer(text) if m[m.lastindex] != REDACTED}
+    return sorted(found)
 
 
-def label_by_form(text: str, first: int, end: int) -> int | None:
+def label_by_form(text: str, first: int, end: int, tokenizer: str) -> int | None:
     """A finding's label where its form settles it: 1 for a credential, 0 for something else, else None.
 
-    Known key formats, and values with digits that are assigned to a secret's
-    name, are credentials.  Plain numbers, and strings that stand beside no
-    such name and are assigned to nothing, aren't.
+    Known key formats are credentials, and so are values assigned to a secret's
+    name that have digits, or at least eight characters of which a dictionary
+    covers less than half.  Plain numbers, single words of the dictionary, and
+    strings that stand beside no such name and are assigned to nothing, aren't.
     """
     found, before = text[first:end], text[max(0, first - 40) : first]
     named, assigned = SECRET_NAME.search(before) is not None, ASSIGNED.search(before) is not None
-    if ACCESS_KEY.fullmatch(found) or (named and assigned and not found.isdigit() and any(c.isdigit() for c in found)):
+    if ACCESS_KEY.fullmatch(found):
+        return 1
+    if found.isdigit() or not (named or assigned):
+        return 0
+    if not (named and assigned):
+        return None
+    if any(c.isdigit() for c in found):
         return 1
-    return 0 if found.isdigit() or not (named or assigned) else None
+    share = dictionary_share(found, tokenizer)
+    return 0 if share == 1 and found.isalpha() else 1 if share < 0.5 and len(found) >= 8 else None
 
 
 def findings_by_form(docs: DataFrame, tokenizer: str, text: str = "text") -> DataFrame:
@@ -101,7 +119,7 @@ def findings_by_form(docs: DataFrame, tokenizer: str, text: str = "text") -> Dat
             for t in batch.column(0).to_pylist()
             if t
             for a, b in candidates(t)
-            if (label := label_by_form(t, a, b)) is not None
+            if (label := label_by_form(t, a, b, tokenizer)) is not None
         ]
         if rows:
             values, labels = zip(*rows)
@@ -169,15 +187,26 @@ def train_forest(findings: DataFrame, trees: int = 20, depth: int = 6, max_findi
     )
 
 
-def _scored(texts: list[str | None], forest: Forest | None, tokenizer: str) -> list[tuple[int, int, int, float]]:
-    """Text index, start, end and probability of every candidate; without a forest its form decides."""
+def _secrets(
+    texts: list[str | None], forest: Forest | None, tokenizer: str, threshold: float
+) -> list[tuple[int, int, int, float]]:
+    """Text index, start, end and probability of every credential, in order; without a forest its form decides."""
     found = [(i, a, b) for i, t in enumerate(texts) if t for a, b in candidates(t)]
     if not found:
         return []
     if forest is None:
-        return [(i, a, b, float(label_by_form(texts[i], a, b) or 0)) for i, a, b in found]
-    values = forest.probability(np.array([features(texts[i], a, b, tokenizer) for i, a, b in found]))
-    return [(*f, p) for f, p in zip(found, values.tolist())]
+        chances = [float(label_by_form(texts[i], a, b, tokenizer) or 0) for i, a, b in found]
+    else:
+        chances = forest.probability(np.array([features(texts[i], a, b, tokenizer) for i, a, b in found])).tolist()
+    secrets: list[tuple[int, int, int, float]] = []
+    for (i, a, b), p in zip(found, chances):
+        if p < threshold:
+            continue
+        if secrets and secrets[-1][0] == i and a < secrets[-1][2]:  # parts of one value
+            _, a, end, other = secrets.pop()
+            b, p = max(b, end), max(p, other)
+        secrets.append((i, a, b, p))
+    return secrets
 
 
 def find_secrets(
@@ -199,7 +228,7 @@ def find_secrets(
 
     def run(batch: pa.RecordBatch):
         texts = batch.column(1).to_pylist()
-        rows = [(i, a, b, texts[i][a : a + 4], p) for i, a, b, p in _scored(texts, forest, tokenizer) if p >= threshold]
+        rows = [(i, a, b, texts[i][a : a + 4], p) for i, a, b, p in _secrets(texts, forest, tokenizer, threshold)]
         if rows:
             where, *columns = zip(*rows)
             ids = batch.column(0).take(pa.array(where))
@@ -216,9 +245,8 @@ def redact_secrets(
     def run(batch: pa.RecordBatch):
         at = batch.schema.get_field_index(text)
         texts = batch.column(at).to_pylist()
-        for i, a, b, p in reversed(_scored(texts, forest, tokenizer)):
-            if p >= threshold:
-                texts[i] = texts[i][:a] + REDACTED + texts[i][b:]
+        for i, a, b, _ in reversed(_secrets(texts, forest, tokenizer, threshold)):
+            texts[i] = texts[i][:a] + REDACTED + texts[i][b:]
         yield batch.set_column(at, batch.schema.field(at), pa.array(texts, batch.column(at).type))
 
     return map_batches(docs, run, docs.schema)

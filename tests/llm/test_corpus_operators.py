@@ -178,6 +178,20 @@ def test_secrets_are_told_from_other_strings(spark, odd_docs, no_docs):
     assert secret_scan.find_secrets(docs, None, tokenizer).count() == 120
 
 
+def test_short_and_odd_secrets_are_found(spark):
+    rng = random.Random(15)
+    # All credentials here are made up for the test.
+    letters = lambda n: "".join(rng.choices("bcdfghjklmnpqrstvwxz", k=n))
+    made = [f'token = "{letters(16)}"' if i % 2 else f'password = "{letters(4)}{i}&{letters(3)}"' for i in range(120)]
+    plain = [f"{name}: {word}" for name in ("token", "password") for word in ("the", "required", "string", "your", "number")]
+    texts = [f"{' '.join(prose(rng, 5))} {x} {' '.join(prose(rng, 5))}" for x in made + plain * 6]
+    tokenizer = default_tokenizer()
+    forest = secret_scan.train_forest(secret_scan.findings_by_form(docs_of(spark, texts), tokenizer))
+    new = ['password = "Tr0ub4dor&3"', 'token = "qwhzkfplmvbnxcrt"', "pwd=x7!k, next", "token: string"]
+    clean = secret_scan.redact_secrets(docs_of(spark, new), forest, tokenizer).orderBy("doc_id").collect()
+    assert [r["text"] for r in clean] == ['password = "[secret]"', 'token = "[secret]"', "pwd=[secret], next", "token: string"]
+
+
 def test_rare_credentials_reach_the_forest(spark):
     n = len(secret_scan.FEATURES)
     rows = [([float(i)] * n, 0) for i in range(300)] + [([7.5] * n, 0)] * 300 + [([1000.0 + i] * n, 1) for i in range(3)]
