@@ -66,13 +66,25 @@ def token_file_index(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def token_totals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Token totals by source and language: all documents come in, then those labelled toxic are withdrawn."""
+    """Token totals by source and language, without the documents labelled toxic.
+
+    All documents come in, those with repeated lines are revised to have each
+    line once, and the toxic ones are withdrawn.  The last batch is delivered
+    twice, which makes no difference.
+    """
     docs = _table(spark, data_dir, "documents").select("doc_id", "text", "source", "lang")
     toxic = _table(spark, data_dir, "labels").where("toxic = 1").select("doc_id").distinct()
     store, tokenizer = _new_folder(spark, "token-totals"), default_tokenizer()
+    once = F.array_join(F.array_distinct(F.split("text", "\n")), "\n")
+    revised = docs.withColumn("text", once)
+    old = docs.where(F.col("text") != once)
+    new = old.withColumn("text", once)
+    withdrawn = revised.join(toxic, "doc_id", "left_semi").withColumn("sign", F.lit(-1))
     for batch, changes in (
         ("load", docs.withColumn("sign", F.lit(1))),
-        ("withdraw-toxic", docs.join(toxic, "doc_id", "left_semi").withColumn("sign", F.lit(-1))),
+        ("revise", old.withColumn("sign", F.lit(-1)).union(new.withColumn("sign", F.lit(1)))),
+        ("withdraw-toxic", withdrawn),
+        ("withdraw-toxic", withdrawn),
     ):
         totals = token_rollup.signed_totals(changes, tokenizer, VOCABULARY.removesuffix(".json"))
         token_rollup.commit_batch(store, batch, totals)

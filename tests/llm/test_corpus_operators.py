@@ -22,6 +22,7 @@ from tessera.llm import (
     near_dedup,
     packing,
     quality_rules,
+    queries,
     repeated_passages,
     secret_scan,
     token_files,
@@ -214,6 +215,15 @@ def test_rollup_adds_signed_changes_once(spark, tmp_path, odd_docs):
     assert totals.count() == 2
 
 
+def test_token_totals_follow_revisions(spark, tmp_path):
+    texts = ["a b\na b\nc", "d e", "f\nf\nf", None]
+    rows = [(i, t, "s", "en") for i, t in enumerate(texts)]
+    spark.createDataFrame(rows, "doc_id long, text string, source string, lang string").write.parquet(f"{tmp_path}/documents.parquet")
+    spark.createDataFrame([(2, 1), (1, 0)], "doc_id long, toxic int").write.parquet(f"{tmp_path}/labels.parquet")
+    (row,) = queries.token_totals(spark, str(tmp_path)).collect()
+    assert (row["documents"], row["tokens"]) == (3, 5)
+
+
 def test_packing_places_every_token_once(spark, odd_docs, no_docs):
     rng = random.Random(6)
     sizes = {i: rng.choice([0, 1, 3, 40, 100, 128, 129, 700]) for i in range(400)}
