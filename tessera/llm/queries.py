@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from tessera.llm import (
     decontaminate,
     lattice_score,
+    lexical_search,
     license_scan,
     near_dedup,
     packing,
@@ -91,6 +92,11 @@ def token_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     return token_rollup.current_totals(spark, store)
 
 
+def benchmark_search(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten documents that match each benchmark item's words best."""
+    return lexical_search.search(_table(spark, data_dir, "documents"), _table(spark, data_dir, "benchmark"))
+
+
 def license_findings(spark: SparkSession, data_dir: str) -> DataFrame:
     """License phrases and statements in every document."""
     return license_scan.scan_licenses(_table(spark, data_dir, "documents"))

@@ -20,6 +20,9 @@ BLOCK_BYTES = 1 << 20
 SPACE = np.zeros(256, bool)
 SPACE[[0x20, 0x09, 0x0A, 0x0B, 0x0C, 0x0D]] = True
 
+#: ASCII characters that are neither letters nor digits.
+NO_TERM = np.array([b < 128 and not chr(b).isalnum() for b in range(256)])
+
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[65:91] += 32
 
@@ -67,17 +70,17 @@ class RangeHash:
 
 
 class Words:
-    """The words of a block of texts: runs of bytes that are not white space.
+    """The words of a block of texts: runs of bytes that are not white space (or other ``separators``).
 
     ``starts`` and ``ends`` are byte positions, ``text`` the index of each
     word's text within the block, ``first`` the index of each text's first
     word (one more entry than texts), and ``hashes`` 64-bit word hashes.
     """
 
-    def __init__(self, data: np.ndarray, offsets: np.ndarray, lower: bool = False):
+    def __init__(self, data: np.ndarray, offsets: np.ndarray, lower: bool = False, separators: np.ndarray = SPACE):
         self.data = _LOWER[data] if lower else data
         self.offsets = offsets
-        inside = ~SPACE[data]
+        inside = ~separators[data]
         before = np.zeros(len(data), bool)
         before[1:] = inside[:-1]
         after = np.zeros(len(data), bool)
