@@ -4,7 +4,8 @@ Each document's terms set a few bits of its signature.  The signatures of many
 documents are stored by bit: a slice holds one bit of all of them, so joining a
 term's slices with AND shows at once which documents may hold it.  Hash clashes
 only ever add documents.  A query's term weights summed over these bitmaps, times
-the most that a single term can count in a document, bound each score from above.
+the most that a term can count in a document, bound each score from above.  Terms
+that a document repeats have signatures of their own, as they can count more.
 Only documents whose bound reaches the best scores found so far are scored
 exactly; all others are proven to rank lower.
 
@@ -112,24 +113,21 @@ class Ranking:
         self.least[self.query[full]] = self.score[full]
 
 
-def upper_bounds(queries: Queries, doc: np.ndarray, term: np.ndarray, peak: np.ndarray) -> np.ndarray:
-    """For each query and document, a number that its score doesn't exceed.
+def weights_present(queries: Queries, n: int, doc: np.ndarray, term: np.ndarray, bits: int) -> np.ndarray:
+    """For each query and document, the weights of its terms that the document seems to hold.
 
-    ``doc`` and ``term`` list the documents' distinct terms, and ``peak`` has the
-    most that one occurring term can count in each document.
+    ``doc`` and ``term`` list the distinct terms of ``n`` documents, whose signatures have some ``bits``.
     """
-    bits = BITS_PER_TERM * int(np.bincount(doc, minlength=1).max())
     width = np.uint64(1 << max(6, bits.bit_length()))
-    signature = np.zeros((int(width), len(peak)), bool)
-    present = None
+    signature = np.zeros((int(width), n), bool)
     for k in range(SLICES):
         signature[(mix(term + np.uint64(k)) % width).astype(np.int64), doc] = True
     slices = np.packbits(signature, axis=1)
+    present = np.full((1, slices.shape[1]), 255, np.uint8)
     for k in range(SLICES):
-        bitmap = slices[(mix(queries.terms + np.uint64(k)) % width).astype(np.int64)]
-        present = bitmap if present is None else present & bitmap
-    weighted = np.unpackbits(present, axis=1, count=len(peak)) * queries.weights[:, None]
-    return np.add.reduceat(weighted[queries.used], queries.starts, axis=0) * peak
+        present = present & slices[(mix(queries.terms + np.uint64(k)) % width).astype(np.int64)]
+    weighted = np.unpackbits(present, axis=1, count=n) * queries.weights[:, None]
+    return np.add.reduceat(weighted[queries.used], queries.starts, axis=0)
 
 
 def exact_scores(
@@ -159,7 +157,7 @@ def rank_block(queries: Queries, ranking: Ranking, ids: np.ndarray, words: Words
     postings = postings[0][order], postings[1][order]
     most = np.zeros(len(ids), np.int64)
     np.maximum.at(most, text[known], count[known])
-    peak = gain(most, m)
+    once, peak = gain(np.ones(1, np.int64), m), gain(most, m)
     # Documents of like size share signatures, so that long ones don't fill up those of the others.
     by_size = np.argsort(distinct, kind="stable")
     by_size = by_size[most[by_size] > 0]
@@ -170,7 +168,11 @@ def rank_block(queries: Queries, ranking: Ranking, ids: np.ndarray, words: Words
         some, by_size = by_size[:n], by_size[n:]
         rows = np.repeat(first[some] - np.cumsum(distinct[some]) + distinct[some], distinct[some])
         rows += np.arange(len(rows))
-        bounds = upper_bounds(queries, np.repeat(np.arange(n), distinct[some]), term[rows], peak[some])
+        doc, bits = np.repeat(np.arange(n), distinct[some]), BITS_PER_TERM * int(distinct[some[-1]])
+        often = count[rows] > 1
+        # Terms that occur once, as most do, count less than those that occur more often.
+        bounds = weights_present(queries, n, doc, term[rows], bits) * once[some]
+        bounds += weights_present(queries, n, doc[often], term[rows[often]], bits) * (peak - once)[some]
         if ranking.least.min() == 1 and n > ranking.k:
             # Documents with the highest bounds come first, so that they can exclude others.
             doc = np.argpartition(-bounds, ranking.k)[:, : ranking.k].ravel()

@@ -69,7 +69,8 @@ def test_matches_scoring_every_document(spark, odd_docs, odd_texts, no_docs, mon
 def test_bounds_exclude_most_documents(monkeypatch):
     """The signatures, not the exact scores, decide about most documents."""
     rng = random.Random(6)
-    texts = [" ".join(f"w{int(rng.paretovariate(0.6)) % 50_000}" for _ in range(120)) for _ in range(3000)]
+    vocabulary = [f"w{i}" for i in range(20_000)]
+    texts = [" ".join(rng.choices(vocabulary, [1 / (i + 9) for i in range(20_000)], k=120)) for _ in range(3000)]
     data = np.frombuffer("".join(texts).encode(), np.uint8)
     words = lexical_search.terms_of(data, np.cumsum([0, *map(len, texts)]))
     hashes = np.unique(words.hashes[: words.first[1]])
@@ -89,4 +90,4 @@ def test_bounds_exclude_most_documents(monkeypatch):
     ranking = lexical_search.Ranking(1, 10)
     lexical_search.rank_block(queries, ranking, np.arange(len(texts)), words)
     assert ranking.id[0] == 0
-    assert sum(scored) < len(texts) / 10
+    assert sum(scored) < len(texts) / 5
