@@ -67,18 +67,26 @@ def test_matches_scoring_every_document(spark, odd_docs, odd_texts, no_docs, mon
 
 
 def test_bounds_exclude_most_documents(monkeypatch):
-    """The signatures, not the exact scores, decide about most documents."""
+    """Once a ranking is there, the signatures and not exact scores decide about most further documents."""
     rng = random.Random(6)
     vocabulary = [f"w{i}" for i in range(20_000)]
-    texts = [" ".join(rng.choices(vocabulary, [1 / (i + 9) for i in range(20_000)], k=120)) for _ in range(3000)]
-    data = np.frombuffer("".join(texts).encode(), np.uint8)
-    words = lexical_search.terms_of(data, np.cumsum([0, *map(len, texts)]))
-    hashes = np.unique(words.hashes[: words.first[1]])
+    weights = [1 / (i + 9) for i in range(20_000)]
+
+    def block(n):
+        texts = [" ".join(rng.choices(vocabulary, weights, k=120)) for _ in range(n)]
+        data = np.frombuffer("".join(texts).encode(), np.uint8)
+        return lexical_search.terms_of(data, np.cumsum([0, *map(len, texts)]))
+
+    first, later = block(3000), block(3000)
+    hashes = np.unique(first.hashes[: first.first[1]][:25])
     table = pa.table({"item": [0], "terms": pa.array([hashes.view(np.int64).tolist()], pa.list_(pa.int64()))})
     queries = lexical_search.Queries(table)
-    text, term, _ = lexical_search.distinct_terms(words)
-    at, found = queries.find(term)
-    queries.weigh(len(texts), len(words.hashes), collections.Counter(at[found].tolist()))
+    frequencies = collections.Counter()
+    for words in (first, later):
+        _, term, _ = lexical_search.distinct_terms(words)
+        at, found = queries.find(term)
+        frequencies.update(at[found].tolist())
+    queries.weigh(6000, len(first.hashes) + len(later.hashes), frequencies)
     scored = []
     exact = lexical_search.exact_scores
 
@@ -88,6 +96,8 @@ def test_bounds_exclude_most_documents(monkeypatch):
 
     monkeypatch.setattr(lexical_search, "exact_scores", counted)
     ranking = lexical_search.Ranking(1, 10)
-    lexical_search.rank_block(queries, ranking, np.arange(len(texts)), words)
+    lexical_search.rank_block(queries, ranking, np.arange(3000), first)
     assert ranking.id[0] == 0
-    assert sum(scored) < len(texts) / 5
+    scored.clear()
+    lexical_search.rank_block(queries, ranking, np.arange(3000, 6000), later)
+    assert sum(scored) < 3000 / 10, scored
