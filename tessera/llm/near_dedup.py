@@ -15,15 +15,14 @@ chance of about five in a million, before paths over other documents.
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tessera.llm.tables import hash_filter, map_batches, map_groups, may_hold
+from tessera.llm.group_links import Near, group_links
+from tessera.llm.tables import hash_filter, map_batches, may_hold
 from tessera.llm.words import Words, blocks, mix, run_hashes, sums_by
 from tessera.operators.graph import component_labels
 from tessera.session import stored
@@ -63,7 +62,7 @@ def shingle_sets(data: np.ndarray, offsets: np.ndarray, size: int = SHINGLE) ->
     return text[new], shingle[new]
 
 
-def signatures(docs: DataFrame, id: str, text: str) -> DataFrame:
+def signatures(docs: DataFrame, id: str, text: str, coordinates: int = COORDINATES) -> DataFrame:
     """Per row: id, number of shingles, a 128-bit digest of the shingle set, and its MinHash signature."""
     schema = T.StructType(
         [
@@ -82,15 +81,15 @@ def signatures(docs: DataFrame, id: str, text: str) -> DataFrame:
             sizes = sums_by(text_index, n)
             full = np.flatnonzero(sizes)
             digests = np.zeros((2, n), np.uint64)
-            rows = np.zeros((len(full), COORDINATES), np.int32)
+            rows = np.zeros((len(full), coordinates), np.int32)
             if len(full):
                 starts = np.searchsorted(text_index, full)
                 digests[0, full] = np.add.reduceat(shingles, starts)
                 digests[1, full] = np.add.reduceat(mix(shingles ^ np.uint64(0xA5A5A5A5)), starts)
-                for k, factor in enumerate(_FACTORS):
+                for k, factor in enumerate(_FACTORS[:coordinates]):
                     values = ((shingles * factor) >> np.uint64(32)).astype(np.uint32)
                     rows[:, k] = np.minimum.reduceat(values, starts).view(np.int32)
-            ends = np.cumsum(np.where(sizes > 0, COORDINATES, 0))
+            ends = np.cumsum(np.where(sizes > 0, coordinates, 0))
             signature = pa.ListArray.from_arrays(
                 pa.array(np.concatenate([[0], ends]), pa.int32()), pa.array(rows.ravel())
             )
@@ -108,54 +107,6 @@ def signatures(docs: DataFrame, id: str, text: str) -> DataFrame:
     return map_batches(docs.select(id, text), run, schema)
 
 
-def star_links(n: int, near: Callable[[int, np.ndarray], np.ndarray]) -> list[tuple[int, int]]:
-    """Links that connect 0..n-1 just as all near pairs do, at most n - 1 of them.
-
-    ``near(i, others)`` tells which of the others are near ``i``.  A member
-    that has been reached is not compared again with those reached before.
-    """
-    links = []
-    left = np.arange(n)
-    while len(left) > 1:
-        open_members, left = [int(left[0])], left[1:]
-        while open_members and len(left):
-            member = open_members.pop()
-            hit = near(member, left)
-            found = left[hit]
-            if len(found):
-                left = left[~hit]
-                links.extend((member, int(x)) for x in found)
-                open_members.extend(found.tolist())
-    return links
-
-
-def _link_schema(id_type: T.DataType) -> T.StructType:
-    return T.StructType([T.StructField("a", id_type), T.StructField("b", id_type)])
-
-
-def _link_batch(ids: pa.ChunkedArray, links: list[tuple[int, int]]) -> list[pa.RecordBatch]:
-    if not links:
-        return []
-    pairs = np.array(links)
-    ids = ids.combine_chunks()
-    return [pa.RecordBatch.from_arrays([ids.take(pa.array(pairs[:, 0])), ids.take(pa.array(pairs[:, 1]))], ["a", "b"])]
-
-
-def in_block_pairs(members: DataFrame, size: str, *keys: str) -> DataFrame:
-    """Deal the members of each group (``keys``) out so that any two of them meet in one bounded part.
-
-    A group of ``size`` blocks is cut into that many at random, and every two
-    blocks make a part.  Column ``part`` names it.
-    """
-    block = F.pmod(F.xxhash64("id"), F.col(size))
-    return (
-        members.withColumn("block", block)
-        .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.greatest(F.col(size) - 1, F.lit(0)))))
-        .withColumn("part", F.xxhash64(*keys, F.least("block", "other"), F.greatest("block", "other")))
-        .drop("block", "other", size)
-    )
-
-
 def candidate_links(classes: DataFrame, coordinates: int = COORDINATES, matches: int = MATCHES) -> DataFrame:
     """Links (a, b) that connect all ids whose signatures agree in at least ``matches`` coordinates."""
     postings = classes.select("id", F.posexplode("signature").alias("coordinate", "value"))
@@ -172,21 +123,16 @@ def candidate_links(classes: DataFrame, coordinates: int = COORDINATES, matches:
         prefix.join(classes.select("id", "signature"), "id")
         .select("id", "signature", F.explode("shared").alias("at"))
         .select(
-            "id", "signature", "at.coordinate", "at.value",
+            F.xxhash64("at.coordinate", "at.value").alias("group"), "id", "signature",
             F.ceil(F.col("at.n") / LIST_BLOCK).alias("n_blocks"),
         )
     )
-    parts = in_block_pairs(members, "n_blocks", "coordinate", "value").select("part", "id", "signature")
 
-    def run(table: pa.Table) -> list[pa.RecordBatch]:
-        if table.num_rows < 2:
-            return []
+    def compare(table: pa.Table) -> Near:
         rows = table["signature"].combine_chunks().flatten().to_numpy().reshape(-1, coordinates)
-        return _link_batch(
-            table["id"], star_links(len(rows), lambda i, others: (rows[others] == rows[i]).sum(1) >= matches)
-        )
+        return lambda i, others: (rows[others] == rows[i]).sum(1) >= matches
 
-    return map_groups(parts, "part", run, _link_schema(classes.schema["id"].dataType))
+    return group_links(members, compare)
 
 
 def confirmed_links(docs: DataFrame, id: str, text: str, clusters: DataFrame, percent: int) -> DataFrame:
@@ -217,15 +163,11 @@ def confirmed_links(docs: DataFrame, id: str, text: str, clusters: DataFrame, pe
 
     sets = map_batches(docs.select(F.col(id).alias("id"), text, F.xxhash64(id)), to_sets, schema)
     members = sets.join(clusters.select("id", "component").join(cluster_size, "component"), "id")
-    parts = in_block_pairs(members, "n_blocks", "component").select("part", "id", "shingles")
 
-    def run(table: pa.Table) -> list[pa.RecordBatch]:
-        if table.num_rows < 2:
-            return []
-        sets = [np.frombuffer(x, np.uint64) for x in table["shingles"].to_pylist()]
-        return _link_batch(table["id"], star_links(len(sets), SimilarSets(sets, percent)))
+    def compare(table: pa.Table) -> Near:
+        return SimilarSets([np.frombuffer(x, np.uint64) for x in table["shingles"].to_pylist()], percent)
 
-    return map_groups(parts, "part", run, _link_schema(id_type))
+    return group_links(members.select(F.xxhash64("component").alias("group"), "id", "n_blocks", "shingles"), compare)
 
 
 class SimilarSets:
@@ -251,6 +193,23 @@ class SimilarSets:
         return 100 * common >= self.percent * (self.sizes[i] + self.sizes[others] - common)
 
 
+def with_components(signed: DataFrame, classes: DataFrame, components: DataFrame) -> DataFrame:
+    """Give every document the component of its class: (id, n_shingles, component_id, kept)."""
+    set_key = ["n_shingles", "digest_a", "digest_b"]
+    labels = classes.join(components, "id", "left").select(*set_key, F.coalesce("component", "id").alias("linked_to"))
+    component = F.when(F.col("id").isNotNull(), F.coalesce("linked_to", "id"))
+    return (
+        signed.select("id", *set_key)
+        .join(labels, set_key, "left")
+        .select(
+            "id",
+            "n_shingles",
+            component.alias("component_id"),
+            F.coalesce(F.col("id") == component, F.lit(True)).alias("kept"),
+        )
+    )
+
+
 def near_duplicates(docs: DataFrame, id: str = "doc_id", text: str = "text", percent: int = 75) -> DataFrame:
     """Group documents whose distinct five-word shingles overlap by ``percent`` of their union.
 
@@ -270,16 +229,4 @@ def near_duplicates(docs: DataFrame, id: str = "doc_id", text: str = "text", per
     )
     clusters = component_labels(candidate_links(classes)).join(classes.select("id", "n_shingles"), "id")
     components = component_labels(confirmed_links(docs, id, text, stored(clusters, "clusters"), percent))
-    set_key = ["n_shingles", "digest_a", "digest_b"]
-    labels = classes.join(components, "id", "left").select(*set_key, F.coalesce("component", "id").alias("linked_to"))
-    component = F.when(F.col("id").isNotNull(), F.coalesce("linked_to", "id"))
-    return (
-        signed.select("id", *set_key)
-        .join(labels, set_key, "left")
-        .select(
-            F.col("id").alias(id),
-            "n_shingles",
-            component.alias("component_id"),
-            F.coalesce(F.col("id") == component, F.lit(True)).alias("kept"),
-        )
-    )
+    return with_components(signed, classes, components).withColumnRenamed("id", id)

@@ -14,6 +14,7 @@ from tessera.llm import (
     lexical_search,
     license_scan,
     near_dedup,
+    ngram_join,
     packing,
     quality_rules,
     repeated_passages,
@@ -53,6 +54,11 @@ def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return near_dedup.near_duplicates(_table(spark, data_dir, "documents"))
 
 
+def similar_document_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which documents are linked by sharing at least 80% of their five-word shingles."""
+    return ngram_join.similar_documents(_table(spark, data_dir, "documents"))
+
+
 def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each document's tokens lie in the training sequences."""
     counts = packing.token_counts(_table(spark, data_dir, "documents"), default_tokenizer())

@@ -52,6 +52,15 @@ def with_struct(
 FILTER_BITS = 1 << 24
 
 
+#: The most bits of a filter that is sized to its values: 64 MB.
+MOST_FILTER_BITS = 1 << 29
+
+
+def filter_size(values: int) -> int:
+    """Bits for a :func:`hash_filter` of so many values, of which few others pass."""
+    return min(MOST_FILTER_BITS, max(1 << 20, 1 << (16 * values).bit_length()))
+
+
 def hash_filter(df: DataFrame, column: str, size: int = FILTER_BITS) -> np.ndarray:
     """A filter of ``size`` bits over a column of 64-bit hashes: one bit for each value of their lowest bits."""
     bitmaps = (
