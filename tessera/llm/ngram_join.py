@@ -12,8 +12,8 @@ there, it counts two.  Segments are chosen by cost: those that no other set has
 free, and segments that very many sets share are replaced by neighbourhoods of rare
 ones.  Most documents are done at this point, as their free segments suffice.
 
-Sets that meet in a lookup are compared by 512 parity bits, which never differ in
-more places than the sets do, and whole shingle sets decide in the end.
+Sets that meet in a lookup are compared by parity bits, which never differ in more
+places than the sets do, and whole shingle sets decide in the end.
 """
 
 from __future__ import annotations
@@ -40,6 +40,7 @@ COSTS = (2, 32, 1024)
 #: Segments beyond those needed, in percent, so that empty and frequent ones can be left out.
 SPARE = 15
 
+#: A set has at least four parity bits for each shingle, and at least these.
 PARITY_BITS = 512
 
 #: Sets that share a segment and are compared in one go.
@@ -164,11 +165,19 @@ def lookups(segments: Segments, cost: np.ndarray, needed: np.ndarray) -> tuple[n
     return np.concatenate(keys), np.concatenate(texts)
 
 
-def parities(text: np.ndarray, shingles: np.ndarray, n: int) -> np.ndarray:
-    """For each set, whether an odd number of its shingles falls on each of some bits, as bytes."""
-    bit = (mix(shingles) % np.uint64(PARITY_BITS)).astype(np.int64)
-    odd = np.bincount(text * PARITY_BITS + bit, minlength=n * PARITY_BITS).astype(np.uint8) & 1
-    return np.packbits(odd.reshape(n, PARITY_BITS), axis=1)
+def parities(text: np.ndarray, shingles: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For each set, whether an odd number of its shingles falls on each of some bits: all bytes, and bytes per set.
+    """
+    width = np.maximum(PARITY_BITS, 1 << np.ceil(np.log2(4 * np.maximum(sizes, 1))).astype(np.int64))
+    start = np.cumsum(width) - width
+    bit = (mix(shingles) & (width[text] - 1).astype(np.uint64)).astype(np.int64)
+    odd = np.bincount(start[text] + bit, minlength=width.sum()).astype(np.uint8) & 1
+    return np.packbits(odd, bitorder="little"), width // 8
+
+
+def folded(parity: np.ndarray, width: int) -> np.ndarray:
+    """The parity bits that a set would have with fewer of them."""
+    return np.bitwise_xor.reduce(parity.reshape(-1, width), axis=0)
 
 
 class Sets:
@@ -197,14 +206,16 @@ class Sets:
 
     def rows(self, keys: np.ndarray, texts: np.ndarray) -> pa.RecordBatch:
         """Keys with the sets they belong to; a set's first row also has its size and parity bits."""
-        some, first = np.unique(texts, return_index=True)
-        mine = np.isin(self.text, some)
-        bits = parities(np.searchsorted(some, self.text[mine]), self.shingles[mine], len(some))
-        order = np.argsort(first)
+        _, first = np.unique(texts, return_index=True)
+        some = texts[np.sort(first)]
+        place = np.full(len(self.id), -1)
+        place[some] = np.arange(len(some))
+        mine = place[self.text] >= 0
+        bits, width = parities(place[self.text[mine]], self.shingles[mine], self.size[some])
         length = np.zeros(len(keys) + 1, np.int32)
-        length[first + 1] = bits.shape[1]
+        length[np.sort(first) + 1] = width
         parity = pa.Array.from_buffers(
-            pa.binary(), len(keys), [None, pa.py_buffer(np.cumsum(length, dtype=np.int32)), pa.py_buffer(bits[order].tobytes())]
+            pa.binary(), len(keys), [None, pa.py_buffer(np.cumsum(length, dtype=np.int32)), pa.py_buffer(bits)]
         )
         columns = [pa.array(keys.view(np.int64)), pa.array(self.id[texts].view(np.int64)), pa.array(self.size[texts])]
         return pa.RecordBatch.from_arrays([*columns, parity], ["group", "id", "size", "parity"])
@@ -284,7 +295,9 @@ def candidate_links(rows: DataFrame, bands: Bands) -> DataFrame:
 
     def compare(table: pa.Table) -> Near:
         sizes = table["size"].to_numpy()
-        parity = np.frombuffer(b"".join(table["parity"].to_pylist()), np.uint64).reshape(len(sizes), -1)
+        parity = [np.frombuffer(x, np.uint64) for x in table["parity"].to_pylist()]
+        width = min(map(len, parity))
+        parity = np.stack([folded(x, width) for x in parity])
 
         def near(i: int, others: np.ndarray) -> np.ndarray:
             apart = np.bitwise_count(parity[others] ^ parity[i]).sum(1, dtype=np.int64)
