@@ -3,7 +3,7 @@
 For tokenizers that drop white space and never join words across it, a text's
 ids are those of its words in order.  Word frequencies are long-tailed, so
 encoding distinct words is several times faster than encoding texts, and a
-worker keeps the words it has seen.
+worker remembers the words it has seen, the frequent ones for good.
 """
 
 from __future__ import annotations
@@ -18,7 +18,7 @@ from tokenizers import Tokenizer, pre_tokenizers
 
 from tessera.llm.words import Words
 
-#: Words a worker remembers before it starts anew.
+#: Words a worker remembers before it forgets those that it has seen least.
 KEPT_WORDS = 600_000
 
 VOCABULARY = "word_bpe_49k.json"
@@ -65,26 +65,30 @@ class WordEncoder:
         self.ends_word = np.zeros(max(vocabulary.values()) + 1, bool)
         self.ends_word[[i for piece, i in vocabulary.items() if piece.endswith(suffix)]] = True
         self.special = [t["content"].encode() for t in parts["added_tokens"]]
-        self.words: dict[bytes, bytes] = {}
+        #: Hashes of the known words in order; of each the number of blocks it was in, and its place and length in ``ids``.
+        self.hashes = np.zeros(0, np.uint64)
+        self.uses = self.starts = self.sizes = np.zeros(0, np.int64)
+        self.ids = np.zeros(0, np.uint32)
         self.pieces: dict[str, bytes] = {}
 
-    def _learn(self, words: list[bytes]) -> None:
-        """Add words to the memory, as the bytes of their 32-bit ids."""
-        if len(self.words) + len(words) > KEPT_WORDS:
-            self.words.clear()
+    def _encode_words(self, words: list[bytes]) -> list[bytes]:
+        """The 32-bit ids of each word, as bytes."""
+        if len(self.pieces) > KEPT_WORDS:
             self.pieces.clear()
+        done: dict[bytes, bytes] = {}
         special = [w for w in words if b"<" in w and any(s in w for s in self.special)]
         found = self.tokenizer.encode_batch_fast([w.decode() for w in special], add_special_tokens=False)
-        self.words.update((w, np.array(e.ids, np.uint32).tobytes()) for w, e in zip(special, found))
-        rest = [w for w in words if w not in self.words] if special else words
+        done.update((w, np.array(e.ids, np.uint32).tobytes()) for w, e in zip(special, found))
+        rest = [w for w in words if w not in done] if special else words
         beyond = [w for w in rest if not w.isascii()]
         # A word with white space beyond ASCII's is split by itself, so that the others' bounds hold.
-        spaced = {w for w in beyond if len(w.decode().split()) != 1}
+        spaced = {w for w in beyond if w.decode().split() != [w.decode()]}
         groups = [[w for w in rest if w.isascii()], [w for w in beyond if w not in spaced], *([w] for w in spaced)]
         for some in groups:
             split = self._split([w.decode() for w in some])
             self._learn_pieces(sorted({p for found in split for p in found}.difference(self.pieces)))
-            self.words.update((w, b"".join(map(self.pieces.__getitem__, found))) for w, found in zip(some, split))
+            done.update((w, b"".join(map(self.pieces.__getitem__, found))) for w, found in zip(some, split))
+        return [done[w] for w in words]
 
     def _split(self, words: list[str]) -> list[list[str]]:
         """The pieces of each word, as the vocabulary's own rules normalise and split it."""
@@ -109,37 +113,51 @@ class WordEncoder:
             raw = ids.tobytes()
             self.pieces.update((p, raw[4 * a : 4 * b]) for p, a, b in zip(some, [0, *ends], ends))
 
-    def _distinct(self, words: Words) -> tuple[list[bytes], np.ndarray]:
-        """Ids of each distinct word of a block, and which of them each word is."""
-        _, where, which = np.unique(words.hashes, return_index=True, return_inverse=True)
-        raw = words.data.tobytes()
-        distinct = [raw[a:b] for a, b in zip(words.starts[where].tolist(), words.ends[where].tolist())]
-        found = [self.words.get(w) for w in distinct]
-        missing = [w for w, ids in zip(distinct, found) if ids is None]
-        if missing:
-            self._learn(missing)
-            # The memory may have been emptied meanwhile, so words found before aren't looked up again.
-            found = [self.words[w] if ids is None else ids for w, ids in zip(distinct, found)]
-        return found, which
+    def _forget(self) -> None:
+        """Keep the words that were in most blocks."""
+        kept = np.sort(np.argsort(-self.uses, kind="stable")[: KEPT_WORDS // 2])
+        sizes = self.sizes[kept]
+        starts = np.cumsum(sizes) - sizes
+        self.ids = self.ids[np.repeat(self.starts[kept] - starts, sizes) + np.arange(sizes.sum())]
+        self.hashes, self.uses, self.starts, self.sizes = self.hashes[kept], self.uses[kept], starts, sizes
+
+    def _learn(self, hashes: np.ndarray, words: list[bytes]) -> None:
+        """Add words to the memory, given in the order of their hashes."""
+        found = self._encode_words(words)
+        sizes = np.fromiter(map(len, found), np.int64, len(found)) // 4
+        at = np.searchsorted(self.hashes, hashes)
+        self.starts = np.insert(self.starts, at, len(self.ids) + np.cumsum(sizes) - sizes)
+        self.sizes = np.insert(self.sizes, at, sizes)
+        self.uses = np.insert(self.uses, at, 0)
+        self.hashes = np.insert(self.hashes, at, hashes)
+        self.ids = np.concatenate([self.ids, np.frombuffer(b"".join(found), np.uint32)])
+
+    def _look_up(self, words: Words) -> np.ndarray:
+        """Where each word of a block is in the memory, after learning those that are new."""
+        if len(self.hashes) > KEPT_WORDS:
+            self._forget()
+        hashes, where, which = np.unique(words.hashes, return_index=True, return_inverse=True)
+        new = ~np.isin(hashes, self.hashes, assume_unique=True)
+        self.uses[np.searchsorted(self.hashes, hashes[~new])] += 1
+        if new.any():
+            raw, at = words.data.tobytes(), where[new]
+            self._learn(hashes[new], [raw[a:b] for a, b in zip(words.starts[at].tolist(), words.ends[at].tolist())])
+        return np.searchsorted(self.hashes, hashes)[which]
 
     def counts(self, data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
         """Number of ids of each text of a block."""
         words = Words(data, offsets)
-        found, which = self._distinct(words)
-        sizes = np.fromiter(map(len, found), np.int64, len(found)) // 4
-        return np.bincount(words.text, sizes[which], len(offsets) - 1).astype(np.int64)
+        at = self._look_up(words)
+        return np.bincount(words.text, self.sizes[at], len(offsets) - 1).astype(np.int64)
 
     def encode(self, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Ids of a block's texts one after the other, and the number of ids of each."""
         words = Words(data, offsets)
-        found, which = self._distinct(words)
-        sizes = np.fromiter(map(len, found), np.int64, len(found)) // 4
-        starts = np.cumsum(sizes) - sizes
-        ids = np.frombuffer(b"".join(found), np.uint32)
-        per_word = sizes[which]
-        before = np.cumsum(per_word) - per_word
-        order = np.repeat(starts[which] - before, per_word) + np.arange(per_word.sum())
-        return ids[order], np.bincount(words.text, per_word, len(offsets) - 1).astype(np.int64)
+        at = self._look_up(words)
+        sizes = self.sizes[at]
+        before = np.cumsum(sizes) - sizes
+        order = np.repeat(self.starts[at] - before, sizes) + np.arange(sizes.sum())
+        return self.ids[order], np.bincount(words.text, sizes, len(offsets) - 1).astype(np.int64)
 
 
 @functools.lru_cache(maxsize=2)
