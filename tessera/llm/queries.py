@@ -23,7 +23,7 @@ from tessera.llm import (
     token_rollup,
 )
 from tessera.llm.tokens import VOCABULARY, default_tokenizer
-from tessera.session import shared_root
+from tessera.session import shared_root, stored
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -81,20 +81,27 @@ def token_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     docs = _table(spark, data_dir, "documents").select("doc_id", "text", "source", "lang")
     toxic = _table(spark, data_dir, "labels").where("toxic = 1").select("doc_id").distinct()
-    store, tokenizer = _new_folder(spark, "token-totals"), default_tokenizer()
+    store = _new_folder(spark, "token-totals")
     once = F.array_join(F.array_distinct(F.split("text", "\n")), "\n")
-    revised = docs.withColumn("text", once)
-    old = docs.where(F.col("text") != once)
-    new = old.withColumn("text", once)
-    withdrawn = revised.join(toxic, "doc_id", "left_semi").withColumn("sign", F.lit(-1))
+    revised = F.when(F.col("text") != once, once)
+    row = F.struct("doc_id", "source", "lang", revised.isNotNull().alias("revised")).alias("row")
+    versions = [F.struct(F.lit(new).alias("new"), text.alias("text")) for new, text in ((False, F.col("text")), (True, revised))]
+    texts = docs.select(row, F.explode(F.array(*versions)).alias("t"))
+    # Texts are read once; from here on only their numbers of tokens are moved.
+    counted = packing.token_counts(
+        texts.where("NOT t.new OR row.revised").select(F.struct("row.doc_id", "row.source", "row.lang", "row.revised", "t.new").alias("row"), "t.text"),
+        default_tokenizer(), "row",
+    )
+    # The end id isn't part of the text.
+    counts = stored(counted.select("id.*", (F.col("n_tokens") - 1).alias("n_tokens")), "token-counts")
+    withdrawn = counts.where("new OR NOT revised").join(toxic, "doc_id", "left_semi").withColumn("sign", F.lit(-1))
     for batch, changes in (
-        ("load", docs.withColumn("sign", F.lit(1))),
-        ("revise", old.withColumn("sign", F.lit(-1)).union(new.withColumn("sign", F.lit(1)))),
+        ("load", counts.where("NOT new").withColumn("sign", F.lit(1))),
+        ("revise", counts.where("revised").withColumn("sign", F.when(F.col("new"), 1).otherwise(-1))),
         ("withdraw-toxic", withdrawn),
         ("withdraw-toxic", withdrawn),
     ):
-        totals = token_rollup.signed_totals(changes, tokenizer, VOCABULARY.removesuffix(".json"))
-        token_rollup.commit_batch(store, batch, totals)
+        token_rollup.commit_batch(store, batch, token_rollup.signed_totals(changes, VOCABULARY.removesuffix(".json")))
     return token_rollup.current_totals(spark, store)
 
 

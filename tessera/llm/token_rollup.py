@@ -9,45 +9,33 @@ replaces its own rows and nothing else, so a retry never counts twice.
 
 from __future__ import annotations
 
+from urllib.parse import quote
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.llm.packing import token_counts
-
 GROUP = ["source", "lang", "tokenizer"]
 
 BATCH_SCHEMA = "source string, lang string, tokenizer string, documents long, tokens long, batch string"
 
 
-def signed_totals(changes: DataFrame, tokenizer: str, version: str, text: str = "text", sign: str = "sign") -> DataFrame:
-    """Sum changes (source, lang, a text and a sign) to documents and tokens per group.
+def signed_totals(changes: DataFrame, version: str) -> DataFrame:
+    """Sum changes (source, lang, n_tokens, sign) to documents and tokens per group.
 
-    Null sources and languages are groups of their own; a null text has no
-    tokens but counts as a document.  A change without a sign counts as an
-    addition.
+    Null sources and languages are groups of their own.  A document without a
+    number of tokens has none but counts as a document, and a change without a
+    sign counts as an addition.
     """
-    keyed = changes.select(
-        F.struct("source", "lang", F.coalesce(sign, F.lit(1)).cast("long").alias("sign")).alias("change"), text
-    )
-    counted = token_counts(keyed, tokenizer, "change", text)
-    return counted.groupBy(
-        F.col("id.source").alias("source"), F.col("id.lang").alias("lang"), F.lit(version).alias("tokenizer")
-    ).agg(
-        F.sum("id.sign").alias("documents"),
-        # The end id isn't part of the text.
-        F.sum(F.col("id.sign") * (F.col("n_tokens") - 1)).alias("tokens"),
+    sign = F.coalesce("sign", F.lit(1)).cast("long")
+    return changes.groupBy("source", "lang", F.lit(version).alias("tokenizer")).agg(
+        F.sum(sign).alias("documents"), F.sum(sign * F.coalesce("n_tokens", F.lit(0))).alias("tokens")
     )
 
 
 def commit_batch(store: str, batch: str, totals: DataFrame) -> None:
-    """Write a batch's totals to the store; the same batch name replaces what it wrote before."""
-    (
-        totals.select(*GROUP, "documents", "tokens", F.lit(batch).alias("batch"))
-        .write.option("partitionOverwriteMode", "dynamic")
-        .partitionBy("batch")
-        .mode("overwrite")
-        .parquet(store)
-    )
+    """Write a batch's totals to its own folder of the store, replacing what the same batch wrote before."""
+    folder = f"{store.rstrip('/')}/batch={quote(batch, safe='')}"
+    totals.select(*GROUP, "documents", "tokens").write.mode("overwrite").parquet(folder)
 
 
 def current_totals(spark: SparkSession, store: str) -> DataFrame:
