@@ -111,7 +111,7 @@ def scan_licenses(
     ``phrases`` and ``statements`` are pairs of a label and its words, in small
     letters and without punctuation, as in :data:`PHRASES` and
     :data:`STATEMENTS`.  Where several cover the same words of a document, the
-    one with most word runs in common gives the label.
+    one with most word runs in common gives the label; short phrases always keep theirs.
 
     Returns per row of ``docs``: its id, ``n_words``, ``n_base`` (places of the
     short phrases), ``first_word`` and ``last_word`` (the first and last of
@@ -178,7 +178,7 @@ def scan_licenses(
         F.min(base).cast("long").alias("first_word"),
         F.max(base).cast("long").alias("last_word"),
         F.array_join(F.sort_array(F.collect_set(F.when(F.col("exact"), F.col("label")))), ",").alias("base_labels"),
-        F.array_join(F.sort_array(F.collect_set(F.when(F.col("best"), F.col("label")))), ",").alias("labels"),
+        F.array_join(F.sort_array(F.collect_set("label")), ",").alias("labels"),
         F.max("share").alias("score"),
     )
     found = findings.withColumnRenamed("id", "found_id")

@@ -31,13 +31,17 @@ REDACTED = "[secret]"
 
 CANDIDATE = re.compile(r"[A-Za-z0-9+/_-]{16,}={0,2}")
 PLAIN_WORD = re.compile(r"[A-Z]?[a-z]+|[a-z]+(?:-[a-z]+)+")
-SECRET_NAME = re.compile(r"(?i)(?:secret|token|passw(?:or)?d|pwd|credential|bearer|auth|(?:api|access|private)[_-]?key)")
+#: A secret's name, also as part of a longer one (accessToken, DB_PASSWORD), but not within a word (author, TOKENIZER).
+SECRET_NAME = re.compile(
+    r"(?i:secret|token|passw(?:or)?d|pwd|credential|bearer|auth|(?:api|access|private)[_-]?key)"
+    r"(?:s(?![a-z])|S(?![A-Za-z])|(?![a-z])(?!(?<=[A-Z]{2})[A-Z]))"
+)
 ASSIGNED = re.compile(r"""(?i)[=:]\s*["']?(?:(?:bearer|basic)\s+)?$""")
-#: A value assigned to a secret's name: all between quotes, or else up to the next white space, without closing marks.
+#: A value assigned to a secret's name: all between quotes, or else up to the next white space.
 VALUE = re.compile(
     SECRET_NAME.pattern
-    + r"""[\w-]{0,30}["']?\s{0,9}[=:]\s{0,9}(?:"(?:(?:bearer|basic)\s+)?((?:[^"\\\n]|\\.)+)"|'(?:(?:bearer|basic)\s+)?((?:[^'\\\n]|\\.)+)'"""
-    + r"""|(?:(?:bearer|basic)\s+)?([^\s"'=:]\S*?)(?=[,;.)\]}"']*(?:\s|$)))"""
+    + r"""[\w-]{0,30}["']?\s{0,9}[=:]\s{0,9}(?:"(?:(?i:bearer|basic)\s+)?((?:[^"\\\n]|\\.)+)"|'(?:(?i:bearer|basic)\s+)?((?:[^'\\\n]|\\.)+)'"""
+    + r"""|(?:(?i:bearer|basic)\s+)?([^\s"'=:]\S*))"""
 )
 ACCESS_KEY = re.compile(r"A[KS]IA[A-Z0-9]{16}|gh[pousr]_[A-Za-z0-9]{36}|xox[abprs]-[A-Za-z0-9-]+")
 
@@ -75,10 +79,18 @@ def features(text: str, first: int, end: int, tokenizer: str) -> list[float]:
     ]
 
 
+def _assigned_value(found: re.Match) -> tuple[int, int]:
+    """Start and end of the value in a match of :data:`VALUE`; closing marks after one without quotes aren't part of it."""
+    first, end = found.span(found.lastindex)
+    if found.lastindex == 3:
+        end = first + 1 + len(found[3][1:].rstrip(",;.)]}\"'"))
+    return first, end
+
+
 def candidates(text: str) -> list[tuple[int, int]]:
     """Start and end of every candidate in a text, in order; a long run within an assigned value is one of its own."""
     found = {m.span() for m in CANDIDATE.finditer(text) if not PLAIN_WORD.fullmatch(m[0])}
-    found |= {m.span(m.lastindex) for m in VALUE.finditer(text) if m[m.lastindex] != REDACTED}
+    found |= {x for m in VALUE.finditer(text) if text[slice(*(x := _assigned_value(m)))] != REDACTED}
     return sorted(found)
 
 

@@ -268,7 +268,7 @@ def test_related_licenses_get_their_own_labels(spark):
         commons.format("-ShareAlike"): "cc-by-sa",
         commons.format("-NoDerivatives"): "cc-by-nd",
         commons.format("-NonCommercial-ShareAlike"): "cc-by-nc-sa",
-        "Shared as CC BY-NC-SA 4.0 by us": "cc-by-nc-sa",
+        "Shared as CC BY-NC-SA 4.0 by us": "cc-by-nc,cc-by-nc-sa",
         "Licensed under the GNU General Public License, version 2": "gpl-2",
         "Licensed under the GNU General Public License version 3": "gpl-3",
         "Licensed under the GNU General Public License version 1": "",
