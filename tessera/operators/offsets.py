@@ -84,3 +84,40 @@ def commit(store: str, marks: DataFrame, ends: DataFrame, group: str) -> DataFra
         replace_groups(latest_marks(marks).select(*keys, "offset"), store)
     replace_groups(ends.select(F.lit(group).alias("group_id"), "topic", "partition", "offset"), store)
     return current_rows(spark, store, OFFSET_STORE, keys)
+
+
+def consumer_lag(log: DataFrame, marks: DataFrame) -> DataFrame:
+    """Records that each group still has to read in each log partition, and since when the oldest waits.
+
+    The groups' next offsets cut a partition into stretches.  Each record is
+    counted once, in its stretch, and a group has before it all stretches from
+    its own on; so the log isn't copied for every group.  Copies of a record
+    count once.
+    """
+    ends = log_ranges(log)
+    saved = latest_marks(marks).select("group_id", "topic", "partition", F.col("offset").alias("saved"))
+    # Every group has a row for every log partition, so their names are few next to the result.
+    names = F.array(*(F.lit(name) for (name,) in marks.select("group_id").distinct().collect())).cast("array<string>")
+    each = ends.withColumn("group_id", F.explode(names))
+    resume = each.join(saved, ["group_id", "topic", "partition"], "left").select(
+        "group_id", "topic", "partition", F.when(F.col("saved").isNotNull(), F.greatest("saved", "earliest")).otherwise(F.col("latest")).alias("next_offset")
+    )
+    cuts = resume.groupBy("topic", "partition").agg(F.sort_array(F.collect_set("next_offset")).alias("cuts"))
+    records = log.groupBy("topic", "partition", "offset").agg(F.min("ts").alias("ts"))
+    stretches = (
+        records.join(cuts, ["topic", "partition"])
+        .withColumn("cut", F.array_max(F.filter("cuts", lambda cut: cut <= F.col("offset"))))
+        .where("cut IS NOT NULL")
+        .groupBy("topic", "partition", "cut")
+        .agg(F.count(F.lit(1)).alias("n"), F.min("ts").alias("ts"))
+    )
+    ahead = stretches.groupBy("topic", "partition").agg(F.collect_list(F.struct("cut", "n", "ts")).alias("stretches"))
+    mine = F.filter("stretches", lambda s: s["cut"] >= F.col("next_offset"))
+    return resume.join(ahead, ["topic", "partition"], "left").select(
+        "group_id",
+        "topic",
+        "partition",
+        "next_offset",
+        F.coalesce(F.aggregate(mine, F.lit(0).cast("bigint"), lambda n, s: n + s["n"]), F.lit(0)).alias("unread"),
+        F.array_min(F.transform(mine, lambda s: s["ts"])).alias("oldest_unread"),
+    )

@@ -281,3 +281,42 @@ def weekday_sales(lines: DataFrame, orders: DataFrame, calendar: DataFrame) -> D
     """Per calendar weekday (1 = Monday): distinct orders with sales and total amount."""
     sales = joined_sales(lines, orders, calendar, "weekday")
     return orders_and_amount(sales, ["weekday"])
+
+
+def line_outcomes(lines: DataFrame, orders: DataFrame, calendar: DataFrame) -> DataFrame:
+    """Every sales line with how often the yearly reports use it, and why: (ordernumber, amount, uses, outcome).
+
+    A line is used once for each pair of a header of its order and a calendar
+    day of that header.  These are counted per order, so lines that repeat
+    aren't built.
+    """
+    days = calendar.groupBy("dateid").agg(F.count(F.lit(1)).alias("days"))
+    headers = orders.groupBy("ordernumber", "dateid").agg(F.count(F.lit(1)).alias("headers"))
+    uses = headers.join(days, "dateid", "left").groupBy("ordernumber").agg(
+        F.sum(F.col("headers") * F.coalesce("days", F.lit(0))).alias("uses")
+    )
+    outcome = (
+        F.when(F.col("uses").isNull(), "no_header").when(F.col("uses") == 0, "no_date").when(F.col("uses") == 1, "once")
+    ).otherwise("multiplied")
+    return lines.select("ordernumber", "amount").join(uses, "ordernumber", "left").select(
+        "ordernumber", "amount", F.coalesce("uses", F.lit(0)).alias("uses"), outcome.alias("outcome")
+    )
+
+
+def reconciliation(outcomes: DataFrame) -> DataFrame:
+    """Lines, orders and money per outcome; all four outcomes have a row."""
+    per_order = outcomes.groupBy("outcome", "ordernumber", "uses").agg(
+        F.count(F.lit(1)).alias("lines"), sum_cents("amount").alias("amount")
+    )
+    found = per_order.groupBy("outcome").agg(
+        F.sum("lines").alias("num_lines"),
+        F.count("ordernumber").alias("num_orders"),
+        F.sum("amount").alias("line_amount"),
+        F.sum(F.col("amount") * F.col("uses").cast("decimal(20,0)")).alias("reported_amount"),
+    )
+    all_four = outcomes.sparkSession.createDataFrame([(x,) for x in ("once", "multiplied", "no_date", "no_header")], "outcome string")
+    return all_four.join(found, "outcome", "left").select(
+        "outcome",
+        *(F.coalesce(c, F.lit(0)).cast("bigint").alias(c) for c in ("num_lines", "num_orders")),
+        *(F.coalesce(as_money(c), F.lit(0.0)).alias(c) for c in ("line_amount", "reported_amount")),
+    )

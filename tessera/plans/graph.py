@@ -7,7 +7,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.operators import graph, model
+from tessera.operators import graph, graph_paths, model
 from tessera.session import work_dir
 from tessera.sources.tables import read_table
 
@@ -248,3 +248,29 @@ SELECT f.src AS a, f.dst AS b, CAST(f.n AS BIGINT) AS a_to_b, CAST(r.n AS BIGINT
 FROM p f JOIN p r ON f.src = r.dst AND f.dst = r.src
 WHERE f.src < f.dst
 """
+
+
+def follow_suggestions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ten members for each one to follow next."""
+    return graph_paths.follow_suggestions(read_table(spark, data_dir, "members"), read_table(spark, data_dir, "follow_edges"))
+
+
+FOLLOW_SUGGESTIONS_SQL = """
+WITH f AS (SELECT DISTINCT src, dst FROM follow_edges WHERE src <> dst),
+p AS (SELECT a.src AS id, b.dst AS suggested_id, CAST(COUNT(*) AS BIGINT) AS common
+      FROM f a JOIN f b ON a.dst = b.src
+      WHERE a.src <> b.dst AND a.src IN (SELECT member_id FROM members) AND b.dst IN (SELECT member_id FROM members)
+        AND NOT EXISTS (SELECT 1 FROM f WHERE f.src = a.src AND f.dst = b.dst)
+      GROUP BY ALL),
+r AS (SELECT id, CAST(ROW_NUMBER() OVER (PARTITION BY id ORDER BY common DESC, suggested_id) AS INTEGER) AS position,
+             suggested_id, common FROM p)
+SELECT * FROM r WHERE position <= 10
+"""
+
+
+def graph_label_propagation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Communities in the network of circles, by repeated majority votes."""
+    follows = read_table(spark, data_dir, "circle_follows")
+    members = read_table(spark, data_dir, "members").select(F.col("member_id").alias("id"))
+    ids = members.where("id IS NOT NULL").unionByName(graph.endpoint_ids(follows)).distinct()
+    return graph_paths.label_propagation(ids, follows)

@@ -117,3 +117,21 @@ SELECT k.* FROM k WHERE NOT EXISTS (
   SELECT 1 FROM n WHERE n.group_id = k.group_id AND n.topic IS NOT DISTINCT FROM k.topic
                     AND n."partition" IS NOT DISTINCT FROM k."partition")
 """
+
+
+def consumer_lag(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far every consumer group is behind in each partition of the log."""
+    return offsets.consumer_lag(read_table(spark, data_dir, "message_log"), read_table(spark, data_dir, "offset_marks"))
+
+
+CONSUMER_LAG_SQL = """
+WITH r AS (SELECT topic, "partition", MIN("offset") AS earliest, MAX("offset") + 1 AS latest FROM message_log GROUP BY ALL),
+s AS (SELECT * FROM offset_marks
+      QUALIFY ROW_NUMBER() OVER (PARTITION BY group_id, topic, "partition" ORDER BY saved_at DESC, "offset" DESC) = 1),
+n AS (SELECT g.group_id, r.topic, r."partition", COALESCE(greatest(s."offset", CASE WHEN s."offset" IS NOT NULL THEN earliest END), latest) AS next_offset
+      FROM r CROSS JOIN (SELECT DISTINCT group_id FROM offset_marks) g
+      LEFT JOIN s ON s.group_id = g.group_id AND s.topic = r.topic AND s."partition" = r."partition")
+SELECT n.*, CAST(COUNT(DISTINCT m."offset") AS BIGINT) AS unread, MIN(m.ts) AS oldest_unread
+FROM n LEFT JOIN message_log m ON m.topic = n.topic AND m."partition" = n."partition" AND m."offset" >= n.next_offset
+GROUP BY ALL
+"""

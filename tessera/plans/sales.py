@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from tessera.functions.calendar import calendar_dimension
 from tessera.operators import records, sales
+from tessera.operators.baskets import association_rules
 from tessera.operators.layout import dense_index
 from tessera.session import work_dir
 from tessera.sources.files import write_and_read
@@ -374,3 +375,30 @@ SELECT weekday, CAST(COUNT(DISTINCT ordernumber) AS BIGINT) AS num_orders,
        CAST(SUM(amount) AS DOUBLE) AS total_amount
 FROM j GROUP BY weekday
 """
+
+
+def item_association_rules(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which items are bought together, over all orders."""
+    return association_rules(read_table(spark, data_dir, "stock_lines"), "ordernumber", "itemid")
+
+
+def sales_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What the yearly reports make of every sales line: used once, several times, or not at all."""
+    tables = [read_table(spark, data_dir, name) for name in ("stock_lines", "stock_orders", "calendar_days")]
+    lines = write_and_read(sales.line_outcomes(*tables), work_dir(spark, "sales_reconciliation") + "/lines")
+    return sales.reconciliation(lines)
+
+
+SALES_RECONCILIATION_SQL = """
+WITH u AS (SELECT o.ordernumber, COUNT(c.dateid) AS uses
+           FROM stock_orders o LEFT JOIN calendar_days c ON o.dateid = c.dateid GROUP BY o.ordernumber),
+l AS (SELECT l.ordernumber, CAST(l.amount AS DECIMAL(30, 2)) AS amount, COALESCE(u.uses, 0) AS uses,
+             CASE WHEN u.uses IS NULL THEN 'no_header' WHEN u.uses = 0 THEN 'no_date'
+                  WHEN u.uses = 1 THEN 'once' ELSE 'multiplied' END AS outcome
+      FROM stock_lines l LEFT JOIN u ON l.ordernumber = u.ordernumber)
+SELECT n.outcome, CAST(COUNT(l.outcome) AS BIGINT) AS num_lines, CAST(COUNT(DISTINCT l.ordernumber) AS BIGINT) AS num_orders,
+       CAST(COALESCE(SUM(l.amount), 0) AS DOUBLE) AS line_amount,
+       CAST(COALESCE(SUM(l.amount * l.uses), 0) AS DOUBLE) AS reported_amount
+FROM (VALUES ('once'), ('multiplied'), ('no_date'), ('no_header')) n(outcome) LEFT JOIN l ON n.outcome = l.outcome
+GROUP BY n.outcome
+"""

@@ -9,8 +9,8 @@ from tessera.operators import records, udx
 from tessera.operators.layout import partition_by_modulo, partition_profile
 from tessera.operators.ranking import top_k_ranked
 from tessera.session import work_dir
-from tessera.sources.files import write_and_read
-from tessera.sources.tables import read_table
+from tessera.sources.files import scan_tab_separated, write_and_read
+from tessera.sources.tables import SCHEMAS, read_table
 
 STAFF_FIELDS = ["name", "gender", "age", "salary", "dept"]
 
@@ -140,3 +140,32 @@ SELECT CAST(p.p AS INTEGER) AS partition, CAST(COUNT(s.staff_id) AS BIGINT) AS n
 FROM p LEFT JOIN staff s ON ((s.staff_id % 4) + 4) % 4 = p.p
 GROUP BY p.p
 """
+
+
+#: The name under which all sessions of an application find the staff table.
+SHARED_STAFF = "employee"
+
+
+def share_staff(spark: SparkSession, path: str, name: str = SHARED_STAFF) -> None:
+    """Load a tab-separated staff export and share it by ``name`` with every session of the application.
+
+    A later export under the same name takes its place.
+    """
+    scan_tab_separated(spark, path, SCHEMAS["staff"]).createOrReplaceGlobalTempView(name)
+
+
+def shared_payroll(session: SparkSession, name: str = SHARED_STAFF) -> DataFrame:
+    """Staff, total and mean salary of each department, from the shared table; any session may ask."""
+    total = F.sum(F.col("salary").cast("decimal(38,0)"))
+    return session.table(f"global_temp.{name}").groupBy("dept").agg(
+        F.count(F.lit(1)).alias("num_staff"),
+        total.alias("total_salary"),
+        # From the exact total, as a mean of very many large salaries would round on the way.
+        (total.cast("double") / F.nullif(F.count("salary"), F.lit(0))).alias("mean_salary"),
+    )
+
+
+def shared_payroll_report(spark: SparkSession, path: str) -> DataFrame:
+    """Share the staff export at ``path`` from this session, and report payroll from another one."""
+    share_staff(spark, path)
+    return shared_payroll(spark.newSession())

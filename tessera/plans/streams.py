@@ -162,6 +162,37 @@ def stream_dedup_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
 
 STREAM_DEDUP_DELIVERIES_SQL = "SELECT DISTINCT * FROM message_log"
 
+
+def stream_latest_messages(spark: SparkSession, data_dir: str, files_per_batch: int = 1) -> DataFrame:
+    """Each account's newest message per topic; the log's files queue up and are taken some at a time."""
+    out, ck = _dirs(spark, "stream_latest_messages")
+    return state.latest_messages(read_table_stream(spark, data_dir, "message_log", files_per_batch), out, ck)
+
+
+STREAM_LATEST_MESSAGES_SQL = """
+SELECT topic, key, value, ts, "partition", "offset" FROM message_log WHERE key IS NOT NULL
+QUALIFY ROW_NUMBER() OVER (PARTITION BY topic, key ORDER BY ts DESC, "partition" DESC, "offset" DESC) = 1
+"""
+
+
+def stream_account_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sessions of activity of every account, which ten quiet minutes end; redelivered messages count once."""
+    out, ck = _dirs(spark, "stream_account_sessions")
+    log = read_table_stream(spark, data_dir, "message_log").select("topic", "partition", "offset", "key", "ts")
+    state.dedup_positions(log, f"{out}/records", f"{ck}/records", ["topic", "partition", "offset"])
+    records = spark.readStream.schema(log.schema).parquet(f"{out}/records")
+    return state.account_sessions(records, f"{out}/sessions", f"{ck}/sessions", 600)
+
+
+STREAM_ACCOUNT_SESSIONS_SQL = """
+WITH m AS (SELECT DISTINCT topic, "partition", "offset", key, ts FROM message_log WHERE key IS NOT NULL),
+o AS (SELECT key, ts, CASE WHEN ts - lag(ts) OVER w <= INTERVAL 10 MINUTE THEN 0 ELSE 1 END AS opens
+      FROM m WINDOW w AS (PARTITION BY key ORDER BY ts)),
+s AS (SELECT key, ts, SUM(opens) OVER (PARTITION BY key ORDER BY ts RANGE UNBOUNDED PRECEDING) AS session FROM o)
+SELECT key, MIN(ts) AS session_start, MAX(ts) AS session_end, CAST(COUNT(*) AS BIGINT) AS messages
+FROM s GROUP BY key, session
+"""
+
 SOURCE_TOPIC = "orders.in"
 SINK_TOPIC = "relay.out"
 GROUP = "relay-main"

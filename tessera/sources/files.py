@@ -69,6 +69,27 @@ def scan_csv(
     return r.csv(path)
 
 
+#: Delimited text from which every value reads back unchanged: quotes are doubled, white space and line breaks kept,
+#: and an empty string is quoted where a null is not.
+EXACT_TEXT = {
+    "quote": '"', "escape": '"', "lineSep": "\n", "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"
+}
+
+
+#: What the reader takes an unquoted empty field for, so that a quoted one stays an empty string; no text holds it.
+ABSENT = "\x00\x00"
+
+
+def scan_tab_separated(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
+    """Tab-separated text without a header, as :func:`sink_tab_separated` writes it."""
+    return spark.read.schema(schema).options(**EXACT_TEXT, sep="\t", nullValue=ABSENT, multiLine="true", mode="FAILFAST").csv(path)
+
+
+def sink_tab_separated(df: DataFrame, path: str) -> None:
+    """Write ``df`` as tab-separated text without a header."""
+    df.write.options(**EXACT_TEXT, sep="\t").csv(path)
+
+
 def sink_format(
     df: DataFrame,
     path: str,

@@ -36,6 +36,7 @@ SCHEMAS: dict[str, str] = {
     ),
     "members": "member_id bigint, name string, age int",
     "follow_edges": "src bigint, dst bigint, attr string, created_at timestamp",
+    "circle_follows": "src bigint, dst bigint",
 }
 
 

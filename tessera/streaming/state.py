@@ -13,14 +13,14 @@ from operator import itemgetter
 import pandas as pd
 import pyarrow as pa
 from pyarrow import fs
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from tessera.functions.text import explode_tokens
 from tessera.operators.offsets import batch_slot
 from tessera.session import ship_package
-from tessera.streaming.runner import read_batches, run_stateful
+from tessera.streaming.runner import latest_per_key, read_batches, run_foreach_batch, run_stateful
 
 
 def running_totals(lines: DataFrame, out: str, checkpoint: str, sep: str = " ", available_now: bool = True) -> DataFrame:
@@ -160,3 +160,65 @@ def batch_folders(lines: DataFrame, out: str, checkpoint: str, prefix: str, suff
     q.awaitTermination()
     read = spark.read.option("recursiveFileLookup", "true").schema("value string").text(out)
     return read.select(F.element_at(F.split("_metadata.file_path", "/"), -2).alias("folder"), "value")
+
+
+def latest_messages(log: DataFrame, out: str, checkpoint: str) -> DataFrame:
+    """Keep each key's newest record per topic, updated with every micro-batch.
+
+    The newest record has the largest ts, then partition, then offset; one that
+    comes after a newer one changes nothing, however late.  The state store
+    holds one record per topic and key, and each micro-batch writes only the
+    rows it changed, so restarts and any cut of the log give the same table.
+    Records without a key are left out.
+    """
+    newest = F.max(F.struct("ts", "partition", "offset", "value")).alias("m")
+    found = log.where(F.col("key").isNotNull()).groupBy("topic", "key").agg(newest)
+    columns = ["value", "ts", "partition", "offset"]
+    run_stateful(found.select("topic", "key", *(f"m.{c}" for c in columns)), out, checkpoint, "update")
+    changes = read_batches(
+        log.sparkSession, out, "topic string, key string, value string, ts timestamp, partition int, offset bigint"
+    )
+    return latest_per_key(changes, ["topic", "key"], columns)
+
+
+MERGE_LOCALLY = "spark.sql.sessionWindow.merge.sessions.in.local.partition"
+
+
+def account_sessions(records: DataFrame, out: str, checkpoint: str, gap_seconds: int) -> DataFrame:
+    """Group every key's records into sessions that end when nothing follows for longer than the gap.
+
+    Each micro-batch adds the sessions that its own records make, and reading
+    joins those no further apart than the gap.  So a late record can still
+    lengthen a session or join two, and open sessions outlast a restart.
+    ``records`` must come without copies; those without a key are left out.
+    """
+    gap = gap_seconds * 1_000_000
+
+    def sessions(batch: DataFrame) -> DataFrame:
+        # A record exactly one gap later still belongs to the session, while Spark's windows end before it.
+        window = F.session_window("ts", f"{gap + 1} microseconds")
+        # A busy key's records become sessions before they are shuffled.
+        batch.sparkSession.conf.set(MERGE_LOCALLY, "true")
+        return (
+            batch.where(F.col("key").isNotNull())
+            .groupBy("key", window.alias("w"))
+            .agg(F.count(F.lit(1)).alias("messages"))
+            .select("key", F.unix_micros("w.start").alias("first"), (F.unix_micros("w.end") - gap - 1).alias("last"), "messages")
+        )
+
+    run_foreach_batch(records, sessions, out, checkpoint)
+    parts = read_batches(records.sparkSession, out, "key string, first bigint, last bigint, messages bigint")
+    in_order = Window.partitionBy("key").orderBy("first", "last", "batch_id")
+    reached = F.max("last").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    opens = F.coalesce(F.col("first") - reached > gap, F.lit(True))
+    return (
+        parts.withColumn("opens", opens.cast("int"))
+        .withColumn("session", F.sum("opens").over(in_order))
+        .groupBy("key", "session")
+        .agg(
+            F.timestamp_micros(F.min("first")).alias("session_start"),
+            F.timestamp_micros(F.max("last")).alias("session_end"),
+            F.sum("messages").alias("messages"),
+        )
+        .drop("session")
+    )
