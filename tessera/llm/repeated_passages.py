@@ -1,10 +1,11 @@
 """Passages of some length that occur in more than one document, wherever they stand.
 
-Two texts share a passage of ``n`` words exactly if they share a window of
-``n`` consecutive words.  A first pass samples every window by the largest hash
-among the short word runs in it: equal windows have equal samples, and
-neighbours mostly have the same one, so there are few.  Only windows whose
-sample occurs in several documents are then compared, by 128-bit digests.
+Texts are cut into chunks of a few words by their content: a gear hash rolls
+over the words, and a chunk ends where the hash is the largest of all nearby.
+So text put in or taken out moves no ends further away, and a repeated passage
+has the same chunks wherever it stands.  Chunks are compared by digest.  Runs
+of chunks that several documents have are then extended word by word in both
+directions, and count once they share ``n`` consecutive words.
 """
 
 from __future__ import annotations
@@ -15,14 +16,21 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tessera.llm.tables import hash_filter, map_batches, may_hold
+from tessera.llm.tables import filter_size, hash_filter, map_batches, may_hold
 from tessera.llm.words import RangeHash, Words, blocks, mix
+from tessera.session import stored
 
 #: Words that documents must have in common, one after the other.
 MIN_WORDS = 50
 
-#: Bits of the filter of shared samples (32 MB).  With more samples other windows pass as well, but none is lost.
-SAMPLE_BITS = 1 << 28
+#: Words that the rolling hash covers.
+MEMORY = 4
+
+#: A chunk is frequent if more than one in so many chunks is a copy of it, so there are fewer frequent ones than this.
+FREQUENT_SHARE = 10_000
+
+#: Copies of a chunk or window that one task can always take.
+FEW_COPIES = 1000
 
 
 def _largest(values: np.ndarray, span: int) -> np.ndarray:
@@ -35,37 +43,76 @@ def _largest(values: np.ndarray, span: int) -> np.ndarray:
     return most
 
 
-def window_samples(words: Words, size: int) -> tuple[np.ndarray, np.ndarray]:
-    """First word and sample of every window of ``size`` words that stays within one text."""
-    last = len(words.hashes) - size + 1
-    if last <= 0:
-        return np.zeros(0, np.int64), np.zeros(0, np.uint64)
-    run = max(1, size // 3)
-    starts = np.arange(len(words.hashes) - run + 1)
-    samples = _largest(RangeHash(words.hashes).of(starts, starts + run), size - run + 1)
-    at = np.flatnonzero(words.text[:last] == words.text[size - 1 :])
-    return at, samples[at]
+def reach(size: int) -> int:
+    """Hashes of which the largest ends a chunk.
+
+    The rolling hashes of a passage of ``size`` words then hold two such
+    stretches that nothing outside the passage has an influence on, so that
+    at least one whole chunk is the same in all its copies.
+    """
+    return max(1, (size - MEMORY + 3) // 4)
 
 
-def _sample_rows(texts: DataFrame, size: int) -> DataFrame:
-    """Rows (id, sample), one for each stretch of windows with the same sample."""
-    schema = T.StructType([T.StructField("id", texts.schema["id"].dataType), T.StructField("sample", T.LongType())])
+def chunk_ends(words: Words, span: int) -> np.ndarray:
+    """Index of the last word of every chunk; the last word of a text always ends one.
+
+    A word ends a chunk if its gear hash is the largest of some ``span``
+    consecutive ones, so no chunk has more than ``span`` words.
+    """
+    if not len(words.hashes):
+        return np.zeros(0, np.int64)
+    rolled = words.hashes.copy()
+    for step in (1, 2):  # doubles the words that each hash covers, up to MEMORY
+        rolled[step:] += rolled[:-step] << np.uint64(16 * step)
+    least = ~_largest(~_largest(rolled, span)[::-1], span)[::-1]
+    ends = rolled == least
+    ends[words.first[1:][words.counts() > 0] - 1] = True
+    return np.flatnonzero(ends)
+
+
+def _chunks(words: Words, span: int) -> tuple[np.ndarray, np.ndarray]:
+    """Last word and digest of every chunk."""
+    ends = chunk_ends(words, span)
+    starts = np.concatenate([[0], ends[:-1] + 1]).astype(np.int64)
+    return ends, RangeHash(words.hashes).of(starts, ends + 1)
+
+
+def text_chunks(texts: DataFrame, size: int) -> DataFrame:
+    """The digest of every chunk of the texts (columns id and text), as rows (id, chunk)."""
+    schema = T.StructType([T.StructField("id", texts.schema["id"].dataType), T.StructField("chunk", T.LongType())])
 
     def run(batch: pa.RecordBatch):
         for first, data, offsets in blocks(batch.column(1)):
             words = Words(data, offsets)
-            at, samples = window_samples(words, size)
-            text = words.text[at]
-            new = np.ones(len(at), bool)
-            new[1:] = (samples[1:] != samples[:-1]) | (text[1:] != text[:-1])
-            ids = batch.column(0).slice(first, len(offsets) - 1).take(pa.array(text[new]))
-            yield pa.RecordBatch.from_arrays([ids, pa.array(samples[new].view(np.int64))], schema.names)
+            ends, digests = _chunks(words, reach(size))
+            ids = batch.column(0).slice(first, len(offsets) - 1).take(pa.array(words.text[ends]))
+            yield pa.RecordBatch.from_arrays([ids, pa.array(digests.view(np.int64))], schema.names)
 
     return map_batches(texts, run, schema)
 
 
-def _window_rows(texts: DataFrame, size: int, known: np.ndarray) -> DataFrame:
-    """Windows whose sample may be in the filter ``known``: id, digest_a, digest_b, first_word, first_byte and end_byte."""
+def extensible_windows(words: Words, size: int, marked) -> np.ndarray:
+    """First words of the windows of ``size`` words whose inner chunks are all ``marked``.
+
+    Inner chunks are those between ends that depend on the window's words
+    alone, so all copies of a window have the same.  Windows of two or more words
+    have at least one.
+    """
+    last = len(words.hashes) - size + 1
+    if last <= 0:
+        return np.zeros(0, np.int64)
+    span = reach(size)
+    ends, digests = _chunks(words, span)
+    others = np.concatenate([[0], np.cumsum(~marked(digests))])
+    at = np.flatnonzero(words.text[:last] == words.text[size - 1 :])
+    memory = MEMORY - 1 if span > 1 else 0  # with a span of 1 every word is a chunk, whatever the hashes
+    from_end = np.searchsorted(ends, at + span - 1 + memory)
+    to_end = np.searchsorted(ends, at + size - span, "right") - 1
+    return at[others[to_end + 1] == others[from_end + 1]]
+
+
+def _window_rows(texts: DataFrame, size: int, marked_by, known: np.ndarray) -> DataFrame:
+    """Windows whose inner chunks ``marked_by(known, digests)`` marks: id, digest_a, digest_b, first_word, first_byte and end_byte."""
     schema = T.StructType(
         [T.StructField("id", texts.schema["id"].dataType)]
         + [T.StructField(x, T.LongType()) for x in ("digest_a", "digest_b", "first_word", "first_byte", "end_byte")]
@@ -75,8 +122,7 @@ def _window_rows(texts: DataFrame, size: int, known: np.ndarray) -> DataFrame:
     def run(batch: pa.RecordBatch):
         for first, data, offsets in blocks(batch.column(1)):
             words = Words(data, offsets)
-            at, samples = window_samples(words, size)
-            at = at[may_hold(shared.value, samples)]
+            at = extensible_windows(words, size, lambda digests: marked_by(shared.value, digests))
             if not len(at):
                 continue
             text = words.text[at]
@@ -88,6 +134,48 @@ def _window_rows(texts: DataFrame, size: int, known: np.ndarray) -> DataFrame:
     return map_batches(texts, run, schema)
 
 
+def _is_frequent(frequent: np.ndarray, digests: np.ndarray) -> np.ndarray:
+    return np.isin(digests.view(np.int64), frequent)
+
+
+def _first_places(texts: DataFrame, size: int) -> DataFrame:
+    """Every window that several documents have, with ``first_id``, the smallest id that has it."""
+    shared = stored(
+        text_chunks(texts, size)
+        .groupBy("chunk")
+        .agg(F.min("id").alias("first_id"), F.max("id").alias("last_id"), F.count("*").alias("copies"))
+        .where("first_id < last_id")
+        .select("chunk", "copies"),
+        "shared-chunks",
+    )
+    n_chunks, n_copies = shared.agg(F.count("*"), F.coalesce(F.sum("copies"), F.lit(0))).first()
+    windows = _window_rows(texts, size, may_hold, hash_filter(shared, "chunk", filter_size(n_chunks)))
+    digest = ["digest_a", "digest_b"]
+    # One task would get all copies of a window.  Those of frequent ones are counted where they are read instead.
+    # At most ``size`` windows start around each copy of a chunk, so few windows are frequent: they can be broadcast.
+    many = max(FEW_COPIES, n_copies // FREQUENT_SHARE)
+    frequent = np.array([r["chunk"] for r in shared.where(F.col("copies") > many).select("chunk").collect()], np.int64)
+    firsts = (
+        _window_rows(texts, size, _is_frequent, frequent)
+        .groupBy(*digest)
+        .agg(F.min("id").alias("known_first"), F.max("id").alias("known_last"), F.count("*").alias("copies"))
+        .where(F.col("copies") > many)
+        .drop("copies")
+    )
+    same = Window.partitionBy(*digest, F.when(F.col("known_first").isNotNull(), F.col("id")))
+    return (
+        windows.join(F.broadcast(firsts), digest, "left")
+        .withColumns(
+            {
+                "first_id": F.coalesce("known_first", F.min("id").over(same)),
+                "last_id": F.coalesce("known_last", F.max("id").over(same)),
+            }
+        )
+        .where("first_id < last_id")
+        .drop(*digest, "last_id", "known_first", "known_last")
+    )
+
+
 def repeated_passages(docs: DataFrame, id: str = "doc_id", text: str = "text", min_words: int = MIN_WORDS) -> DataFrame:
     """All text that lies in runs of at least ``min_words`` words which other documents have as well.
 
@@ -102,15 +190,10 @@ def repeated_passages(docs: DataFrame, id: str = "doc_id", text: str = "text", m
     document.
     """
     texts = docs.select(F.col(id).alias("id"), F.col(text).alias("text")).where("id IS NOT NULL")
-    samples = _sample_rows(texts, min_words).groupBy("sample").agg(F.min("id").alias("first_id"), F.max("id").alias("last_id"))
-    windows = _window_rows(texts, min_words, hash_filter(samples.where("first_id < last_id"), "sample", SAMPLE_BITS))
-    same = Window.partitionBy("digest_a", "digest_b")
     along = Window.partitionBy("id").orderBy("first_word", "first_id")
     follows = (F.col("first_word") - F.lag("first_word").over(along) <= 1) & (F.col("first_id") == F.lag("first_id").over(along))
     runs = (
-        windows.withColumns({"first_id": F.min("id").over(same), "last_id": F.max("id").over(same)})
-        .where("first_id < last_id")
-        .drop("digest_a", "digest_b", "last_id")
+        _first_places(texts, min_words)
         .withColumn("new", (~F.coalesce(follows, F.lit(False))).cast("int"))
         .withColumn("run", F.sum("new").over(along))
         .groupBy("id", "run", "first_id")

@@ -30,6 +30,7 @@ from tessera.llm import (
 )
 from tessera.llm.simple8b import pack, unpack
 from tessera.llm.tokens import default_tokenizer, word_encoder
+from tessera.llm.words import Words
 
 
 def prose(rng: random.Random, n: int) -> list[str]:
@@ -338,6 +339,39 @@ def test_repeated_passages_match_all_windows(spark):
     assert got == want and {True, False} == set(want.values())
 
 
+def test_copies_of_a_passage_have_the_same_inner_chunks():
+    rng = np.random.default_rng(3)
+    for size in (2, 5, 9, 13, 50):
+        for letters in (1, 2, 26):
+            passage = [chr(97 + i) for i in rng.integers(0, letters, size)]
+            seen = set()
+            for _ in range(20):  # the same passage between words of its own
+                own = [[f"o{i}" for i in rng.integers(0, 99, n)] for n in rng.integers(0, 40, 2)]
+                text = " ".join([*own[0], *passage, *own[1]]).encode()
+                found = []
+
+                def note(digests):
+                    found.append(digests)
+                    return np.ones(len(digests), bool)
+
+                block = Words(np.frombuffer(text, np.uint8), np.array([0, len(text)]))
+                at = repeated_passages.extensible_windows(block, size, note)
+                assert len(own[0]) in at
+                chunks = set(found[0].tolist())
+                seen = seen & chunks if seen else chunks
+            assert seen, (size, letters)
+
+
+def test_a_passage_in_very_many_documents(spark, monkeypatch):
+    monkeypatch.setattr(repeated_passages, "FEW_COPIES", 20)
+    rng = random.Random(13)
+    line, other = prose(rng, 60), prose(rng, 60)
+    texts = [" ".join([f"before{i}", *line, f"after{i}", *(other if i % 20 == 3 else [])]) for i in range(100)]
+    found = repeated_passages.repeated_passages(docs_of(spark, texts)).collect()
+    want = [(i, 60, 0, i == 0) for i in range(100)] + [(i, 60, 3, i == 3) for i in range(3, 100, 20)]
+    assert sorted((r["doc_id"], r["n_words"], r["first_id"], r["kept"]) for r in found) == sorted(want)
+
+
 def test_token_files_round_trip(spark, tmp_path, odd_docs, odd_texts, no_docs):
     tokenizer = default_tokenizer()
     token_files.write_token_files(odd_docs, f"{tmp_path}/odd", tokenizer, end_id=2)
