@@ -76,3 +76,27 @@ def null_as_text(col: Column | str) -> Column:
 def affix(col: Column | str, prefix: str = "", suffix: str = "") -> Column:
     """Concatenate constants around a value; a null value reads 'null'."""
     return F.concat(F.lit(prefix), null_as_text(col), F.lit(suffix))
+
+
+#: What stands for a tab, line feed and carriage return in escaped text.
+_CONTROLS = {"\t": "\\t", "\n": "\\n", "\r": "\\r"}
+
+
+def escape_controls(col: Column | str) -> Column:
+    """Write backslashes, tabs and line ends as two characters each, so that the text fits into one field of a line."""
+    col = F.replace(_col(col), F.lit("\\"), F.lit("\\\\"))
+    for control, escaped in _CONTROLS.items():
+        col = F.replace(col, F.lit(control), F.lit(escaped))
+    return col
+
+
+def unescape_controls(col: Column | str) -> Column:
+    """The text that :func:`escape_controls` was given."""
+
+    def restore(part):
+        for control, escaped in _CONTROLS.items():
+            part = F.replace(part, F.lit(escaped), F.lit(control))
+        return part
+
+    # Between escaped backslashes, every other backslash starts a control character.
+    return F.array_join(F.transform(F.split(col, r"\\\\"), restore), "\\")

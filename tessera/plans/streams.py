@@ -139,6 +139,20 @@ FROM feed_lines WHERE value IS NOT NULL
 """
 
 
+def stream_key_count_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Messages per account, saved as one key/value text folder per five seconds and merged into one map per hour."""
+    out, ck = _dirs(spark, "stream_key_count_files")
+    return state.key_count_folders(read_table_stream(spark, data_dir, "message_log"), out, ck, "keys", "txt")
+
+
+STREAM_KEY_COUNT_FILES_SQL = """
+SELECT hour_start, map_from_entries(list(row(key, n) ORDER BY key)) AS counts
+FROM (SELECT to_timestamp(floor(epoch_us(ts) / 3600000000) * 3600) AS hour_start, key, CAST(COUNT(*) AS BIGINT) AS n
+      FROM message_log WHERE key IS NOT NULL AND ts IS NOT NULL GROUP BY 1, 2) t
+GROUP BY hour_start
+"""
+
+
 def stream_event_time_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Word counts in 15-second windows of send time, late lines dropped by a watermark.
 

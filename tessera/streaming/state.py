@@ -6,18 +6,19 @@ with the totals and seen positions it had committed.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from itertools import groupby
 from operator import itemgetter
 
 import pandas as pd
 import pyarrow as pa
 from pyarrow import fs
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from tessera.functions.text import explode_tokens
+from tessera.functions.text import escape_controls, explode_tokens, unescape_controls
 from tessera.operators.offsets import batch_slot
 from tessera.session import ship_package
 from tessera.streaming.runner import latest_per_key, read_batches, run_foreach_batch, run_stateful
@@ -120,23 +121,22 @@ def dedup_positions(log: DataFrame, out: str, checkpoint: str, keys: list[str])
     return spark.read.schema(log.schema).parquet(out)
 
 
-def batch_folders(lines: DataFrame, out: str, checkpoint: str, prefix: str, suffix: str, ts: str = "arrived_at",
-                  seconds: int = 5) -> DataFrame:
-    """Save each arrival slot's values in its own text folder prefix-<slot ms>.suffix.
+def _slot_folder(ts: str, seconds: int, prefix: str, suffix: str):
+    """Name of the folder for a row's slot: prefix-<slot start in ms>.suffix."""
+    end = F.lit("." + suffix if suffix else "")
+    return F.format_string("%s-%d%s", F.lit(prefix), F.unix_millis(batch_slot(F.col(ts), seconds)), end).alias("folder")
 
-    A folder has one file per micro-batch that brought lines of its slot,
-    named for that micro-batch; a retried one replaces its own files.
-    Returns (folder, value) for every line read back.
+
+def _save_folders(
+    rows: DataFrame, lines_of: Callable[[DataFrame], DataFrame], out: str, checkpoint: str
+) -> DataFrame:
+    """Save the lines (folder, value) that ``lines_of`` makes of every micro-batch as text files, and read them back.
+
+    A folder has one file per micro-batch that brought lines for it, named for
+    that micro-batch; a retried one replaces its own files.
     """
-    spark = lines.sparkSession
+    spark = rows.sparkSession
     ship_package(spark)
-    named = lines.where(F.col("value").isNotNull()).select(
-        F.format_string(
-            "%s-%d%s", F.lit(prefix), F.unix_millis(batch_slot(F.col(ts), seconds)),
-            F.lit("." + suffix if suffix else ""),
-        ).alias("folder"),
-        "value",
-    )
 
     def save(batch: DataFrame, batch_id: int) -> None:
         def write(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -150,18 +150,66 @@ def batch_folders(lines: DataFrame, out: str, checkpoint: str, prefix: str, suff
             yield from ()
 
         # One task writes all of a folder's lines, so that they make one file.
-        dealt = batch.repartition("folder").sortWithinPartitions("folder")
+        dealt = lines_of(batch).repartition("folder").sortWithinPartitions("folder")
         dealt.mapInArrow(write, "folder string").write.format("noop").mode("overwrite").save()
 
     q = (
-        named.writeStream.foreachBatch(save).option("checkpointLocation", checkpoint)
+        rows.writeStream.foreachBatch(save).option("checkpointLocation", checkpoint)
         .trigger(availableNow=True).start()
     )
     q.awaitTermination()
-    read = spark.read.option("recursiveFileLookup", "true").schema("value string").text(out)
+    try:
+        read = spark.read.option("recursiveFileLookup", "true").schema("value string").text(out)
+    except AnalysisException:
+        # No micro-batch had lines, so the folder was never created.
+        return spark.createDataFrame([], "folder string, value string")
     return read.select(F.element_at(F.split("_metadata.file_path", "/"), -2).alias("folder"), "value")
 
 
+def batch_folders(lines: DataFrame, out: str, checkpoint: str, prefix: str, suffix: str, ts: str = "arrived_at",
+                  seconds: int = 5) -> DataFrame:
+    """Save each arrival slot's values in its own text folder prefix-<slot ms>.suffix.
+
+    Returns (folder, value) for every line read back.
+    """
+    named = lines.where(F.col("value").isNotNull()).select(_slot_folder(ts, seconds, prefix, suffix), "value")
+    return _save_folders(named, lambda batch: batch, out, checkpoint)
+
+
+def key_count_folders(records: DataFrame, out: str, checkpoint: str, prefix: str, suffix: str, ts: str = "ts",
+                      seconds: int = 5) -> DataFrame:
+    """Save how often each key occurs in a slot as key/value text, one folder per slot, and merge the counts by hour.
+
+    A line is the key, a tab and the count, with tabs, line ends and
+    backslashes in the key escaped.  If several micro-batches bring records of
+    one slot, each adds a file to its folder.  Records without a key or time
+    are left out.  Returns (hour_start, counts) with one map of all keys per
+    UTC hour, added up from the saved folders.
+    """
+    named = records.where(F.col("key").isNotNull() & F.col(ts).isNotNull()).select(
+        _slot_folder(ts, seconds, prefix, suffix), "key"
+    )
+
+    def lines(batch: DataFrame) -> DataFrame:
+        counts = batch.groupBy("folder", "key").count()
+        return counts.select("folder", F.concat(escape_controls("key"), F.lit("\t"), "count").alias("value"))
+
+    saved = _save_folders(named, lines, out, checkpoint)
+    slot = F.substring("folder", len(prefix) + 2, 1 << 30)
+    millis = F.substring_index(slot, ".", 1).cast("bigint")
+    return (
+        saved.select(
+            F.timestamp_millis(F.floor(millis / 3_600_000) * 3_600_000).alias("hour_start"),
+            unescape_controls(F.substring_index("value", "\t", 1)).alias("key"),
+            F.substring_index("value", "\t", -1).cast("bigint").alias("n"),
+        )
+        .groupBy("hour_start", "key")
+        .agg(F.sum("n").alias("n"))
+        .groupBy("hour_start")
+        .agg(F.map_from_entries(F.collect_list(F.struct("key", "n"))).alias("counts"))
+    )
+
+
 def latest_messages(log: DataFrame, out: str, checkpoint: str) -> DataFrame:
     """Keep each key's newest record per topic, updated with every micro-batch.
 

@@ -4,6 +4,7 @@ All messages are made up for the tests.
 """
 
 import datetime as dt
+import os
 import random
 
 from compare import rows_of
@@ -67,3 +68,35 @@ def test_late_messages_lengthen_and_join_sessions(spark, tmp_path):
                 want[-1][2:] = ts, want[-1][3] + 1
         assert got == sorted(map(tuple, want), key=repr)
         assert max(r[3] for r in got) > 5
+
+
+def test_key_counts_survive_odd_keys_and_a_retried_batch(spark, tmp_path):
+    rng = random.Random(5)
+    keys = ["", " ", "a", "A", "\\", "\\t", "\t", "\\\\n", "a\nb\r\n", "\\\t\\", "x\u2028y", None]
+    rows = [
+        ("x", 0, i, rng.choice(keys), "v", rng.choice([None, T0, T0 + dt.timedelta(seconds=3), T0 + dt.timedelta(hours=2)]))
+        for i in range(400)
+    ]
+    rows += rows[:50]  # delivered twice, and counted twice
+    want = {}
+    for r in rows:
+        if r[3] is not None and r[5] is not None:
+            hour = want.setdefault(r[5].replace(minute=0, second=0), {})
+            hour[r[3]] = hour.get(r[3], 0) + 1
+    out, checkpoint = f"{tmp_path}/out", f"{tmp_path}/checkpoint"
+
+    def run():
+        stream = spark.readStream.schema(LOG).option("maxFilesPerTrigger", "1").parquet(f"{tmp_path}/in")
+        return {r["hour_start"]: r["counts"] for r in state.key_count_folders(stream, out, checkpoint, "keys", "txt").collect()}
+
+    spark.createDataFrame([], LOG).write.parquet(f"{tmp_path}/in")
+    assert run() == {}
+    spark.createDataFrame(rows, LOG).repartition(3).write.mode("append").parquet(f"{tmp_path}/in")
+    assert run() == want
+    last = max((f for f in os.listdir(f"{checkpoint}/commits") if f.isdigit()), key=int)
+    for name in (last, f".{last}.crc"):  # as if the query had ended before it could note its last batch
+        if os.path.exists(f"{checkpoint}/commits/{name}"):
+            os.remove(f"{checkpoint}/commits/{name}")
+    assert run() == want
+    ms = int(T0.replace(tzinfo=dt.timezone.utc).timestamp() * 1000)
+    assert sorted(os.listdir(out)) == [f"keys-{ms}.txt", f"keys-{ms + 7_200_000}.txt"]

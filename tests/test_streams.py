@@ -18,6 +18,7 @@ EXACT = [
     ("stream_running_totals", ["word", "total"]),
     ("stream_running_per_record", ["word", "seq", "pos", "running_total"]),
     ("stream_batch_files", ["folder", "value"]),
+    ("stream_key_count_files", ["hour_start", "counts"]),
     ("stream_dedup_deliveries", ["topic", "partition", "offset", "key", "value", "ts"]),
     ("kafka_value_relay", ["source_partition", "source_offset", "value"]),
     ("kafka_prefixed_relay", ["source_partition", "source_offset", "value"]),
