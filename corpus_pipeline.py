@@ -3,6 +3,11 @@
 Every stage takes (spark, docs, data_dir) and returns a DataFrame, which is
 written as Parquet and read again as the next stage's ``docs``.  All but the
 last return the columns of ``docs``.
+
+Null texts count as empty, and the first stage drops both.  Rows that share an
+id are one document: they stay or go together, each with its own text.  Near
+copies and benchmark leaks keep rows without an id.  An empty table gives an
+empty result at every stage.
 """
 
 from __future__ import annotations
