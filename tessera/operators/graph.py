@@ -14,7 +14,6 @@ from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
 
 from tessera.functions.text import affix
 from tessera.session import stored
@@ -83,16 +82,19 @@ def _side(vertices: DataFrame, prefix: str, attrs: list[str]) -> DataFrame:
     return vertices.select(F.col("id").alias(prefix), *[F.col(a).alias(f"{prefix}_{a}") for a in attrs])
 
 
-def triplets(vertices: DataFrame, edges: DataFrame, attrs: list[str], edge_attrs: list[str] | None = None) -> DataFrame:
+def triplets(
+    vertices: DataFrame, edges: DataFrame, attrs: list[str], edge_attrs: list[str] | None = None, how: str = "left"
+) -> DataFrame:
     """Every edge with its endpoints' attributes as ``src_<attr>`` and ``dst_<attr>``.
 
-    Vertices must cover every endpoint (see :func:`graph_build`).
+    ``vertices`` has one row per id (see :func:`dedupe_vertices`); endpoints without one get null attributes,
+    or their edges are left out if ``how`` is 'inner'.
     """
     edge_attrs = edge_attrs if edge_attrs is not None else [c for c in edges.columns if c not in ("src", "dst")]
     e = valid_edges(edges).select("src", "dst", *edge_attrs)
     return (
-        e.join(_side(vertices, "src", attrs), "src")
-        .join(_side(vertices, "dst", attrs), "dst")
+        e.join(_side(vertices, "src", attrs), "src", how)
+        .join(_side(vertices, "dst", attrs), "dst", how)
         .select("src", *[f"src_{a}" for a in attrs], *edge_attrs, "dst", *[f"dst_{a}" for a in attrs])
     )
 
@@ -115,22 +117,11 @@ def map_triplets(vertices: DataFrame, edges: DataFrame, prefix: str = "so ") ->
 
 
 def subgraph(
-    vertices: DataFrame, edges: DataFrame, edge_pred: Column, vertex_pred: Column
-) -> tuple[DataFrame, DataFrame]:
-    """Edges passing ``edge_pred`` whose endpoints both pass ``vertex_pred``.
-
-    Returns (vertices passing, edges kept).  The endpoint checks are two
-    semi-joins against the passing ids, so no vertex attribute travels with
-    the edges.
-    """
-    v = vertices.where(vertex_pred)
-    ids = v.select("id")
-    e = (
-        valid_edges(edges).where(edge_pred)
-        .join(ids.withColumnRenamed("id", "src"), "src", "left_semi")
-        .join(ids.withColumnRenamed("id", "dst"), "dst", "left_semi")
-    )
-    return v, e
+    vertices: DataFrame, edges: DataFrame, edge_pred: Column, vertex_pred: Column, attrs: list[str],
+    edge_attrs: list[str] | None = None,
+) -> DataFrame:
+    """Triplets of the edges passing ``edge_pred`` whose endpoints both pass ``vertex_pred``."""
+    return triplets(vertices.where(vertex_pred), edges.where(edge_pred), attrs, edge_attrs, "inner")
 
 
 def reverse(edges: DataFrame) -> DataFrame:
@@ -148,27 +139,33 @@ def neighbors(vertices: DataFrame, edges: DataFrame, attrs: list[str], direction
 
     ``direction`` is 'in' (sources of incoming edges), 'out' (destinations
     of outgoing edges) or 'either' (both; a self-loop lists the vertex
-    twice).  Lists are gathered with partial aggregation, so a hub's list is
-    assembled from per-task pieces; the finished list of one vertex is one
-    row and must fit a task, like any single value.
+    twice).  ``vertices`` has one row per id; endpoints without one are
+    vertices too, with null attributes.  Lists are gathered with partial
+    aggregation, so a hub's list is assembled from per-task pieces; the
+    finished list of one vertex is one row and must fit a task, like any
+    single value.
     """
     direction = direction.lower()
     if direction not in ("in", "out", "either"):
         raise ValueError("direction must be 'in', 'out' or 'either'")
-    e = valid_edges(edges).select("src", "dst")
-    msgs = []
-    if direction in ("in", "either"):
-        m = e.join(_side(vertices, "src", attrs), "src")
-        msgs.append(m.select(F.col("dst").alias("target"), _neighbor_struct("src", attrs).alias("n")))
-    if direction in ("out", "either"):
-        m = e.join(_side(vertices, "dst", attrs), "dst")
-        msgs.append(m.select(F.col("src").alias("target"), _neighbor_struct("dst", attrs).alias("n")))
-    allm = msgs[0] if len(msgs) == 1 else msgs[0].unionByName(msgs[1])
-    lists = allm.groupBy("target").agg(F.sort_array(F.collect_list("n")).alias("neighbors"))
-    elem = allm.schema["n"].dataType
-    empty = F.array().cast(ArrayType(elem))
-    return vertices.select("id").join(lists, vertices["id"] == lists["target"], "left").select(
-        "id", F.coalesce("neighbors", empty).alias("neighbors")
+    listed = {"in": ["src"], "out": ["dst"], "either": ["src", "dst"]}[direction]
+    named = edges.select("src", "dst")
+    for side in listed:
+        named = named.join(_side(vertices, side, attrs), side, "left")
+    whole = F.col("src").isNotNull() & F.col("dst").isNotNull()
+    none = F.lit(None).cast(vertices.select(F.struct("id", *attrs).alias("n")).schema["n"].dataType)
+    # Each end of an edge is a vertex, also if nothing is listed for it.
+    ends = [
+        F.struct(
+            F.col(target).alias("id"),
+            (F.when(whole, _neighbor_struct(side, attrs)) if side in listed else none).alias("n"),
+        )
+        for side, target in (("src", "dst"), ("dst", "src"))
+    ]
+    rows = named.select(F.inline(F.array(*ends))).unionByName(vertices.select("id", none.alias("n")))
+    return (
+        rows.where(F.col("id").isNotNull())
+        .groupBy("id").agg(F.sort_array(F.collect_list("n")).alias("neighbors"))
     )
 
 
@@ -192,8 +189,7 @@ def most_followed(vertices: DataFrame, edges: DataFrame, n: int = 10) -> DataFra
     from pyspark.sql import Window
 
     top = in_degrees(edges).orderBy(F.col("degree").desc(), F.col("id").asc()).limit(n)
-    # The n-row side is broadcast: its size is bounded by n, and every endpoint has a vertex.
-    named = vertices.select("id", "name").join(F.broadcast(top), "id")
+    named = top.join(vertices.select("id", "name"), "id", "left")
     w = Window.orderBy(F.col("degree").desc(), F.col("id").asc())
     return named.select(F.row_number().over(w).cast("int").alias("position"), "id", "name", "degree")
 
@@ -201,13 +197,10 @@ def most_followed(vertices: DataFrame, edges: DataFrame, n: int = 10) -> DataFra
 def loop_partitions(spark, edges: DataFrame) -> int:
     """Partition count for iterative state, sized to the edge input.
 
-    Two state partitions per input split of the edges, capped by the
-    shuffle width and by four per core: a small graph then runs each round
-    in a few tasks, a large one over the whole cluster.
+    Two state partitions per input split of the edges: a small graph then runs
+    each round in a few tasks, and partitions stay of one size however large it is.
     """
-    shuffle = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    splits = edges.rdd.getNumPartitions()
-    return max(1, min(shuffle, 4 * spark.sparkContext.defaultParallelism, 2 * splits))
+    return max(1, 2 * edges.rdd.getNumPartitions())
 
 
 @contextmanager

@@ -4,17 +4,17 @@
   optimizer inlines it, so it runs inside generated code like a built-in.
 * The mean is a user-defined aggregator with the classic four steps (zero,
   reduce, merge, finish).  Reduce runs map-side, one Arrow batch at a time,
-  inside ``mapInPandas``, leaving one small buffer per group per partition;
-  only those buffers are shuffled, and merge + finish is a SQL-registered
-  grouped aggregate over at most one buffer per partition per group.  A hot
-  group therefore never ships its raw rows to a single Python worker.
+  inside ``mapInArrow``, leaving one small buffer per group per partition;
+  only those buffers are shuffled.  Merge and finish are a SQL function over a
+  group's buffers that runs in the JVM, so neither a hot group nor a very large
+  number of groups depends on single Python calls.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -31,86 +31,51 @@ def register_prefix_function(spark: SparkSession, name: str = "prefix_a", prefix
     return name
 
 
-class MeanAggregator:
-    """Mean as a mergeable aggregator over a (sum, count) buffer.
-
-    Nulls are skipped, counts are 64-bit, and an empty input finishes as
-    null rather than NaN.
-    """
-
-    @staticmethod
-    def zero() -> tuple[int, int]:
-        return 0, 0
-
-    @staticmethod
-    def reduce(buf: tuple[int, int], values: pd.Series) -> tuple[int, int]:
-        v = values.dropna()
-        return buf[0] + int(v.astype("int64").sum()), buf[1] + int(v.count())
-
-    @staticmethod
-    def merge(sums: pd.Series, counts: pd.Series) -> tuple[int, int]:
-        return int(sums.sum()), int(counts.sum())
-
-    @staticmethod
-    def finish(buf: tuple[int, int]) -> float | None:
-        total, count = buf
-        return float(total) / count if count else None
-
-
 BUFFER_SCHEMA = "psum bigint, pcount bigint"
 
 
 def register_mean_merge(spark: SparkSession, name: str = "mean_merge") -> str:
-    """Register SQL aggregate ``name(psum, pcount)``: merge buffers, then finish."""
-
-    @F.pandas_udf("double")
-    def mean_merge(psum: pd.Series, pcount: pd.Series) -> float:
-        return MeanAggregator.finish(MeanAggregator.merge(psum, pcount))
+    """Register SQL function ``name(buffers)``: merge a group's (psum, pcount) buffers, then finish.
 
-    spark.udf.register(name, mean_merge)
+    Use it as ``name(collect_list(struct(psum, pcount)))``.  Nulls don't count,
+    and a group without any value has a null mean.
+    """
+    spark.sql(f"""
+        CREATE OR REPLACE TEMPORARY FUNCTION {name}(buffers ARRAY<STRUCT<psum: BIGINT, pcount: BIGINT>>)
+        RETURNS DOUBLE
+        RETURN reduce(
+            buffers,
+            named_struct('psum', 0L, 'pcount', 0L),
+            (a, b) -> named_struct('psum', a.psum + coalesce(b.psum, 0L), 'pcount', a.pcount + b.pcount),
+            a -> a.psum / nullif(a.pcount, 0L))
+    """)
     return name
 
 
 def partial_means(df: DataFrame, value: str, keys: list[str]) -> DataFrame:
     """Reduce step: one (keys, psum, pcount) buffer per group per partition."""
     ship_package(df.sparkSession)
-    key_schema = ", ".join(f"{k} {df.schema[k].dataType.simpleString()}" for k in keys)
-    schema = f"{key_schema + ', ' if keys else ''}{BUFFER_SCHEMA}"
-
-    def reduce_partition(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        bufs: dict = {}
-        for pdf in batches:
-            if keys:
-                for key, part in pdf.groupby(keys, dropna=False, sort=False):
-                    k = key if isinstance(key, tuple) else (key,)
-                    k = tuple(None if pd.isna(x) else x for x in k)
-                    bufs[k] = MeanAggregator.reduce(bufs.get(k, MeanAggregator.zero()), part[value])
-            else:
-                bufs[()] = MeanAggregator.reduce(bufs.get((), MeanAggregator.zero()), pdf[value])
-        if bufs:
-            rows = [(*k, s, c) for k, (s, c) in bufs.items()]
-            yield pd.DataFrame(rows, columns=[*keys, "psum", "pcount"])
-
-    return df.select(*keys, value).mapInPandas(reduce_partition, schema)
+    schema = ", ".join([*(f"`{k}` {df.schema[k].dataType.simpleString()}" for k in keys), BUFFER_SCHEMA])
+
+    def reduce_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held = []
+        for batch in batches:
+            new = pa.table(batch).group_by(keys).aggregate([(value, "sum"), (value, "count")])
+            new = new.rename_columns([*keys, "psum", "pcount"])
+            # All groups of a batch are added to the buffers at once.
+            sums = pa.concat_tables([*held, new]).group_by(keys).aggregate([("psum", "sum"), ("pcount", "sum")])
+            held = [sums.rename_columns(new.column_names)]
+        for buffers in held:
+            yield from buffers.to_batches()
+
+    return df.select(*keys, F.col(value).cast("bigint")).mapInArrow(reduce_partition, schema)
 
 
 def mean_by(df: DataFrame, value: str, keys: list[str], out: str = "avg") -> DataFrame:
     """Mean of ``value`` per ``keys`` (or over everything) through the aggregator.
 
-    Always one row per group; with no keys exactly one row, even for empty
-    input, because a zero buffer joins the partial buffers.
+    Always one row per group; with no keys exactly one row, even for empty input.
     """
-    spark = df.sparkSession
-    fn = register_mean_merge(spark)
-    partials = partial_means(df, value, keys)
-    if not keys:
-        z = MeanAggregator.zero()
-        partials = partials.unionByName(spark.createDataFrame([z], BUFFER_SCHEMA))
-    view = f"__partials_{abs(hash((value, tuple(keys)))) % 10**8}"
-    partials.createOrReplaceTempView(view)
-    group = ", ".join(f"`{k}`" for k in keys)
-    select_keys = f"{group}, " if keys else ""
-    sql = f"SELECT {select_keys}{fn}(psum, pcount) AS {out} FROM {view}"
-    if keys:
-        sql += f" GROUP BY {group}"
-    return spark.sql(sql)
+    merge = register_mean_merge(df.sparkSession)
+    buffers = F.collect_list(F.struct("psum", "pcount"))
+    return partial_means(df, value, keys).groupBy(*keys).agg(F.call_function(merge, buffers).alias(out))

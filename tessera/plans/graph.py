@@ -20,6 +20,12 @@ def _edges(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "follow_edges")
 
 
+def _members(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per member; enough where edges without a member row need no row of their own."""
+    members = read_table(spark, data_dir, "members").where(F.col("member_id").isNotNull())
+    return graph.dedupe_vertices(members, "member_id", ATTRS)
+
+
 def _vertices(spark: SparkSession, data_dir: str) -> DataFrame:
     members = read_table(spark, data_dir, "members")
     return graph.graph_build(members, _edges(spark, data_dir), "member_id", ATTRS)
@@ -101,7 +107,7 @@ _TRIPLETS = f"""
 
 def graph_triplets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every edge with both endpoints' names and ages."""
-    return graph.triplets(_vertices(spark, data_dir), _edges(spark, data_dir), ATTRS, ["attr"])
+    return graph.triplets(_members(spark, data_dir), _edges(spark, data_dir), ATTRS, ["attr"])
 
 
 GRAPH_TRIPLETS_SQL = _TRIPLETS
@@ -125,7 +131,7 @@ GRAPH_MAP_EDGES_SQL = f"SELECT src, dst, COALESCE(attr, 'null') || '!!!' AS attr
 
 def graph_map_triplets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Edge attribute rebuilt from its triplet as 'so ' + old attribute."""
-    return graph.map_triplets(_vertices(spark, data_dir), _edges(spark, data_dir), "so ")
+    return graph.map_triplets(_members(spark, data_dir), _edges(spark, data_dir), "so ")
 
 
 GRAPH_MAP_TRIPLETS_SQL = f"""
@@ -135,9 +141,9 @@ SELECT src, src_name, dst, dst_name, 'so ' || COALESCE(attr, 'null') AS attr FRO
 
 def graph_subgraph(spark: SparkSession, data_dir: str) -> DataFrame:
     """Triplets of edges from sources above id 3 between vertices older than 19."""
-    vertices = _vertices(spark, data_dir)
-    v, e = graph.subgraph(vertices, _edges(spark, data_dir), F.col("src") > 3, F.col("age") > 19)
-    return graph.triplets(v, e, ATTRS, ["attr"])
+    return graph.subgraph(
+        _members(spark, data_dir), _edges(spark, data_dir), F.col("src") > 3, F.col("age") > 19, ATTRS, ["attr"]
+    )
 
 
 GRAPH_SUBGRAPH_SQL = f"SELECT * FROM ({_TRIPLETS}) t WHERE src > 3 AND src_age > 19 AND dst_age > 19"
@@ -153,7 +159,7 @@ GRAPH_REVERSE_SQL = f"SELECT dst AS src, src AS dst, attr FROM ({_EDGES}) e"
 
 def graph_neighbors(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every vertex, the sources of its incoming edges, sorted by id."""
-    return graph.neighbors(_vertices(spark, data_dir), _edges(spark, data_dir), ATTRS, "in")
+    return graph.neighbors(_members(spark, data_dir), _edges(spark, data_dir), ATTRS, "in")
 
 
 GRAPH_NEIGHBORS_SQL = f"""
@@ -167,7 +173,7 @@ SELECT v.id, COALESCE(n.neighbors, []) AS neighbors FROM v LEFT JOIN n ON v.id =
 
 def graph_neighbors_either(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every vertex, its neighbours over incoming and outgoing edges."""
-    return graph.neighbors(_vertices(spark, data_dir), _edges(spark, data_dir), ATTRS, "either")
+    return graph.neighbors(_members(spark, data_dir), _edges(spark, data_dir), ATTRS, "either")
 
 
 GRAPH_NEIGHBORS_EITHER_SQL = f"""
@@ -183,7 +189,7 @@ SELECT v.id, COALESCE(n.neighbors, []) AS neighbors FROM v LEFT JOIN n ON v.id =
 
 def graph_aggregate_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Source names sent along edges, concatenated per destination by source id."""
-    return graph.aggregate_messages(_vertices(spark, data_dir), _edges(spark, data_dir))
+    return graph.aggregate_messages(_members(spark, data_dir), _edges(spark, data_dir))
 
 
 GRAPH_AGGREGATE_MESSAGES_SQL = f"""
@@ -195,7 +201,7 @@ WHERE s.name IS NOT NULL GROUP BY e.dst
 
 def most_followed_members(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten vertices with most incoming edges, with member names."""
-    return graph.most_followed(_vertices(spark, data_dir), _edges(spark, data_dir), 10)
+    return graph.most_followed(_members(spark, data_dir), _edges(spark, data_dir), 10)
 
 
 MOST_FOLLOWED_MEMBERS_SQL = f"""

@@ -1,7 +1,7 @@
 """Stream jobs over ``feed_lines`` (a text line stream) and ``message_log``.
 
 The tables are replayed as streams: the file stream source watches the
-table's file, or the replay source serves its rows in order of arrival.  Every
+table's files, or the replay source serves their rows.  Every
 job keeps its checkpoint and output under a fresh folder of the shared
 checkpoint directory, runs until the available input is consumed, and
 returns the stored result.
@@ -53,9 +53,7 @@ SELECT batch_start, word, CAST(COUNT(*) AS BIGINT) AS count FROM ({_FEED_TOKENS}
 def custom_source_word_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per-batch word counts over the feed served by the user-defined replay source."""
     out, ck = _dirs(spark, "custom_source_word_count")
-    lines = replay_stream(
-        spark, table_path(data_dir, "feed_lines"), SCHEMAS["feed_lines"], ["arrived_at", "seq"]
-    )
+    lines = replay_stream(spark, table_path(data_dir, "feed_lines"), SCHEMAS["feed_lines"])
     return wordcount.batch_word_counts(lines, out, ck, "arrived_at", " ", 5)
 
 

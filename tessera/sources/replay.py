@@ -1,10 +1,9 @@
 """A user-defined stream source that serves the rows of a growing Parquet table.
 
 A stream offset names the files read so far, so a restart neither repeats nor
-skips rows, however late they come or how old their time stamps are.  Files are
-cut into splits by bytes, as Spark's own Parquet scan does it; an executor reads
-one split at a time and serves its rows by time.  Paths may lie on any storage
-that Arrow can open.
+skips rows, however late they come or how old their time stamps are.  Each
+file is one partition, read a batch of rows at a time.  Paths may lie on any
+storage that Arrow can open.
 """
 
 from __future__ import annotations
@@ -13,8 +12,7 @@ import os
 import sys
 
 import pyarrow as pa
-import pyarrow.parquet as pq
-from pyarrow import fs
+from pyarrow import dataset, fs
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.datasource import DataSource, DataSourceStreamReader, InputPartition
@@ -22,68 +20,30 @@ from pyspark.sql.datasource import DataSource, DataSourceStreamReader, InputPart
 from tessera.session import ship_package
 
 SOURCE_NAME = "table_replay"
-SPLIT_BYTES = 128 << 20
-
-
-class Split(InputPartition):
-    """The row groups of ``file`` that begin in bytes [first, last)."""
-
-    def __init__(self, file: str, first: int, last: int):
-        self.file = file
-        self.first = first
-        self.last = last
-
-
-def parquet_files(path: str) -> dict[str, int]:
-    """Name and size of every Parquet file at or below ``path``, without hidden and unfinished ones."""
-    store, root = fs.FileSystem.from_uri(path)
-    info = store.get_file_info(root)
-    if info.type == fs.FileType.File:
-        return {info.path: info.size}
-    found = store.get_file_info(fs.FileSelector(root, recursive=True, allow_not_found=True))
-    return {
-        f.path: f.size
-        for f in sorted(found, key=lambda f: f.path)
-        if f.path.endswith(".parquet")
-        and not any(part.startswith(("_", ".")) for part in f.path[len(root):].split("/"))
-    }
 
 
 class ReplayReader(DataSourceStreamReader):
     def __init__(self, options: dict, schema):
         self.path = options["path"]
-        self.order = [(c, "ascending") for c in options["orderBy"].split(",")]
-        self.split_bytes = int(options["splitBytes"])
         self.columns = schema.names
 
     def initialOffset(self) -> dict:
-        return {"files": {}}
+        return {"files": []}
 
     def latestOffset(self) -> dict:
-        return {"files": parquet_files(self.path)}
+        return {"files": sorted(dataset.dataset(self.path, format="parquet").files)}
 
-    def partitions(self, start: dict, end: dict) -> list[Split]:
-        return [
-            Split(name, first, first + self.split_bytes)
-            for name, size in end["files"].items()
-            if name not in start["files"]
-            for first in range(0, size, self.split_bytes)
-        ]
+    def partitions(self, start: dict, end: dict) -> list[InputPartition]:
+        return [InputPartition(file) for file in sorted(set(end["files"]) - set(start["files"]))]
 
-    def read(self, partition: Split):
+    def read(self, partition: InputPartition):
         store, _ = fs.FileSystem.from_uri(self.path)
-        with store.open_input_file(partition.file) as opened:
-            file = pq.ParquetFile(opened)
-            groups = [
-                g
-                for g in range(file.num_row_groups)
-                if partition.first <= file.metadata.row_group(g).column(0).data_page_offset < partition.last
-            ]
-            table = file.read_row_groups(groups, columns=self.columns).select(self.columns)
+        file = dataset.dataset(partition.value, format="parquet", filesystem=store)
         # Timestamps without a zone (older Parquet encodings) hold UTC wall time.
         utc = pa.timestamp("us", tz="UTC")
-        fields = [f.with_type(utc) if pa.types.is_timestamp(f.type) else f for f in table.schema]
-        yield from table.cast(pa.schema(fields)).sort_by(self.order).to_batches()
+        for rows in file.to_batches(columns=self.columns):
+            fields = [f.with_type(utc) if pa.types.is_timestamp(f.type) else f for f in rows.schema]
+            yield rows.cast(pa.schema(fields))
 
 
 class TableReplaySource(DataSource):
@@ -100,18 +60,12 @@ class TableReplaySource(DataSource):
         return ReplayReader(self.options, schema)
 
 
-def replay_stream(
-    spark: SparkSession, path: str, schema: str, order_by: list[str], split_bytes: int = SPLIT_BYTES
-) -> DataFrame:
-    """Register the source and open a stream of the table at ``path``; each split is served in order of ``order_by``."""
+def replay_stream(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """Register the source and open a stream of the table at ``path``."""
     ship_package(spark)
     # The process that plans the stream may not see the package's files, so
     # the source's code travels by value.
     cloudpickle.register_pickle_by_value(sys.modules[__name__])
     spark.dataSource.register(TableReplaySource)
-    return (
-        spark.readStream.format(SOURCE_NAME).schema(schema)
-        .option("path", path if "://" in path else os.path.abspath(path))
-        .option("orderBy", ",".join(order_by)).option("splitBytes", str(split_bytes))
-        .load()
-    )
+    full = path if "://" in path else os.path.abspath(path)
+    return spark.readStream.format(SOURCE_NAME).schema(schema).option("path", full).load()

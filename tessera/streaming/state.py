@@ -1,7 +1,7 @@
 """Keyed stream state: running totals, per-occurrence running counts, dedup.
 
-State lives in the checkpoint's state store, so a restarted query resumes
-with the totals and seen positions it had committed.
+State lives in the checkpoint's state store, or in tables beside the output, so
+a restarted query resumes with the totals and seen positions it had committed.
 """
 
 from __future__ import annotations
@@ -10,18 +10,17 @@ from collections.abc import Callable, Iterator
 from itertools import groupby
 from operator import itemgetter
 
-import pandas as pd
 import pyarrow as pa
 from pyarrow import fs
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from tessera.functions.text import escape_controls, explode_tokens, unescape_controls
+from tessera.operators.layout import running_sum_before
 from tessera.operators.offsets import batch_slot
 from tessera.session import ship_package
-from tessera.streaming.runner import latest_per_key, read_batches, run_foreach_batch, run_stateful
+from tessera.streaming.runner import latest_per_key, read_batches, run_foreach_batch, run_stateful, write_batch
 
 
 def running_totals(lines: DataFrame, out: str, checkpoint: str, sep: str = " ", available_now: bool = True) -> DataFrame:
@@ -38,62 +37,67 @@ def running_totals(lines: DataFrame, out: str, checkpoint: str, sep: str = " ",
     return stored.join(last, "batch_id").select("word", "total")
 
 
-OCCURRENCE_SCHEMA = "word string, seq bigint, pos int, running_total bigint"
-COUNTS_STATE = "counts map<string, bigint>"
+def _summed_counts(batches: int) -> list[int]:
+    """The fewest stored count tables that together cover the first ``batches`` micro-batches.
 
+    Table i covers as many micro-batches, up to the i-th, as the largest power
+    of two that divides i.
+    """
+    tables = []
+    while batches:
+        tables.append(batches)
+        batches -= batches & -batches
+    return tables
 
-def _count_occurrences(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Number the occurrences of one bucket of words in arrival order.
 
-    The state holds each word's count so far; occurrences continue from it.
-    """
-    seen: dict = dict(state.get[0]) if state.exists and state.get[0] is not None else {}
-    frames = list(batches)
-    pdf = frames[0] if len(frames) == 1 else pd.concat(frames, ignore_index=True)
-    # Identical repeated lines share (arrived_at, seq); number the copies so
-    # that each copy's tokens stay together, the first copy first.
-    pdf = pdf.assign(copy=pdf.groupby(["word", "arrived_at", "seq", "pos"], sort=False).cumcount())
-    pdf = pdf.sort_values(["word", "arrived_at", "seq", "copy", "pos"], kind="stable")
-    base = pdf["word"].map(seen).fillna(0).astype("int64")
-    running = base + pdf.groupby("word", sort=False).cumcount().astype("int64") + 1
-    out = pd.DataFrame({
-        "word": pdf["word"].to_numpy(),
-        "seq": pdf["seq"].to_numpy(),
-        "pos": pdf["pos"].to_numpy().astype("int32"),
-        "running_total": running.to_numpy(),
-    })
-    last = out.groupby("word", sort=False)["running_total"].max()
-    seen.update({w: int(c) for w, c in last.items()})
-    state.update((seen,))
-    yield out
-
-
-def running_per_occurrence(
-    lines: DataFrame, out: str, checkpoint: str, sep: str = " ", buckets: int = 256
-) -> DataFrame:
+def running_per_occurrence(lines: DataFrame, out: str, checkpoint: str, sep: str = " ") -> DataFrame:
     """For every token occurrence: the word's count up to and including it.
 
-    Lines are taken by (arrived_at, seq), tokens by position.  State is one
-    count per word, kept in a map per hash bucket of words so that one
-    Python call numbers a whole bucket's occurrences of a micro-batch; it
-    never expires.  Output goes to a file sink, which commits every
-    micro-batch exactly once.
+    Lines are taken by (arrived_at, seq), tokens by position; identical lines
+    are taken whole, one after the other.  Within a micro-batch the count is a
+    prefix sum over range-partitioned occurrences, so a frequent word is spread
+    over many tasks.  Each word's count from before comes first in its range.
+    Counts are stored so that a micro-batch reads few tables, however many
+    came before it, and a retried one replaces its own.
     """
     spark = lines.sparkSession
-    ship_package(spark)
-    rows = lines.where(F.col("value").isNotNull()).select("arrived_at", "seq", "value")
-    tokens = explode_tokens(rows, "value", sep, pos="pos").select("word", "arrived_at", "seq", "pos")
-    bucket = F.pmod(F.xxhash64("word"), F.lit(buckets))
-    counted = tokens.withColumn("bucket", bucket).groupBy("bucket").applyInPandasWithState(
-        _count_occurrences, OCCURRENCE_SCHEMA, COUNTS_STATE, "append", GroupStateTimeout.NoTimeout
-    )
+    counts_schema = "word string, n bigint"
+
+    def number(batch: DataFrame, batch_id: int) -> None:
+        session = batch.sparkSession
+        rows = batch.where(F.col("value").isNotNull()).select(
+            "arrived_at", "seq", F.monotonically_increasing_id().alias("line"), "value"
+        )
+        tokens = explode_tokens(rows, "value", sep, pos="pos").select("word", "arrived_at", "seq", "line", "pos")
+        counts = tokens.groupBy("word").agg(F.count(F.lit(1)).alias("n"))
+
+        def stored_counts(tables: list[int]) -> DataFrame:
+            if not tables:
+                return session.createDataFrame([], counts_schema)
+            return session.read.schema(counts_schema).parquet(*(f"{out}/counts/{i}" for i in tables))
+
+        earlier = _summed_counts(batch_id)
+        this = batch_id + 1
+        covered = [i for i in earlier if i > this - (this & -this)]
+        summed = counts.unionByName(stored_counts(covered)).groupBy("word").agg(F.sum("n").alias("n"))
+        summed.write.mode("overwrite").parquet(f"{out}/counts/{this}")
+
+        before = stored_counts(earlier).join(counts, "word", "left_semi")
+        both = tokens.select("*", F.lit(1).alias("n"), F.lit(True).alias("is_new")).unionByName(
+            before.select("word", "n", F.lit(False).alias("is_new")), allowMissingColumns=True
+        )
+        order = ["is_new", "arrived_at", "seq", "line", "pos"]
+        numbered = running_sum_before(both, "word", order, F.col("n"), "before").where("is_new")
+        write_batch(f"{out}/records")(
+            numbered.select("word", "seq", "pos", (F.col("before") + 1).alias("running_total")), batch_id
+        )
+
     q = (
-        counted.writeStream.format("parquet").outputMode("append")
-        .option("checkpointLocation", checkpoint).option("path", out)
+        lines.writeStream.foreachBatch(number).option("checkpointLocation", checkpoint)
         .trigger(availableNow=True).start()
     )
     q.awaitTermination()
-    return spark.read.schema(OCCURRENCE_SCHEMA).parquet(out)
+    return read_batches(spark, f"{out}/records", "word string, seq bigint, pos int, running_total bigint").drop("batch_id")
 
 
 STATE_STORE = "spark.sql.streaming.stateStore.providerClass"

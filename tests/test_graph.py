@@ -116,7 +116,7 @@ def test_small_harbour_graph(spark):
     assert sorted(r["id"] for r in vs.collect()) == [10, 20, 30, 40, 50, 60, 70]
     assert dict(rows_of(ops.in_degrees(e))) == {10: 1, 20: 2, 40: 1, 60: 1, 70: 1}
     assert dict(rows_of(ops.aggregate_messages(vs, e))) == {10: "Eel", 20: "AdaAda", 40: "Dory", 60: "Coot", 70: "Finn"}
-    _, kept = ops.subgraph(vs, e, e["src"] > 20, vs["age"] > 20)
+    kept = ops.subgraph(vs, e, e["src"] > 20, vs["age"] > 20, ["name"])
     assert [(r["src"], r["dst"]) for r in kept.collect()] == [(40, 40)]
     near = {r[0]: [x[0] for x in r[1]] for r in ops.neighbors(vs, e, ["name", "age"], "in").collect()}
     assert near[70] == [60] and near[30] == [] and near[40] == [40] and set(near[20]) == {10}

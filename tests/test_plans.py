@@ -3,7 +3,7 @@
 import pytest
 
 from tessera.operators import sales as ops
-from tessera.plans import graph, sales, scores, text
+from tessera.plans import graph, sales, scores, staff, text
 from tessera.sources.tables import read_table
 
 
@@ -48,3 +48,31 @@ def test_sql_only_jobs_run_no_python(spark, small_dir, fn):
     for node in ("BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas", "MapInPandas"):
         assert node not in plan
     assert "CartesianProduct" not in plan
+
+
+def test_means_per_name_merge_without_python(spark, small_dir):
+    plan = plan_of(staff.mean_salary_by_name(spark, small_dir))
+    assert "MapInArrow" in plan
+    for node in ("AggregateInPandas", "ArrowAggregatePython", "ArrowEvalPython"):
+        assert node not in plan
+
+
+@pytest.mark.parametrize(
+    "fn", [graph.graph_triplets, graph.graph_map_triplets, graph.graph_subgraph, graph.graph_aggregate_messages]
+)
+def test_names_come_straight_from_the_members(spark, small_dir, fn):
+    # Edges are read once, and no list of their endpoints is made.
+    plan = formatted(fn(spark, small_dir))
+    assert plan.count("follow_edges.parquet") == 1
+    assert "Generate" not in plan
+
+
+def test_rows_find_their_neighbours_without_another_shuffle(spark, small_dir):
+    plan = plan_of(scores.class_neighbor_values(spark, small_dir))
+    assert "SortMergeJoin" not in plan
+    assert "MapInArrow" in plan
+
+
+def test_ranks_compute_no_extremes(spark, small_dir):
+    plan = plan_of(scores.class_rank(spark, small_dir))
+    assert "max(score" not in plan and "min(score" not in plan

@@ -173,7 +173,7 @@ def test_replay_source_restarts_within_a_slot(spark):
     # Each step has lines of every slot, so the second brings lines of slots read before.
     for step in range(2):
         spark.createDataFrame(rows[step::2], FEED).coalesce(2).write.mode("append").parquet(f"{base}/feed")
-        lines = replay_stream(spark, f"{base}/feed", FEED, ["arrived_at", "seq"], split_bytes=500)
+        lines = replay_stream(spark, f"{base}/feed", FEED)
         got = wordcount.batch_word_counts(lines, f"{base}/out", f"{base}/ck")
     want = Counter()
     for r in rows:
@@ -224,3 +224,18 @@ def test_starting_offsets_json_names_every_partition(spark):
                                    "topic string, partition int, offset bigint")
     spec = json.loads(relay.starting_offsets_json(resume))
     assert spec == {"orders.in": {"0": 15, "2": 7}, "other": {"1": 3}}
+
+
+def test_running_counts_continue_over_many_batches_and_retries(spark):
+    rows = _feed_rows()
+    base = tempfile.mkdtemp(prefix="occurrences-")
+    for i in range(7):
+        spark.createDataFrame(rows[6 * i: 6 * i + 6], FEED).coalesce(1).write.parquet(f"{base}/in/p{i}")
+    want = Counter(t for r in rows for t in _tokens(r[3]))
+    # The second pass has a new checkpoint, as if the first had failed before its commits.
+    for attempt in range(2):
+        feed = spark.readStream.schema(FEED).option("maxFilesPerTrigger", 1).parquet(f"{base}/in/*")
+        got = state.running_per_occurrence(feed, f"{base}/out", f"{base}/ck{attempt}")
+        assert sorted((r.word, r.running_total) for r in got.collect()) == sorted(
+            (word, i + 1) for word, n in want.items() for i in range(n)
+        )
