@@ -139,22 +139,22 @@ def top_items_per_year(
 def yearly_sales_summary(lines: DataFrame, orders: DataFrame, calendar: DataFrame) -> DataFrame:
     """The three yearly reports side by side, from one pass over the inputs.
 
-    Everything derives from one aggregate at the (year, order, item) grain,
-    which is checkpointed to the shared checkpoint folder: the inputs are
-    scanned and joined once, and the three report branches read the
-    (much smaller) checkpointed grain.
+    One aggregate over two grouping sets, (year, order) and (year, item), is
+    checkpointed to the shared checkpoint folder: the inputs are scanned and
+    joined once, and the three report branches read only these totals.
     """
     from tessera.session import shared_root
 
     shared_root(lines.sparkSession)
-    sales = joined_sales(lines, orders, calendar)
-    grain = (
-        sales.groupBy("theyear", "ordernumber", "itemid")
-        .agg(F.sum("amount").alias("amount"))
+    sets = [["theyear", "ordernumber"], ["theyear", "itemid"]]
+    totals = (
+        joined_sales(lines, orders, calendar)
+        .groupingSets(sets, "theyear", "ordernumber", "itemid")
+        .agg(F.sum("amount").alias("amount"), F.grouping("itemid").alias("is_order"))
         .checkpoint(eager=True)
     )
-    per_year_order = grain.groupBy("theyear", "ordernumber").agg(F.sum("amount").alias("amount"))
-    per_year_item = grain.groupBy("theyear", "itemid").agg(F.sum("amount").alias("revenue"))
+    per_year_order = totals.where("is_order = 1").select("theyear", "ordernumber", "amount")
+    per_year_item = totals.where("is_order = 0").select("theyear", "itemid", F.col("amount").alias("revenue"))
     base = per_year_order.groupBy("theyear").agg(
         F.count(F.lit(1)).alias("num_orders"),
         as_money(F.sum("amount")).alias("total_amount"),

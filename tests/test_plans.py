@@ -32,7 +32,7 @@ def test_summary_reads_each_input_once(spark, small_dir):
     orders = read_table(spark, small_dir, "stock_orders")
     cal = read_table(spark, small_dir, "calendar_days")
     df = ops.yearly_sales_summary(lines, orders, cal)
-    # The report reads the checkpointed grain, never the source files again.
+    # The report reads the checkpointed totals, never the source files again.
     assert "FileScan parquet" not in plan_of(df)
     assert "Scan ExistingRDD" in plan_of(df) or "LogicalRDD" in df._jdf.queryExecution().toString()
 
