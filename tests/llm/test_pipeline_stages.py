@@ -1,16 +1,23 @@
-"""Every stage of the corpus pipeline on a small made-up corpus, with its decisions told in advance.
+"""The corpus pipeline's stages and the corpus queries on a small made-up corpus, with their results told in advance.
 
 All texts, labels and credentials are made up for the tests.
 """
 
+import math
 import random
+import struct
+import zlib
+from collections import Counter
 
 import pytest
 from tokenizers import Tokenizer
 
 import corpus_pipeline
+from tessera.llm import queries
 from tessera.llm.tokens import default_tokenizer
 
+from plain import words
+
 DOCS = "doc_id long, text string, lang string, source string, n_chars long"
 KEY = "aK9x2Lq7Zt4Wb8Rv1Nc6Yd3M"
 
@@ -90,3 +97,84 @@ def test_stages_take_an_empty_table(spark, corpus):
         result = stage(spark, docs, folder)
         assert result.count() == 0, name
         assert name == "packing" or result.columns == docs.columns
+
+
+@pytest.fixture(scope="module")
+def rows(corpus):
+    """Ids and texts of the corpus's rows, the repeated one included."""
+    texts = corpus[1]
+    return [*texts.items(), (20, texts[20])]
+
+
+def test_quality_query_counts_words_and_rejects_junk(spark, corpus, rows):
+    found = queries.quality_verdicts(spark, corpus[0]).collect()
+    assert Counter((r["doc_id"], r["n_words"], r["word_chars"]) for r in found) == Counter(
+        (i, len(words(t)), sum(map(len, words(t)))) for i, t in rows
+    )
+    assert {r["doc_id"] for r in found if not r["kept"]} == corpus[2]["quality rules"]
+
+
+@pytest.mark.parametrize("query", [queries.near_duplicate_groups, queries.similar_document_groups])
+def test_copies_share_a_group(spark, corpus, rows, query):
+    found = query(spark, corpus[0]).collect()
+    assert Counter((r["doc_id"], r["component_id"]) for r in found) == Counter(
+        (i, 7 if i in (500, 501) else i) for i, _ in rows
+    )
+
+
+def test_benchmark_queries_find_the_document_with_the_item(spark, corpus):
+    leaks = queries.benchmark_leaks(spark, corpus[0]).collect()
+    assert [(r["doc_id"], r["item_id"], r["first_word"], r["last_word"], r["n_same"]) for r in leaks] == [(502, 1, 30, 69, 39)]
+    ranked = queries.benchmark_search(spark, corpus[0]).collect()
+    assert {r["item_id"] for r in ranked} == {1}
+    assert [r["doc_id"] for r in ranked if r["rank"] == 1] == [502]
+
+
+def test_token_queries_match_the_tokenizer(spark, corpus, rows):
+    tokenizer = Tokenizer.from_file(default_tokenizer())
+    start, want = 0, []
+    for i, text in sorted(rows, key=lambda r: r[0]):
+        ids = [*tokenizer.encode(text or "", add_special_tokens=False).ids, 2]
+        want.append((i, start, len(ids), zlib.crc32(struct.pack(f"<{len(ids)}I", *ids))))
+        start += len(ids)
+    assert sorted(tuple(r) for r in queries.token_file_index(spark, corpus[0]).collect()) == want
+    packed = Counter()
+    for r in queries.packed_sequences(spark, corpus[0]).collect():
+        packed[r["doc_id"]] += r["n_tokens"]
+    tokens = Counter()
+    for i, _, n, _ in want:
+        tokens[i] += n
+    assert packed == tokens
+
+
+def test_likelihood_query_holds_out_a_seventh(spark, corpus, rows):
+    lowered = [(i, [*words((t or "").lower()), None]) for i, t in rows]
+    held = {i for i, _ in rows if zlib.crc32(str(i).encode()) % 7 == 2}
+    counts = Counter(w for i, ws in lowered if i not in held for w in ws)
+    n = sum(counts.values())
+    want = sorted(
+        (i, i in held, len(ws), sum(w in counts for w in ws), n,
+         round(sum(math.log10((counts[w] + 1) / (n + len(counts) + 1)) for w in ws), 4))
+        for i, ws in lowered
+    )
+    found = queries.text_likelihoods(spark, corpus[0]).collect()
+    assert sorted((*r[:5], round(r["base_score"], 4)) for r in found) == want
+    assert all(math.isfinite(r["score"]) and r["score"] < 0 for r in found)
+
+
+def test_secret_query_finds_the_keys_and_nothing_else(spark, corpus):
+    texts = corpus[1]
+    found = queries.secret_findings(spark, corpus[0]).collect()
+    assert {r["doc_id"]: texts[r["doc_id"]][r["first_char"]:r["end_char"]] for r in found} == {
+        i: texts[i].split('"')[1] for i in range(510, 530)
+    }
+
+
+def test_license_and_passage_queries_cover_every_document(spark, corpus, rows):
+    licenses = queries.license_findings(spark, corpus[0]).collect()
+    assert Counter(r["doc_id"] for r in licenses) == Counter(i for i, _ in rows)
+    assert {(r["n_base"], r["labels"]) for r in licenses} == {(0, "")}
+    passages = queries.shared_passages(spark, corpus[0]).collect()
+    assert {(r["doc_id"], r["first_id"], r["kept"]) for r in passages if r["doc_id"] != 20} == {
+        (7, 7, True), (500, 7, False), (501, 7, False)
+    }
