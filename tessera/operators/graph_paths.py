@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tessera.operators.graph import valid_edges
+from tessera.operators.graph import fixed_plans, loop_partitions, valid_edges
 from tessera.session import stored
 
 #: Two-step paths through one vertex that one task puts together.
@@ -49,6 +49,10 @@ def follow_suggestions(members: DataFrame, edges: DataFrame, k: int = 10, paths:
     )
 
 
+#: Rounds of votes between two stored states; a lost executor costs at most those.
+ROUNDS_PER_STATE = 5
+
+
 def label_propagation(vertices: DataFrame, edges: DataFrame) -> DataFrame:
     """Communities by majority vote: every vertex takes the label that most of its ties and itself have.
 
@@ -57,27 +61,55 @@ def label_propagation(vertices: DataFrame, edges: DataFrame) -> DataFrame:
     repeats the labels of one or of two rounds before, which always comes, and
     each vertex has the smaller of its last two labels.  Votes are added up
     before they are shuffled, so the ties of a hub spread over tasks.
+
+    A vertex none of whose voters differs from two rounds before chooses as it
+    did then.  So once few labels move, only the vertices around them vote, and
+    the many late rounds shuffle little.  Ties and labels stay partitioned by vertex.
     """
+    n = loop_partitions(vertices.sparkSession, edges)
     ties = valid_edges(edges).where(F.col("src") != F.col("dst")).select("src", "dst")
     both = ties.unionByName(ties.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
     alone = vertices.select(F.col("id").alias("src"), F.col("id").alias("dst"))
     # Each vertex votes for itself, as if it had one tie to itself.
     weights = stored(both.unionByName(alone).groupBy("src", "dst").agg(F.count(F.lit(1)).alias("ties")), "ties")
-    labels = stored(vertices.select("id", F.col("id").alias("label"), F.lit(None).cast("bigint").alias("before")), "labels")
-    while True:
-        votes = (
-            weights.join(labels.select(F.col("id").alias("src"), "label"), "src")
-            .groupBy(F.col("dst").alias("id"), "label")
-            .agg(F.sum("ties").alias("votes"))
-        )
-        chosen = votes.groupBy("id").agg(F.max(F.struct("votes", (-F.col("label")).alias("low"))).alias("best"))
-        new = stored(
-            labels.join(chosen, "id").select("id", (-F.col("best.low")).alias("label"), F.col("label").alias("before"), F.col("before").alias("earlier")),
-            "labels",
-        )
-        changed, from_earlier = new.agg(
-            F.count_if(F.col("label") != F.col("before")), F.count_if(~F.col("label").eqNullSafe(F.col("earlier")))
-        ).first()
-        labels = new.drop("earlier")
-        if not changed or not from_earlier:
-            return labels.select("id", F.least("label", "before").alias("label"))
+    weights = weights.repartition(n, "src").sortWithinPartitions("src").persist()
+    none = F.lit(None).cast("bigint")
+    start = vertices.select("id", F.col("id").alias("label"), none.alias("before"), none.alias("earlier"))
+    labels = start.repartition(n, "id").persist()
+    kept, rounds = [labels], 0
+    moved = size = labels.count()
+    with fixed_plans(vertices.sparkSession, n):
+        while True:
+            votes = weights
+            if moved * 8 < size:
+                around = (
+                    weights.join(labels.where(~F.col("label").eqNullSafe(F.col("earlier"))).select(F.col("id").alias("src")), "src")
+                    .select(F.col("dst").alias("src")).distinct()
+                )
+                # Ties are the same both ways, so a vertex's own rows name its voters.
+                votes = weights.join(around, "src").select(F.col("dst").alias("src"), F.col("src").alias("dst"), "ties")
+            chosen = (
+                votes.join(labels.select(F.col("id").alias("src"), "label"), "src")
+                .groupBy(F.col("dst").alias("id"), "label").agg(F.sum("ties").alias("votes"))
+                .groupBy("id").agg(F.max(F.struct("votes", (-F.col("label")).alias("low"))).alias("best"))
+            )
+            labels = labels.join(chosen, "id", "left").select(
+                "id", F.coalesce(-F.col("best.low"), "before").alias("label"), F.col("label").alias("before"), F.col("before").alias("earlier")
+            )
+            rounds += 1
+            if rounds % ROUNDS_PER_STATE == 0:
+                labels = stored(labels, "labels").repartition(n, "id")
+            labels = labels.persist()
+            changed, moved = labels.agg(
+                F.count_if(F.col("label") != F.col("before")), F.count_if(~F.col("label").eqNullSafe(F.col("earlier")))
+            ).first()
+            if rounds % ROUNDS_PER_STATE == 0:
+                while kept:
+                    kept.pop().unpersist()
+            kept.append(labels)
+            if not changed or not moved:
+                break
+        found = stored(labels.select("id", F.least("label", "before").alias("label")), "labels")
+    for df in (*kept, weights):
+        df.unpersist()
+    return found

@@ -5,6 +5,7 @@ import random
 
 from compare import rows_of
 
+from tessera import session
 from tessera.operators import graph_paths
 
 EDGES = "src bigint, dst bigint"
@@ -33,7 +34,7 @@ def test_suggestions_match_counting_all_paths(spark):
     assert graph_paths.follow_suggestions(tables[0].limit(0), tables[1]).count() == 0
 
 
-def _votes(ids, edges):
+def _votes(ids, edges, count=False):
     around = collections.defaultdict(list)
     for a, b in edges:
         if None not in (a, b) and a != b:
@@ -47,7 +48,8 @@ def _votes(ids, edges):
             new[i] = min(votes, key=lambda label: (-votes[label], label))
         rounds.append(new)
         if new == last or (len(rounds) > 2 and new == rounds[-3]):
-            return sorted(((i, min(new[i], last[i])) for i in ids), key=repr)
+            found = sorted(((i, min(new[i], last[i])) for i in ids), key=repr)
+            return (found, len(rounds) - 1) if count else found
 
 
 def test_communities_match_voting_in_plain_python(spark):
@@ -63,3 +65,16 @@ def test_communities_match_voting_in_plain_python(spark):
         turned = spark.createDataFrame([(b, a) for a, b in edges], EDGES)
         if edges is swapping:
             assert rows_of(graph_paths.label_propagation(vertices, turned)) == want
+
+
+def test_late_rounds_store_no_whole_state(spark):
+    # Circles settle at once, while labels still move along a path.
+    circles = [(100 * c + i, 100 * c + j) for c in range(1, 40) for i in range(6) for j in range(i)]
+    path = [(i, i + 1) for i in range(30)] + [(i, i + 1) for i in range(0, 30, 3)]
+    edges = circles + path
+    ids = {x for e in edges for x in e}
+    vertices, before = spark.createDataFrame([(i,) for i in ids], "id bigint"), len(session._STORED)
+    got = rows_of(graph_paths.label_propagation(vertices, spark.createDataFrame(edges, EDGES)))
+    want, rounds = _votes(ids, edges, True)
+    assert got == want
+    assert rounds > 6 and len(session._STORED) - before < rounds
