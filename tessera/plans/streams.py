@@ -151,17 +151,17 @@ GROUP BY hour_start
 """
 
 
-def stream_event_time_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_event_time_counts(spark: SparkSession, data_dir: str, n_files: int = 1) -> DataFrame:
     """Word counts in 15-second windows of send time, late lines dropped by a watermark.
 
     The watermark trails the newest send time seen by two minutes: lines that
     arrive later than that after being sent no longer change their window,
-    and windows older than the watermark leave the state store.  The table's
-    files are taken one by one, oldest first, so that the watermark moves on.
+    and windows older than the watermark leave the state store.  Every
+    micro-batch takes the ``n_files`` oldest files left, so that the watermark moves on.
     """
     out, ck = _dirs(spark, "stream_event_time_counts")
     return wordcount.punctual_word_counts(
-        read_table_stream(spark, data_dir, "feed_lines", 1), out, ck, "sent_at", "15 seconds", "2 minutes"
+        read_table_stream(spark, data_dir, "feed_lines", n_files), out, ck, "sent_at", "15 seconds", "2 minutes"
     )
 
 

@@ -40,3 +40,13 @@ def test_event_time_counts_bounded_by_sent_windows(spark, small_dir):
     assert rows
     assert all((r["window_end"] - r["window_start"]).total_seconds() == 15 for r in rows)
     assert all(r["count"] > 0 for r in rows)
+
+
+def test_event_time_counts_keep_punctual_lines_of_files_taken_together(spark, tmp_path):
+    # Made-up lines: each part of the feed has two files, the later one written first.
+    for minute in (10, 0, 30, 20):
+        spark.sql(
+            f"SELECT id AS seq, timestamp'2026-01-01' + make_interval(0, 0, 0, 0, 0, {minute}, id) AS sent_at, 'a b' AS value FROM range(60)"
+        ).selectExpr("seq", "sent_at", "sent_at AS arrived_at", "value").coalesce(1).write.mode("append").parquet(f"{tmp_path}/feed_lines.parquet")
+    rows = streams.stream_event_time_counts(spark, str(tmp_path), 2).collect()
+    assert sum(r["count"] for r in rows) == 4 * 60 * 2
