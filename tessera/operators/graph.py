@@ -10,8 +10,11 @@ cutting lineage every few rounds.
 
 from __future__ import annotations
 
+import math
+from collections.abc import Sequence
 from contextlib import contextmanager
 
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -230,76 +233,87 @@ def pagerank(
     reset: float = 0.15,
     tol: float = 1e-6,
     max_iter: int = 1000,
-    steps_per_round: int = 10,
+    steps_per_round: int = 12,
 ) -> DataFrame:
     """Unnormalised PageRank: rank(v) = reset + (1 - reset) * sum of rank(u) / out(u).
 
     Parallel edges and repeats each count; vertices without outgoing edges
-    pass nothing on.  Iterates until no rank moves by more than ``tol`` in
-    one step.
-
-    Edges are merged once into (src, dst, share = weight / out-degree) and
-    hash-partitioned by ``src``, like the ranks, so each step shuffles only
-    the per-destination contributions.  Steps are chained ``steps_per_round``
-    at a time into one job; each round ends with a reliable checkpoint of
-    the ranks (cutting lineage) and a check of the last step's largest
-    change, so the result is at least as converged as asked.
+    pass nothing on.  Iterates until no rank would move by more than ``tol``
+    in one more step.
+
+    Edges are merged once into (src, dst, share) and stay partitioned and
+    sorted by ``src``, like the ranks, so each step shuffles only the
+    per-destination contributions.  A step passes on the last changes, not the
+    ranks.  After ``steps_per_round`` steps the ranks move by the weighted sum
+    of all these changes that leaves the least to change (see
+    :func:`change_weights`), which takes far fewer steps than adding them up.
+    Each round ends with a stored table of the ranks.
     """
     spark = vertices.sparkSession
-    from tessera.session import shared_root
-
-    shared_root(spark)
     n = loop_partitions(spark, edges)
     e = valid_edges(edges).groupBy("src", "dst").agg(F.count(F.lit(1)).alias("w"))
     out = e.groupBy("src").agg(F.sum("w").alias("out"))
     weights = (
         e.join(out, "src")
-        .select("src", "dst", (F.col("w") / F.col("out")).alias("share"))
-        .repartition(n, "src")
+        .select("src", "dst", (F.lit(1 - reset) * F.col("w") / F.col("out")).alias("share"))
+        .repartition(n, "src").sortWithinPartitions("src")
         .persist()
     )
-    ids = vertices.select("id").repartition(n, "id").persist()
-    ranks = ids.select("id", F.lit(1.0).alias("rank"), F.lit(None).cast("double").alias("old"))
-
-    def step(r: DataFrame, keep_old: bool) -> DataFrame:
-        contrib = (
-            weights.join(r.select(F.col("id").alias("src"), "rank"), "src")
-            .groupBy(F.col("dst").alias("id"))
-            .agg(F.sum(F.col("rank") * F.col("share")).alias("s"))
-        )
-        new = ids.join(contrib, "id", "left")
-        if keep_old:
-            # Only the last step of a round reads its input twice, so the
-            # plan of a round grows linearly with its steps.
-            new = new.join(r.select("id", F.col("rank").alias("old")), "id")
-        else:
-            new = new.withColumn("old", F.lit(None).cast("double"))
-        return new.select(
-            "id",
-            (F.lit(reset) + F.lit(1 - reset) * F.coalesce("s", F.lit(0.0))).alias("rank"),
-            "old",
-        )
-
+    ranks = stored(vertices.select("id", F.lit(0.0).alias("rank"), F.lit(reset).alias("c0")), "ranks")
+    names = [f"c{i}" for i in range(steps_per_round + 1)]
+    products = [F.sum(F.col(a) * F.col(b)) for i, a in enumerate(names) for b in names[i:]]
     done = 0
     with fixed_plans(spark, n):
         while done < max_iter:
-            todo = min(steps_per_round, max_iter - done)
-            for i in range(todo):
-                ranks = step(ranks, keep_old=(i == todo - 1))
-                done += 1
-            # A step's output is already hash-partitioned by id (it ends in
-            # joins with ``ids``), and the checkpoint keeps that partitioning.
-            ranks = ranks.checkpoint(eager=True)
-            delta = ranks.agg(F.max(F.abs(F.col("rank") - F.col("old")))).first()[0]
+            moves = ranks.repartition(n, "id").sortWithinPartitions("id").persist()
+            changes = [moves]
+            for a, b in zip(names, names[1:]):
+                changes.append(
+                    weights.join(changes[-1].select(F.col("id").alias("src"), a), "src")
+                    .groupBy(F.col("dst").alias("id"))
+                    .agg(F.sum(F.col(a) * F.col("share")).alias(b))
+                    .sortWithinPartitions("id")
+                    .persist()
+                )
+                moves = moves.join(changes[-1], "id", "left")
+            moves = moves.fillna(0.0, names)
+            by = change_weights(moves.agg(*products).first())
+            done += steps_per_round
+            moved, left = F.col("rank"), F.col("c0")
+            for a, b, w in zip(names, names[1:], by):
+                moved, left = moved + F.lit(w) * F.col(a), left - F.lit(w) * (F.col(a) - F.col(b))
+            ranks = stored(moves.select("id", moved.alias("rank"), left.alias("c0")), "ranks")
+            for df in changes:
+                df.unpersist()
+            delta = ranks.agg(F.max(F.abs("c0"))).first()[0]
             if delta is None or delta <= tol:
                 break
         else:
             raise RuntimeError(f"ranks still move by more than {tol} after {max_iter} steps")
     weights.unpersist()
-    ids.unpersist()
     return ranks.select("id", "rank")
 
 
+def change_weights(products: Sequence[float | None]) -> list[float]:
+    """Weights of successive changes c0, c1, ... whose weighted sum leaves the least to change.
+
+    Each change is the step of the one before, so moving by w * c(i) lowers what
+    is left by w * (c(i) - c(i + 1)).  ``products`` holds the inner product of
+    each change with itself and all later ones.  The weights are the
+    least-squares solution, or all 1 (plain steps) where rounding spoils it.
+    """
+    k = math.isqrt(2 * len(products))
+    gram = np.zeros((k, k))
+    gram[np.triu_indices(k)] = [p or 0.0 for p in products]
+    gram = np.triu(gram) + np.triu(gram, 1).T
+    drops = np.eye(k)[:, :-1] - np.eye(k, k=-1)[:, :-1]
+    normal = drops.T @ gram @ drops
+    scale = 1 / np.sqrt(np.maximum(np.diag(normal), 1e-300))
+    best = scale * np.linalg.lstsq(normal * np.outer(scale, scale), scale * (drops.T @ gram[:, 0]), rcond=1e-13)[0]
+    left = np.eye(k)[0] - drops @ best
+    return (best if left @ gram @ left < gram[-1, -1] else np.ones(k - 1)).tolist()
+
+
 def connected_components(vertices: DataFrame, edges: DataFrame) -> DataFrame:
     """Weakly connected components, labelled by their smallest vertex id."""
     found = component_labels(valid_edges(edges).select("src", "dst"))

@@ -150,3 +150,14 @@ def ops_model_fit(vertices, edges):
     from tessera.operators import model
 
     return model.fit_and_score(vertices, edges)
+
+
+def test_pagerank_needs_few_steps(spark):
+    # Ranks around a circle settle slowly in plain steps: about 90 for this tolerance.
+    edges = spark.createDataFrame([(i, (i + 1) % 9) for i in range(9)] + [(20, 0), (0, 4)], "src bigint, dst bigint")
+    vertices = spark.createDataFrame([(i,) for i in (*range(9), 20, 21)], "id bigint")
+    got = dict(rows_of(ops.pagerank(vertices, edges, max_iter=36)))
+    into = defaultdict(float)
+    for s, d in [(i, (i + 1) % 9) for i in range(9)] + [(20, 0), (0, 4)]:
+        into[d] += got[s] / (2 if s == 0 else 1)
+    assert all(math.isclose(got[i], 0.15 + 0.85 * into[i], abs_tol=1e-6) for i in got)
