@@ -84,11 +84,11 @@ def _max_order_from(per_year_order: DataFrame) -> DataFrame:
     # An order's total T runs over all its joined sales in every year; each
     # year the order has joined sales in is credited with the whole T.  The
     # credited (order, year) pairs are exactly the keys of per_year_order,
-    # because every header of an order with lines yields joined sales.
-    totals = per_year_order.groupBy("ordernumber").agg(F.sum("amount").alias("total"))
+    # because every header of an order with lines yields joined sales.  The
+    # window holds one row per year of one order.
+    total = F.sum("amount").over(Window.partitionBy("ordernumber"))
     return (
-        per_year_order.select("theyear", "ordernumber")
-        .join(totals, "ordernumber")
+        per_year_order.select("theyear", total.alias("total"))
         .groupBy("theyear")
         .agg(as_money(F.max("total")).alias("max_amount"))
     )

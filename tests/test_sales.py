@@ -76,3 +76,8 @@ def test_approx_quantiles_rank_error(spark, request, which):
             ranks = [i + 1 for i, v in enumerate(vals) if abs(v - q) < 1e-6]
             assert ranks, (y, q)
             assert min(abs(r - target * n) for r in ranks) <= max(0.01 * n, 1)
+
+
+def test_largest_orders_read_each_table_once(spark, small_dir):
+    plan = plans.yearly_max_order(spark, small_dir)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("Relation [") == 3
