@@ -14,6 +14,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from plain import ASCII_SMALL, words
+from pyspark.sql import functions as F
 
 from tessera.llm import (
     decontaminate,
@@ -203,16 +204,21 @@ def test_rare_credentials_reach_the_forest(spark):
     assert low < 0.5 < high
 
 
+def _with_n_tokens(changes):
+    counted = packing.token_counts(changes.select(F.struct("source", "lang", "sign").alias("row"), "text"), default_tokenizer(), "row")
+    return counted.select("id.*", (F.col("n_tokens") - 1).alias("n_tokens"))
+
+
 def test_rollup_adds_signed_changes_once(spark, tmp_path, odd_docs):
-    store, tokenizer = f"{tmp_path}/totals", default_tokenizer()
+    store = f"{tmp_path}/totals"
     schema = "text string, source string, lang string, sign int"
     load = spark.createDataFrame([("a b c", "s", "en", 1), ("d e", "s", None, 1), (None, "t", "en", 1)], schema)
     revise = spark.createDataFrame([("a b c", "s", "en", -1), ("a b c d", "s", "en", 1), (None, "t", "en", -1)], schema)
     for batch, changes in (("1", load), ("2", revise), ("2", revise), ("1", load)):
-        token_rollup.commit_batch(store, batch, token_rollup.signed_totals(changes, tokenizer, "v1"))
+        token_rollup.commit_batch(store, batch, token_rollup.signed_totals(_with_n_tokens(changes), "v1"))
     got = {tuple(r) for r in token_rollup.current_totals(spark, store).collect()}
     assert got == {("s", "en", "v1", 1, 4), ("s", None, "v1", 1, 2)}
-    totals = token_rollup.signed_totals(odd_docs.withColumnRenamed("n_words", "sign"), tokenizer, "v1")
+    totals = token_rollup.signed_totals(_with_n_tokens(odd_docs.withColumnRenamed("n_words", "sign")), "v1")
     assert totals.count() == 2
 
 
